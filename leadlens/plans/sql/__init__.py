@@ -1,0 +1,23 @@
+"""DuckDB statements that state independently what some reports return.
+
+They are used as test oracles: each file computes one report with plain SQL
+over the raw tables registered as views under their own names.  Parameters
+are written ``{as_of}``-style and filled in by :func:`statement`.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from importlib import resources
+
+
+def names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+                  if p.name.endswith(".sql"))
+
+
+def statement(name: str, **params) -> str:
+    """The SQL of ``name`` with its date parameters filled in."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    values = {k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in params.items()}
+    return text.format(**values)
