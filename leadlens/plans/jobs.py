@@ -14,6 +14,7 @@ import os
 from dataclasses import dataclass
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -144,22 +145,22 @@ def weekly_ads_run(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS_OF,
     d = as_date(as_of)
     root = store.output_root(spark, out)
     lake = Lake(spark, folder, check=True)
-    daily = A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, d)
+    # The ad dataset feeds both documents; keep it for the second use.
+    daily = A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, d).persist(
+        StorageLevel.MEMORY_AND_DISK)
     DOC.publish_ad_dataset(A.ad_series_document(daily), lake.ad_accounts, d, root)
-
-    first = days_before(d, config.AD_RETENTION_DAYS)
-    series = A.ad_series(lake.ad_spend, lake.ad_accounts, lake.deals, first, d,
-                         calibrated_only=True)
-    weekly = SC.weekly_scorecards(series, [d]).drop("as_of")
+    weekly = SC.weekly_from_daily(daily, lake.ad_accounts, d)
     regression = CV.coverage_regression(lake.deals, d)
     summary = SC.weekly_summary(lake.ad_accounts, weekly, regression, d)
     ws = days_before(d, config.MATURED_WINDOW_START_LAG)
     we = days_before(d, config.MATURED_WINDOW_END_LAG)
     pub = DOC.publish_report(weekly, "scorecard", d, ws, we, root,
                              sections={"summary": summary, "coverage": regression})
+    daily.unpersist()
     # One row per tenant at most: a bounded read of the raised alerts.
-    for r in regression.filter("alert").select("tenant", "recent_pct", "previous_pct").collect():
-        log.warning("coverage alert for %s: %.1f%% -> %.1f%%", r["tenant"], r["previous_pct"],
-                    r["recent_pct"])
+    alerts = [r["tenant"] for r in regression.filter("alert").select("tenant").collect()]
+    if alerts:
+        log.warning("coverage dropped more than %.0f points for %d tenants: %s",
+                    config.COVERAGE_ALERT_DROP_POINTS, len(alerts), ", ".join(sorted(alerts)))
     schema = summary.schema
     return spark.read.schema(schema).json(f"{pub.path}/summary")

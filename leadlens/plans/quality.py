@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,15 +36,21 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         .alias("blank_count"),
         F.count("value").alias("distinct_count"))
     rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
-        (F.sum("n") - F.count(F.lit(1))).alias("repeated_rows"))
+        (F.sum("n") - F.count(F.lit(1))).alias("repeated"))
     t = F.lit(table_name).alias("table_name")
-    per_col = per_col.select(t, "*")
-    rows = rows.select(t, "*")
-    j = per_col.join(rows, "table_name")
-    return j.select("table_name", "column_name",
-                    *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                      for c in ("row_count", "null_count", "blank_count", "distinct_count",
-                                "repeated_rows")])
+    zero = F.lit(None).cast("long")
+    per_col = per_col.select(t, "*", zero.alias("repeated"))
+    rows = rows.select(t, F.lit(None).cast("string").alias("column_name"),
+                       *[zero.alias(c) for c in ("row_count", "null_count", "blank_count",
+                                                 "distinct_count")], "repeated")
+    # One line per column plus the whole-row line: spread its figure over the table.
+    both = per_col.unionByName(rows).withColumn(
+        "repeated_rows", F.max("repeated").over(Window.partitionBy("table_name")))
+    return both.filter(F.col("column_name").isNotNull()).select(
+        "table_name", "column_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+          for c in ("row_count", "null_count", "blank_count", "distinct_count",
+                    "repeated_rows")])
 
 
 def raw_quality_profile(lake: Lake) -> DataFrame:

@@ -205,6 +205,19 @@ def weekly_scorecards(series: DataFrame, as_ofs: list[dt.date]) -> DataFrame:
     return judge(sums, WEEKLY, F.col("as_of")).select("as_of", *WEEKLY_COLUMNS)
 
 
+def weekly_from_daily(daily: DataFrame, ad_accounts: DataFrame, as_of) -> DataFrame:
+    """The weekly verdict list for ``D`` from the ad dataset of ``D``.
+
+    The ad dataset already holds the active ads; only calibrated accounts'
+    ads are judged (the accounts table is small and fixed: broadcast).
+    """
+    d = as_date(as_of)
+    cal = ad_accounts.filter(F.coalesce(F.col("is_calibrated"), F.lit(False))).select(
+        "account_id").distinct()
+    ads = daily.join(F.broadcast(cal), "account_id", "left_semi")
+    return weekly_scorecards(ads, [d]).drop("as_of")
+
+
 def scorecard_summary(card: DataFrame, colour: str | None = None) -> DataFrame:
     """Verdict counts per tenant and totals over the rows of an optional colour."""
     pick = F.lit(True) if colour is None else (F.col("colour") == colour)

@@ -32,7 +32,7 @@ D0 = config.DEFAULT_AS_OF
 
 def _publish(spark: SparkSession, df: DataFrame, name: str, as_of, out: str | None) -> DataFrame:
     base = f"{store.output_root(spark, out)}/tables/{name}/as_of={as_date(as_of).isoformat()}"
-    store.publish_table(df, base, only_if_changed=True)
+    store.publish_table(df, base)
     return store.read_table_version(spark, base)
 
 
@@ -388,7 +388,7 @@ def deal_merge_frame(spark: SparkSession, folder: str) -> DataFrame:
 def deal_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merged deals, published as the new version of the deals table."""
     base = f"{store.output_root(spark, out)}/tables/deals"
-    store.publish_table(deal_merge_frame(spark, folder), base, only_if_changed=True)
+    store.publish_table(deal_merge_frame(spark, folder), base)
     return store.read_table_version(spark, base)
 
 

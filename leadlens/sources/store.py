@@ -18,6 +18,7 @@ import re
 import tempfile
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,16 +135,22 @@ def publish_table(df: DataFrame, base: str, *, only_if_changed: bool = False,
                   partition_by: tuple[str, ...] = ()) -> Published:
     """Write ``df`` as the newest Parquet version of the table at ``base``."""
     spark = df.sparkSession
-    fp = fingerprint(df) if only_if_changed else "none"
+    fp = "none"
     if only_if_changed:
+        # Hashing and writing read the same rows: keep them for the second pass.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        fp = fingerprint(df)
         v = versions(spark, base)
         if v and v[-1][1] == fp:
+            df.unpersist()
             return Published(f"{base}/{v[-1][2]}", v[-1][2], False)
     name = _next_name(spark, base, fp)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(f"{base}/{name}/data")
+    if only_if_changed:
+        df.unpersist()
     _mark_complete(spark, f"{base}/{name}")
     return Published(f"{base}/{name}", name, True)
 
@@ -185,13 +192,20 @@ def publish_document(rows: DataFrame, base: str, header: dict, *,
     head = _header_frame(spark, header)
     sections = dict(sections or {})
     fp = "none"
+    kept = []
     if only_if_changed:
+        # Hashing and writing read the same rows: keep them for the second pass.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        sections = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in sections.items()}
+        kept = [rows, *sections.values()]
         h = int(fingerprint(rows), 16) ^ int(fingerprint(head), 16)
         for i, (k, df) in enumerate(sorted(sections.items())):
             h ^= (int(fingerprint(df), 16) * (i + 3)) % (1 << 64)
         fp = f"{h:016x}"
         v = versions(spark, base)
         if v and v[-1][1] == fp:
+            for k in kept:
+                k.unpersist()
             return Published(f"{base}/{v[-1][2]}", v[-1][2], False)
     name = _next_name(spark, base, fp)
     path = f"{base}/{name}"
@@ -200,6 +214,8 @@ def publish_document(rows: DataFrame, base: str, header: dict, *,
     rows.write.mode("errorifexists").options(**opts).json(f"{path}/rows")
     for k, df in sections.items():
         df.write.mode("errorifexists").options(**opts).json(f"{path}/{k}")
+    for k in kept:
+        k.unpersist()
     _mark_complete(spark, path)
     return Published(path, name, True)
 

@@ -268,3 +268,13 @@ def test_commercial_refresh_rerun_is_unchanged(spark, folder, scratch_dir):
     assert sorted(os.listdir(f"{scratch_dir}/documents/funnel")) == versions
     reports = {r[1] for r in first}
     assert reports == {"funnel", "team", "coverage"}
+
+
+def test_weekly_job_scorecard_equals_weekly_scorecard(spark, folder, scratch_dir):
+    from leadlens.plans import documents as DOC
+    summary = R.weekly_ads_run(spark, folder, out=scratch_dir)
+    assert summary.count() == R.ad_metadata(spark, folder).sparkSession.read.parquet(
+        f"{folder}/ad_accounts.parquet").filter("is_calibrated").count()
+    weekly = R.weekly_scorecard(spark, folder)
+    doc = DOC.read_report(spark, f"{scratch_dir}/documents/scorecard", weekly.schema)
+    assert sorted_rows(doc) == sorted_rows(weekly)

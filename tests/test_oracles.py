@@ -58,6 +58,13 @@ def test_scorecard_any_range_matches_oracle(spark, scale):
     assert_same(df, duck(folder), statement("scorecard", as_of=D, start=start, end=end))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_deals_profile_matches_oracle(spark, scale):
+    folder = data_dir(scale)
+    df = R.raw_quality_profile(spark, folder).filter("table_name = 'deals'")
+    assert_same(df, duck(folder), statement("raw_quality_profile"))
+
+
 def test_every_statement_has_a_case():
     from leadlens.plans.sql import names
-    assert set(names()) == set(CASES) | {"scorecard"}
+    assert set(names()) == set(CASES) | {"scorecard", "raw_quality_profile"}
