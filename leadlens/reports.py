@@ -473,3 +473,17 @@ def ad_media_stream(spark: SparkSession, folder: str, out: str | None = None) ->
 def deal_merge_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     from leadlens.streaming import streams
     return streams.deal_merge_stream(spark, folder, out)
+
+
+# Risk ---------------------------------------------------------------------
+
+def no_show_risk(spark: SparkSession, folder: str, as_of=D0, out: str | None = None) -> DataFrame:
+    """Scores of the last 30 days' evaluations; the model is kept with its cutoff and AUC."""
+    import logging
+    from leadlens.plans import risk
+    lake = Lake(spark, folder)
+    result = risk.train_and_score(lake.appointments, lake.deals, as_of)
+    path = risk.save_model(spark, result, f"{store.output_root(spark, out)}/models/no_show")
+    logging.getLogger("leadlens.risk").info(
+        "no-show model %s: cutoff %s, AUC on scored rows %s", path, result.cutoff, result.auc)
+    return result.scores
