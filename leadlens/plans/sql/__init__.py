@@ -16,8 +16,21 @@ def names() -> list[str]:
                   if p.name.endswith(".sql"))
 
 
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def statement(name: str, **params) -> str:
-    """The SQL of ``name`` with its date parameters filled in."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL of ``name`` with its parameters filled in.
+
+    A placeholder naming another statement (``{daily_funnel}``) is replaced by
+    that statement, filled with the same parameters, so derived reports can be
+    stated on top of the base ones.
+    """
     values = {k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in params.items()}
+    text = _text(name)
+    for other in names():
+        if other != name and "{" + other + "}" in text:
+            values[other] = "\n".join(line for line in statement(other, **params).splitlines()
+                                      if not line.startswith("--"))
     return text.format(**values)

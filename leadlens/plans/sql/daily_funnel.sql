@@ -9,7 +9,7 @@ WITH ev AS (
     FROM appointments
     WHERE service_budget IS TRUE
       AND regexp_matches(lower(service_name), '(?s)avali.*(lentes|protocolo|harmoniz|implant)')
-      AND CAST(start_date AS DATE) BETWEEN DATE '{start}' AND DATE '{as_of}'
+      AND CAST(start_date AS DATE) BETWEEN DATE '{funnel_start}' AND DATE '{as_of}'
 ), eva AS (
     SELECT tenant, day, product, count(*) AS evaluations,
            count(*) FILTER (WHERE status_id = 5) AS attended,
@@ -21,7 +21,7 @@ WITH ev AS (
            CAST(converted_at AS DATE) AS cday, coalesce(total_price, 0) AS price
     FROM deals
     WHERE converted_at IS NOT NULL
-      AND CAST(converted_at AS DATE) BETWEEN DATE '{start}' AND DATE '{as_of}'
+      AND CAST(converted_at AS DATE) BETWEEN DATE '{funnel_start}' AND DATE '{as_of}'
 ), ap AS (
     SELECT tenant, customer_id, CAST(start_date AS DATE) AS aday,
            CASE WHEN lower(service_name) LIKE '%lentes%' THEN 'Lentes'

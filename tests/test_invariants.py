@@ -278,3 +278,41 @@ def test_weekly_job_scorecard_equals_weekly_scorecard(spark, folder, scratch_dir
     weekly = R.weekly_scorecard(spark, folder)
     doc = DOC.read_report(spark, f"{scratch_dir}/documents/scorecard", weekly.schema)
     assert sorted_rows(doc) == sorted_rows(weekly)
+
+
+def test_backfill_equals_weekly_scorecard_per_date(spark, folder):
+    back = R.scorecard_backfill(spark, folder)
+    cols = ["tenant", "account_id", "source_id", "spend", "attended", "cost", "colour", "action"]
+    for k in (0, 3, 12):
+        a = days_before(D, 7 * k)
+        got = back.filter(F.col("as_of") == F.lit(a)).select(*cols)
+        want = R.weekly_scorecard(spark, folder, a).select(*cols)
+        assert sorted_rows(got) == sorted_rows(want), a
+
+
+def test_presets_equal_scorecard_per_range(spark, folder):
+    from leadlens.functions.dates import ad_presets
+    from leadlens.plans import scorecard as SC
+    daily = R.ad_daily_frame(spark, folder)
+    rows = SC.scorecards(daily, ad_presets(D), D)
+    for name, s, e in ad_presets(D):
+        got = rows.filter(F.col("range") == name).select(*SC.SCORECARD_COLUMNS)
+        want = R.scorecard(spark, folder, D, s, e)
+        assert sorted_rows(got) == sorted_rows(want), name
+
+
+def test_report_changes_match_direct_comparison(spark, folder):
+    ch = {(r["tenant"], r["source_id"]): r for r in R.report_changes(spark, folder).collect()}
+    old = {(r["tenant"], r["source_id"]): r for r in
+           R.weekly_scorecard(spark, folder, days_before(D, 7)).collect()}
+    new = {(r["tenant"], r["source_id"]): r for r in R.weekly_scorecard(spark, folder).collect()}
+    fields = ("colour", "action", "spend", "leads", "attended", "sales", "cost", "cpl", "coverage")
+    want = {}
+    for k in set(old) | set(new):
+        if k not in old:
+            want[k] = "added"
+        elif k not in new:
+            want[k] = "removed"
+        elif any(old[k][f] != new[k][f] for f in fields):
+            want[k] = "changed"
+    assert {k: r["change"] for k, r in ch.items()} == want

@@ -15,9 +15,9 @@ D = config.DEFAULT_AS_OF
 YEAR = dt.date(2026, 1, 1)
 
 CASES = {
-    "daily_funnel": (R.daily_funnel_frame, {"start": days_before(D, 90)}),
+    "daily_funnel": (R.daily_funnel_frame, {}),
     "coverage_daily": (R.coverage_daily_frame, {}),
-    "coverage_monthly": (R.coverage_monthly, {"start": YEAR}),
+    "coverage_monthly": (R.coverage_monthly, {}),
     "loss_causes": (R.loss_causes, {}),
     "coverage_regression": (R.coverage_regression, {}),
     "ad_metadata": (R.ad_metadata, {}),
@@ -27,9 +27,9 @@ CASES = {
     "account_flags": (R.account_flags, {}),
     "unknown_ad_leads": (R.unknown_ad_leads, {}),
     "valid_orders": (R.valid_orders, {}),
-    "seller_monthly": (R.seller_monthly, {"start": YEAR}),
-    "sdr_monthly": (R.sdr_monthly, {"start": YEAR}),
-    "evaluator_monthly": (R.evaluator_monthly, {"start": YEAR}),
+    "seller_monthly": (R.seller_monthly, {}),
+    "sdr_monthly": (R.sdr_monthly, {}),
+    "evaluator_monthly": (R.evaluator_monthly, {}),
     "deal_merge": (R.deal_merge_frame, {}),
     "evaluation_appointments": (R.evaluation_appointments, {}),
     "deal_products": (R.deal_products, {}),
@@ -38,8 +38,21 @@ CASES = {
     "ad_daily": (R.ad_daily_frame, {}),
     "weekly_scorecard": (R.weekly_scorecard, {}),
     "creative_keys": (R.creative_keys, {}),
+    "funnel_kpis": (R.funnel_kpis, {}),
+    "product_summary": (R.product_summary, {}),
+    "funnel_stages": (R.funnel_stages, {}),
+    "revenue_by_product": (R.revenue_by_product, {}),
+    "funnel_date_bounds": (R.funnel_date_bounds, {}),
+    "coverage_kpis": (R.coverage_kpis, {}),
+    "tenant_monthly_overview": (R.tenant_monthly_overview, {}),
+    "lead_maturation": (R.lead_maturation, {}),
+    "deal_versions": (R.deal_versions, {}),
+    "ad_revenue": (R.ad_revenue, {}),
 }
 
+# Parameters every statement may use; each takes the ones it names.
+DEFAULTS = {"funnel_start": days_before(D, 90), "start": days_before(D, 90), "end": D}
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -47,7 +60,11 @@ def test_matches_oracle(spark, scale, name):
     folder = data_dir(scale)
     fn, params = CASES[name]
     df = fn(spark, folder)
-    assert_same(df, duck(folder), statement(name, as_of=D, **params))
+    values = {**DEFAULTS, **params}
+    if name in ("coverage_monthly", "seller_monthly", "sdr_monthly", "evaluator_monthly",
+                "tenant_monthly_overview", "coverage_kpis"):
+        values["start"] = YEAR
+    assert_same(df, duck(folder), statement(name, as_of=D, **values))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -55,7 +72,8 @@ def test_scorecard_any_range_matches_oracle(spark, scale):
     folder = data_dir(scale)
     start, end = dt.date(2026, 6, 30), dt.date(2026, 7, 13)
     df = R.scorecard(spark, folder, D, start, end)
-    assert_same(df, duck(folder), statement("scorecard", as_of=D, start=start, end=end))
+    assert_same(df, duck(folder), statement("scorecard", as_of=D, start=start, end=end,
+                                            funnel_start=days_before(D, 90)))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
