@@ -48,6 +48,18 @@ CASES = {
     "lead_maturation": (R.lead_maturation, {}),
     "deal_versions": (R.deal_versions, {}),
     "ad_revenue": (R.ad_revenue, {}),
+    "seller_leaderboard": (R.seller_leaderboard, {"start": YEAR}),
+    "sdr_leaderboard": (R.sdr_leaderboard, {"start": YEAR}),
+    "evaluator_leaderboard": (R.evaluator_leaderboard, {"start": YEAR}),
+    "funnel_rollup": (R.funnel_rollup, {}),
+    "cohort_restatement": (R.cohort_restatement, {}),
+    "funnel_type_monthly": (R.funnel_type_monthly, {}),
+    "scorecard_summary": (R.scorecard_summary, {"start": days_before(D, 21),
+                                                "end": days_before(D, 8)}),
+    "weekly_summary": (R.weekly_summary, {}),
+    "coverage_stream": (R.coverage_stream, {}),
+    "ad_media_stream": (R.ad_media_stream, {}),
+    "deal_merge_stream": (R.deal_merge_stream, {}),
 }
 
 # Parameters every statement may use; each takes the ones it names.
@@ -64,6 +76,8 @@ def test_matches_oracle(spark, scale, name):
     if name in ("coverage_monthly", "seller_monthly", "sdr_monthly", "evaluator_monthly",
                 "tenant_monthly_overview", "coverage_kpis"):
         values["start"] = YEAR
+    if name in ("weekly_summary",):
+        values.update(start=days_before(D, 21), end=days_before(D, 8))
     assert_same(df, duck(folder), statement(name, as_of=D, **values))
 
 
