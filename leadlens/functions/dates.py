@@ -32,6 +32,20 @@ def ts_literal(d: dt.date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{as_date(d).isoformat()} 00:00:00'")
 
 
+def ts_moment(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal for an exact moment."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+
+def ntz_micros(ts) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp, independent of the session zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), c)
+
+
 def date_literal(d: dt.date) -> Column:
     return F.expr(f"DATE '{as_date(d).isoformat()}'")
 

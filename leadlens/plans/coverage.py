@@ -114,3 +114,46 @@ def coverage_regression(deals: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFra
     alert = F.coalesce(F.round(drop * 10) > config.COVERAGE_ALERT_DROP_POINTS * 10, F.lit(False))
     return g.select("tenant", "recent_leads", "recent_tracked", "recent_pct",
                     "previous_leads", "previous_tracked", "previous_pct", alert.alias("alert"))
+
+
+def coverage_breaks(deals: DataFrame, as_of=config.DEFAULT_AS_OF, lookback_days: int = 60,
+                    before_days: int = 28, after_days: int = 7, drop_points: float = 20.0,
+                    min_leads: int = 20) -> DataFrame:
+    """The first day a tenant's tracking coverage fell sharply and stayed down.
+
+    A day ``d`` of the last ``lookback_days`` (with a full after-window before
+    ``D``) is a break when coverage over ``[d, d + after_days)`` and over
+    ``[d, D]`` are both more than ``drop_points`` below coverage over the
+    ``before_days`` before ``d``, with at least ``min_leads`` leads on each
+    side.  Range windows run per tenant over its daily counts (a few hundred
+    rows at most).
+    """
+    d = as_date(as_of)
+    first = days_before(d, lookback_days + before_days)
+    x = leads(deals, first, d)
+    daily = x.groupBy("tenant", F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("tracked").alias("t"))
+    daily = daily.withColumn("k", F.datediff("day", F.lit(first)))
+    w = Window.partitionBy("tenant").orderBy("k")
+    before = w.rangeBetween(-before_days, -1)
+    after = w.rangeBetween(0, after_days - 1)
+    since = w.rangeBetween(0, Window.unboundedFollowing)
+    s = daily.select(
+        "tenant", "day",
+        F.sum("n").over(before).alias("leads_before"), F.sum("t").over(before).alias("tb"),
+        F.sum("n").over(after).alias("leads_after"), F.sum("t").over(after).alias("ta"),
+        F.sum("n").over(since).alias("leads_since"), F.sum("t").over(since).alias("ts"))
+    s = s.filter((F.col("day") >= F.lit(days_before(d, lookback_days)))
+                 & (F.col("day") <= F.lit(days_before(d, after_days - 1)))
+                 & (F.col("leads_before") >= min_leads) & (F.col("leads_after") >= min_leads))
+    s = s.withColumn("pct_before", rate("tb", "leads_before")).withColumn(
+        "pct_after", rate("ta", "leads_after"))
+    s = s.withColumn("drop_points", F.round(F.col("pct_before") - F.col("pct_after"), 1))
+    lasting = F.col("pct_before") - rate("ts", "leads_since") > drop_points
+    hit = s.filter((F.col("drop_points") > drop_points) & lasting)
+    row = F.struct("day", "leads_before", "pct_before", "leads_after", "pct_after", "drop_points")
+    g = hit.groupBy("tenant").agg(F.min_by(row, "day").alias("b"))
+    return g.select("tenant", F.col("b.day").alias("break_day"),
+                    F.col("b.leads_before").cast("long").alias("leads_before"), "b.pct_before",
+                    F.col("b.leads_after").cast("long").alias("leads_after"), "b.pct_after",
+                    "b.drop_points")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens import config
-from leadlens.functions.dates import as_date, days_before
+from leadlens.functions.dates import as_date, days_before, ntz_micros, ts_moment
 from leadlens.operators.dedupe import once_per_row
 from leadlens.plans import ads as A
 from leadlens.plans import funnel as FN
@@ -116,12 +116,12 @@ def deals_as_known(deals: DataFrame, deal_updates: DataFrame, moment: dt.datetim
     recorded version is later falls back to that first version.  Events after
     the moment (a sale, a booked appointment) are hidden.
     """
-    m = F.lit(moment).cast("timestamp_ntz")
+    m = ts_moment(moment)
     v = versions(deals, deal_updates).filter(F.col("created_at") <= m)
     v = v.withColumn("known", F.col("time") <= m)
     # Known versions rank above unknown ones; among known the latest wins, among
     # unknown the earliest (its time negated).
-    micros = F.unix_micros(F.col("time").cast("timestamp"))
+    micros = ntz_micros("time")
     order = F.struct(F.col("known"), F.when(F.col("known"), micros).otherwise(-micros),
                      F.col("rank"), F.coalesce(F.col("change_id"), F.lit(-1)))
     payload = F.struct("op", *DEAL_COLUMNS)
@@ -134,7 +134,7 @@ def deals_as_known(deals: DataFrame, deal_updates: DataFrame, moment: dt.datetim
 
 def appointments_as_known(appointments: DataFrame, moment: dt.datetime) -> DataFrame:
     """Appointments booked by ``moment``; outcomes of later starts are not yet known."""
-    m = F.lit(moment).cast("timestamp_ntz")
+    m = ts_moment(moment)
     a = appointments.filter(F.col("booked_at") <= m)
     return a.withColumn("status_id", F.when(F.col("start_date") <= m, F.col("status_id")))
 

@@ -113,8 +113,8 @@ def lead_time_quantiles(deals: DataFrame, accuracy: int = 10000) -> DataFrame:
                      & (F.col("customer_appointment_date") >= F.col("created_at")))
     x = once_per_key(x.select("deal_id", "tenant", "created_at", "customer_appointment_date"),
                      "deal_id")
-    micros = (F.unix_micros(F.col("customer_appointment_date").cast("timestamp"))
-              - F.unix_micros(F.col("created_at").cast("timestamp")))
+    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"),
+                              F.col("customer_appointment_date"))
     x = x.select("tenant", F.trunc(F.to_date("created_at"), "month").alias("month"),
                  (micros / 86400e6).alias("wait"))
     return x.groupBy("tenant", "month").agg(

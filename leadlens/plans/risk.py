@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from leadlens import config
 from leadlens.functions import classify as C
-from leadlens.functions.dates import as_date, days_before
+from leadlens.functions.dates import as_date, days_before, ntz_micros
 from leadlens.functions.text import strip_unicode
 from leadlens.operators.dedupe import once_per_key
 
@@ -36,7 +36,7 @@ ORIGINS = ("organic", "form_parameter_lost", "whatsapp_click_not_forwarded", "no
 
 
 def _micros(c):
-    return F.unix_micros(F.col(c).cast("timestamp"))
+    return ntz_micros(c)
 
 
 def labelled_evaluations(appointments: DataFrame) -> DataFrame:

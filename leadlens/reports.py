@@ -149,6 +149,11 @@ def coverage_regression(spark: SparkSession, folder: str, as_of=D0) -> DataFrame
     return CV.coverage_regression(Lake(spark, folder).deals, as_of)
 
 
+def coverage_breaks(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """First day of a sharp, lasting coverage drop per tenant (a broken integration)."""
+    return CV.coverage_breaks(Lake(spark, folder).deals, as_of)
+
+
 # Ads ----------------------------------------------------------------------
 
 def ad_metadata(spark: SparkSession, folder: str) -> DataFrame:

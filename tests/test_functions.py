@@ -175,3 +175,16 @@ def test_labels(spark):
                                        plain_money_label("c")).collect()]
     assert got == [("R$ 1.234", "38.8%", "R$ 23.3"), ("R$ 0", "40%", "R$ 1500"),
                    ("—", "—", "—")]
+
+
+def test_micros_ignore_the_session_zone(spark):
+    from leadlens.functions.dates import ntz_micros
+    old = spark.conf.get("spark.sql.session.timeZone")
+    df = spark.createDataFrame([("2026-03-08 01:30:00", "2026-03-08 03:30:00")], "a string, b string")
+    df = df.select(F.to_timestamp_ntz("a").alias("a"), F.to_timestamp_ntz("b").alias("b"))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = df.select((ntz_micros("b") - ntz_micros("a")).alias("d")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert r["d"] == 2 * 3600 * 10**6

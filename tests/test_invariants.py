@@ -134,8 +134,8 @@ def test_lead_time_quantiles_within_rank_tolerance(spark, folder):
     d = lake.deals.dropDuplicates(["deal_id"]).filter(
         F.col("customer_appointment_date") >= F.col("created_at"))
     waits = d.select("tenant", F.trunc(F.to_date("created_at"), "month").alias("month"),
-                     ((F.unix_micros(F.col("customer_appointment_date").cast("timestamp"))
-                       - F.unix_micros(F.col("created_at").cast("timestamp"))) / 86400e6)
+                     (F.timestamp_diff("MICROSECOND", F.col("created_at"),
+                                       F.col("customer_appointment_date")) / 86400e6)
                      .alias("w")).groupBy("tenant", "month").agg(
         F.sort_array(F.collect_list("w")).alias("ws")).collect()
     for r in waits:
@@ -316,3 +316,44 @@ def test_report_changes_match_direct_comparison(spark, folder):
         elif any(old[k][f] != new[k][f] for f in fields):
             want[k] = "changed"
     assert {k: r["change"] for k, r in ch.items()} == want
+
+
+def test_coverage_breaks_match_brute_force(spark):
+    folder = data_dir("sf0.1")
+    got = {r["tenant"]: (r["break_day"], r["drop_points"])
+           for r in R.coverage_breaks(spark, folder).collect()}
+    first = days_before(D, 88)
+    lake = Lake(spark, folder)
+    x = lake.deals.dropDuplicates(["deal_id"]).filter(
+        (F.to_date("created_at") >= F.lit(first)) & (F.to_date("created_at") <= F.lit(D)))
+    per = {}
+    for r in x.select("tenant", F.to_date("created_at").alias("d"),
+                      (F.col("facebook_source_id").isNotNull()
+                       | F.col("facebook_wacl_id").isNotNull()).alias("t")).collect():
+        n, t = per.setdefault(r["tenant"], {}).get(r["d"], (0, 0))
+        per[r["tenant"]][r["d"]] = (n + 1, t + int(r["t"]))
+
+    def window(days, lo, hi):
+        n = sum(v[0] for k, v in days.items() if lo <= k <= hi)
+        t = sum(v[1] for k, v in days.items() if lo <= k <= hi)
+        return n, t
+
+    def pct(t, n):
+        return (2000 * t + n) // (2 * n) / 10.0
+
+    want = {}
+    one = dt.timedelta(days=1)
+    for tenant, days in per.items():
+        for day in sorted(days):
+            if not (days_before(D, 60) <= day <= days_before(D, 6)):
+                continue
+            nb, tb = window(days, day - 28 * one, day - one)
+            na, ta = window(days, day, day + 6 * one)
+            ns, ts = window(days, day, D)
+            if nb < 20 or na < 20:
+                continue
+            drop = round(pct(tb, nb) - pct(ta, na), 1)
+            if drop > 20 and pct(tb, nb) - pct(ts, ns) > 20:
+                want[tenant] = (day, drop)
+                break
+    assert got == want
