@@ -27,14 +27,24 @@ META = ("account_id", "ad_name", "campaign", "first_spend_day", "last_spend_day"
 
 
 def ad_metadata(ad_spend: DataFrame) -> DataFrame:
-    """One descriptive row per ad over its whole history."""
+    """One descriptive row per ad over its whole history.
+
+    The first aggregation groups by ad, account, name and campaign and keeps
+    only fixed-width buffers (dates), so it runs as a hash aggregate with
+    map-side combining over the full history; the string minimum and maximums
+    then run over the few name variants per ad.
+    """
     spent = F.col("total_spent") > 0
-    return ad_spend.groupBy("tenant", "source_id").agg(
+    variants = ad_spend.groupBy("tenant", "source_id", "account_id", "ad_name",
+                                "ad_campaign_name").agg(
+        F.min(F.when(spent, F.col("date"))).alias("first_spend_day"),
+        F.max(F.when(spent, F.col("date"))).alias("last_spend_day"))
+    return variants.groupBy("tenant", "source_id").agg(
         F.min("account_id").alias("account_id"),
         F.max("ad_name").alias("ad_name"),
         F.max("ad_campaign_name").alias("campaign"),
-        F.min(F.when(spent, F.col("date"))).alias("first_spend_day"),
-        F.max(F.when(spent, F.col("date"))).alias("last_spend_day"),
+        F.min("first_spend_day").alias("first_spend_day"),
+        F.max("last_spend_day").alias("last_spend_day"),
     )
 
 

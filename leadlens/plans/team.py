@@ -80,24 +80,25 @@ def evaluator_monthly(appointments: DataFrame, crm_orders: DataFrame,
                       floor=config.EVALUATOR_ATTENDED_FLOOR) -> DataFrame:
     """Monthly evaluations, attendances, conversions and revenue per evaluator.
 
-    Appointments without an order id skip the order join (a NULL key would
-    send them all to one partition) and are added back unmatched.
+    Appointments without an order id join on a salted key that no order can
+    carry (a NULL key would send them all to one partition), so one scan and
+    one join serve both.
     """
     d = as_date(as_of)
     a = appointments.filter(F.coalesce(F.col("service_budget"), F.lit(False)))
     a = a.filter(ts_on_days("start_date", as_date(start), d) & F.col("employee_name").isNotNull())
-    a = a.select("tenant", "order_id", strip_unicode("employee_name").alias("name"),
+    no_order = F.col("order_id").isNull()
+    a = a.select("tenant",
+                 F.coalesce(F.col("order_id"), F.xxhash64("appointment_id") % 4096).alias("key"),
+                 no_order.alias("unlinked"),
+                 strip_unicode("employee_name").alias("name"),
                  F.trunc(F.to_date("start_date"), "month").alias("month"),
                  C.attended("status_id").alias("is_attended"))
     o = crm_orders.filter(F.col("status").isNotNull()
                           & ~F.col("status").isin(*VOID_ORDER_STATUSES)).select(
-        "order_id", "tenant", F.col("total_price").alias("order_price"),
-        F.lit(True).alias("matched"))
-    linked = a.filter(F.col("order_id").isNotNull()).join(o, ["order_id", "tenant"], "left")
-    unlinked = a.filter(F.col("order_id").isNull()).select(
-        *a.columns, F.lit(None).cast("decimal(18,2)").alias("order_price"),
-        F.lit(None).cast("boolean").alias("matched"))
-    x = linked.unionByName(unlinked)
+        F.col("order_id").alias("key"), "tenant", F.lit(False).alias("unlinked"),
+        F.col("total_price").alias("order_price"), F.lit(True).alias("matched"))
+    x = a.join(o, ["key", "tenant", "unlinked"], "left")
     good = F.col("is_attended") & F.coalesce(F.col("matched"), F.lit(False))
     g = x.groupBy("tenant", "name", "month").agg(
         F.count(F.lit(1)).alias("evaluations"),
