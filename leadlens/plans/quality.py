@@ -13,37 +13,42 @@ from leadlens.sources.tables import MONEY, RAW_TABLES, REQUIRED, Lake
 VALID_OPS = ("I", "U", "D")
 
 
-def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, blank strings and exact distinct values of every column.
 
-    Each row is unpivoted into (column, value) pairs, which are counted per
-    distinct value with map-side combining; a second aggregation folds the
-    value counts into one line per column.  Whole-row repeats come from one
-    grouping on all columns.
+    Every table's rows are unpivoted into (table, column, value) entries and
+    all tables go through the same two aggregations: one counts each distinct
+    value with map-side combining, one folds the value counts into a line per
+    column.  Whole-row repeats come from one grouping on all columns per table.
     """
-    cols = df.columns
-    string_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(c).cast("string").alias("value"),
-                               (is_blank(c) if c in string_cols else F.lit(False)).alias("blank"))
-                      for c in cols])
-    per_value = df.select(F.inline(pairs)).groupBy("column_name", "value", "blank").agg(
+    entries, repeats = None, None
+    for name, df in tables.items():
+        strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                                   F.col(c).cast("string").alias("value"),
+                                   (is_blank(c) if c in strings else F.lit(False)).alias("blank"))
+                          for c in df.columns])
+        e = df.select(F.lit(name).alias("table_name"), F.inline(pairs))
+        entries = e if entries is None else entries.unionByName(e)
+        r = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+            (F.sum("n") - F.count(F.lit(1))).alias("repeated")).select(
+            F.lit(name).alias("table_name"), "repeated")
+        repeats = r if repeats is None else repeats.unionByName(r)
+    per_value = entries.groupBy("table_name", "column_name", "value", "blank").agg(
         F.count(F.lit(1)).alias("n"))
-    per_col = per_value.groupBy("column_name").agg(
+    per_col = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
         F.sum(F.when(F.coalesce(F.col("blank"), F.lit(False)), F.col("n")).otherwise(0))
         .alias("blank_count"),
         F.count("value").alias("distinct_count"))
-    rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).agg(
-        (F.sum("n") - F.count(F.lit(1))).alias("repeated"))
-    t = F.lit(table_name).alias("table_name")
     zero = F.lit(None).cast("long")
-    per_col = per_col.select(t, "*", zero.alias("repeated"))
-    rows = rows.select(t, F.lit(None).cast("string").alias("column_name"),
-                       *[zero.alias(c) for c in ("row_count", "null_count", "blank_count",
-                                                 "distinct_count")], "repeated")
-    # One line per column plus the whole-row line: spread its figure over the table.
+    per_col = per_col.select("*", zero.alias("repeated"))
+    rows = repeats.select("table_name", F.lit(None).cast("string").alias("column_name"),
+                          *[zero.alias(c) for c in ("row_count", "null_count", "blank_count",
+                                                    "distinct_count")], "repeated")
+    # One line per column plus one whole-row line per table (a handful of rows):
+    # spread the table's figure over its columns.
     both = per_col.unionByName(rows).withColumn(
         "repeated_rows", F.max("repeated").over(Window.partitionBy("table_name")))
     return both.filter(F.col("column_name").isNotNull()).select(
@@ -54,11 +59,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def raw_quality_profile(lake: Lake) -> DataFrame:
-    out = None
-    for name in RAW_TABLES:
-        p = column_profile(lake.table(name), name)
-        out = p if out is None else out.unionByName(p)
-    return out
+    return column_profile({name: lake.table(name) for name in RAW_TABLES})
 
 
 def bad_row_reason(name: str) -> F.Column:

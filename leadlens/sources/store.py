@@ -14,6 +14,8 @@ Spark driver, so a document can be as large as the table it holds.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 import tempfile
 from dataclasses import dataclass
@@ -126,9 +128,19 @@ def _next_name(spark: SparkSession, base: str, fp: str) -> str:
     return f"v{(max(seqs) + 1 if seqs else 1):06d}-{fp}"
 
 
+def _write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file (a marker or a header line); fails if it exists."""
+    fs, p = _hadoop_fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        data = text.encode("utf-8")
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def _mark_complete(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([("complete",)], "marker string").coalesce(1).write.mode(
-        "errorifexists").text(f"{path}/_COMPLETE")
+    _write_small_file(spark, f"{path}/_COMPLETE", "complete\n")
 
 
 def publish_table(df: DataFrame, base: str, *, only_if_changed: bool = False,
@@ -162,22 +174,6 @@ def read_table_version(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{path}/data")
 
 
-def _header_frame(spark: SparkSession, header: dict) -> DataFrame:
-    fields, values = [], []
-    for k, v in header.items():
-        if isinstance(v, bool):
-            t = T.BooleanType()
-        elif isinstance(v, int):
-            t = T.LongType()
-        elif isinstance(v, float):
-            t = T.DoubleType()
-        else:
-            t, v = T.StringType(), (None if v is None else str(v))
-        fields.append(T.StructField(k, t, True))
-        values.append(v)
-    return spark.createDataFrame([tuple(values)], T.StructType(fields))
-
-
 def publish_document(rows: DataFrame, base: str, header: dict, *,
                      sections: dict[str, DataFrame] | None = None,
                      only_if_changed: bool = True) -> Published:
@@ -189,7 +185,7 @@ def publish_document(rows: DataFrame, base: str, header: dict, *,
     sections) is not published again.
     """
     spark = rows.sparkSession
-    head = _header_frame(spark, header)
+    head_line = json.dumps(header, ensure_ascii=False, sort_keys=True)
     sections = dict(sections or {})
     fp = "none"
     kept = []
@@ -198,7 +194,7 @@ def publish_document(rows: DataFrame, base: str, header: dict, *,
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         sections = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in sections.items()}
         kept = [rows, *sections.values()]
-        h = int(fingerprint(rows), 16) ^ int(fingerprint(head), 16)
+        h = int(fingerprint(rows), 16) ^ int(hashlib.sha1(head_line.encode("utf-8")).hexdigest()[:16], 16)
         for i, (k, df) in enumerate(sorted(sections.items())):
             h ^= (int(fingerprint(df), 16) * (i + 3)) % (1 << 64)
         fp = f"{h:016x}"
@@ -210,7 +206,7 @@ def publish_document(rows: DataFrame, base: str, header: dict, *,
     name = _next_name(spark, base, fp)
     path = f"{base}/{name}"
     opts = {"ignoreNullFields": "false", "encoding": "UTF-8"}
-    head.coalesce(1).write.mode("errorifexists").options(**opts).json(f"{path}/header")
+    _write_small_file(spark, f"{path}/header/part-00000.json", head_line + "\n")
     rows.write.mode("errorifexists").options(**opts).json(f"{path}/rows")
     for k, df in sections.items():
         df.write.mode("errorifexists").options(**opts).json(f"{path}/{k}")
