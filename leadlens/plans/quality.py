@@ -26,7 +26,7 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         strings = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
         pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
                                    F.col(c).cast("string").alias("value"),
-                                   (is_blank(c) if c in strings else F.lit(False)).alias("blank"))
+                                   F.lit(c in strings).alias("text"))
                           for c in df.columns])
         e = df.select(F.lit(name).alias("table_name"), F.inline(pairs))
         entries = e if entries is None else entries.unionByName(e)
@@ -34,8 +34,10 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             (F.sum("n") - F.count(F.lit(1))).alias("repeated")).select(
             F.lit(name).alias("table_name"), "repeated")
         repeats = r if repeats is None else repeats.unionByName(r)
-    per_value = entries.groupBy("table_name", "column_name", "value", "blank").agg(
+    per_value = entries.groupBy("table_name", "column_name", "value", "text").agg(
         F.count(F.lit(1)).alias("n"))
+    # The blank test runs once per distinct value, not once per row.
+    per_value = per_value.withColumn("blank", F.col("text") & is_blank("value"))
     per_col = per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
