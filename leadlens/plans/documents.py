@@ -47,8 +47,14 @@ def document_base(root: str, name: str) -> str:
 
 def publish_report(rows: DataFrame, name: str, updated_at, start, end, root: str,
                    sections: dict[str, DataFrame] | None = None, extra: dict | None = None,
-                   only_if_changed: bool = True) -> store.Published:
-    """Publish ``rows`` as the document ``name`` with its date header."""
+                   only_if_changed: bool = True, order_by: tuple[str, ...] = ()) -> store.Published:
+    """Publish ``rows`` as the document ``name`` with its date header.
+
+    ``order_by`` sorts the rows for readers that page through the document;
+    documents are report-sized, so the range-partitioned sort is cheap.
+    """
+    if order_by:
+        rows = rows.orderBy(*order_by)
     header = {"report": name, "updated_at": as_date(updated_at).isoformat(),
               "start": as_date(start).isoformat(), "end": as_date(end).isoformat()}
     header.update(extra or {})

@@ -54,17 +54,20 @@ def commercial_refresh(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS
 
     funnel = FN.daily_funnel(appointments, deals, d)
     fstart = days_before(d, config.FUNNEL_LOOKBACK_DAYS)
-    f = DOC.publish_report(funnel, "funnel", d, fstart, d, root)
+    f = DOC.publish_report(funnel, "funnel", d, fstart, d, root,
+                           order_by=("tenant", "day", "product"))
 
     team = TM.team_document(TM.seller_monthly(orders, d), TM.sdr_monthly(deals, d),
                             TM.evaluator_monthly(appointments, orders, d))
-    t = DOC.publish_report(team, "team", d, config.TEAM_START, d, root)
+    t = DOC.publish_report(team, "team", d, config.TEAM_START, d, root,
+                           order_by=("tenant", "role", "rank"))
 
     daily = CV.coverage_daily(deals, d)
     monthly = CV.coverage_monthly(deals, d)
     causes = CV.loss_causes(deals, d)
     c = DOC.publish_report(daily, "coverage", d, days_before(d, config.COVERAGE_LOOKBACK_DAYS),
-                           d, root, sections={"monthly": monthly, "causes": causes})
+                           d, root, sections={"monthly": monthly, "causes": causes},
+                           order_by=("tenant", "day"))
 
     counts = _tenant_counts(spark, f.path, "rows", "funnel").unionByName(
         _tenant_counts(spark, t.path, "rows", "team"))

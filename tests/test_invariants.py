@@ -357,3 +357,23 @@ def test_coverage_breaks_match_brute_force(spark):
                 want[tenant] = (day, drop)
                 break
     assert got == want
+
+
+def test_funnel_as_of_after_everything_equals_merged_funnel(spark, folder):
+    lake = Lake(spark, folder)
+    moment = dt.datetime(2031, 1, 1)
+    got = DL.funnel_as_of(lake.appointments, lake.deals, lake.deal_updates, moment,
+                          lookback_days=3000)
+    merged = DL.deal_merge(lake.deals, lake.deal_updates)
+    want = FN.daily_funnel(lake.appointments, merged, moment.date(), 3000)
+    assert sorted_rows(got) == sorted_rows(want)
+
+
+def test_funnel_as_of_hides_later_events(spark, folder):
+    lake = Lake(spark, folder)
+    moment = dt.datetime(2026, 6, 30, 12, 0, 0)
+    f = DL.funnel_as_of(lake.appointments, lake.deals, lake.deal_updates, moment)
+    assert f.filter(F.col("day") > F.lit(moment.date())).count() == 0
+    known = DL.deals_as_known(lake.deals, lake.deal_updates, moment)
+    assert known.filter(F.col("created_at") > F.lit(moment)).count() == 0
+    assert known.filter(F.col("converted_at") > F.lit(moment)).count() == 0
