@@ -19,6 +19,7 @@ from leadlens.functions.dates import (as_date, calendar_periods, date_between, d
                                       ts_on_days, week_of_month)
 from leadlens.functions.numeric import plain_ratio, rate
 from leadlens.operators.dedupe import once_per_key
+from leadlens.operators.joins import left_join_nullable
 
 MEASURES = ("evaluations", "attended", "no_shows", "closings")
 
@@ -72,7 +73,8 @@ def deal_products(deals: DataFrame, appointments: DataFrame,
     """
     d = converted_deals(deals, start, end)
     a = closing_appointments(appointments)
-    j = d.join(a, ["tenant", "customer_id", "appointment_day"], "left")
+    # Deals without a booked day or customer cannot match: keep them spread out.
+    j = left_join_nullable(d, a, ["tenant", "customer_id", "appointment_day"], ["deal_id"])
     return j.select(
         "deal_id", "appointment_id", "tenant", "conversion_day",
         F.coalesce(F.col("product"), F.lit(C.OTHER_PRODUCT)).alias("product"),

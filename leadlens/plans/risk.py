@@ -63,7 +63,9 @@ def customer_history(rows: DataFrame, appointments: DataFrame, deals: DataFrame)
         F.lit(1).alias("is_appt"), C.no_show("status_id").cast("int").alias("missed"),
         C.attended("status_id").cast("int").alias("came"),
         F.lit(0).alias("is_deal"), F.lit(None).cast("string").alias("origin"))
-    d = once_per_key(deals.select("deal_id", *key, "created_at", "deal_origin_name"), "deal_id")
+    # Leads without a customer cannot belong to anyone's history.
+    d = once_per_key(deals.filter(F.col("customer_id").isNotNull())
+                     .select("deal_id", *key, "created_at", "deal_origin_name"), "deal_id")
     deal_events = d.select(
         *key, _micros("created_at").alias("t"), F.lit(0).alias("kind"),
         F.lit(None).cast("long").alias("appointment_id"), F.lit(0).alias("is_appt"),

@@ -17,6 +17,7 @@ from leadlens.functions.dates import as_date, month_start, ts_on_days
 from leadlens.functions.numeric import plain_ratio
 from leadlens.functions.text import strip_unicode
 from leadlens.operators.dedupe import once_per_key
+from leadlens.operators.joins import left_join_nullable
 
 VOID_ORDER_STATUSES = ("CANCELED", "ABANDONMENT")
 # House accounts that are not people: clinics, renegotiations, the admin user.
@@ -80,25 +81,21 @@ def evaluator_monthly(appointments: DataFrame, crm_orders: DataFrame,
                       floor=config.EVALUATOR_ATTENDED_FLOOR) -> DataFrame:
     """Monthly evaluations, attendances, conversions and revenue per evaluator.
 
-    Appointments without an order id join on a salted key that no order can
-    carry (a NULL key would send them all to one partition), so one scan and
-    one join serve both.
+    Appointments without an order id pass through the join spread out and
+    unmatched (a NULL key would send them all to one partition).
     """
     d = as_date(as_of)
     a = appointments.filter(F.coalesce(F.col("service_budget"), F.lit(False)))
     a = a.filter(ts_on_days("start_date", as_date(start), d) & F.col("employee_name").isNotNull())
-    no_order = F.col("order_id").isNull()
-    a = a.select("tenant",
-                 F.coalesce(F.col("order_id"), F.xxhash64("appointment_id") % 4096).alias("key"),
-                 no_order.alias("unlinked"),
+    a = a.select("appointment_id", "tenant", "order_id",
                  strip_unicode("employee_name").alias("name"),
                  F.trunc(F.to_date("start_date"), "month").alias("month"),
                  C.attended("status_id").alias("is_attended"))
     o = crm_orders.filter(F.col("status").isNotNull()
                           & ~F.col("status").isin(*VOID_ORDER_STATUSES)).select(
-        F.col("order_id").alias("key"), "tenant", F.lit(False).alias("unlinked"),
-        F.col("total_price").alias("order_price"), F.lit(True).alias("matched"))
-    x = a.join(o, ["key", "tenant", "unlinked"], "left")
+        "order_id", "tenant", F.col("total_price").alias("order_price"),
+        F.lit(True).alias("matched"))
+    x = left_join_nullable(a, o, ["order_id", "tenant"], ["appointment_id"])
     good = F.col("is_attended") & F.coalesce(F.col("matched"), F.lit(False))
     g = x.groupBy("tenant", "name", "month").agg(
         F.count(F.lit(1)).alias("evaluations"),
