@@ -95,23 +95,29 @@ def read_table(spark: SparkSession, folder: str, name: str, *, check: bool = Tru
     return spark.read.schema(schema).parquet(path)
 
 
+# Table paths whose file schema was already compared in this process: the
+# comparison lists the table's files, which is worth doing once, not per report.
+_CHECKED: set[tuple[int, str]] = set()
+
+
 class Lake:
     """The raw tables of one folder, read lazily with declared schemas.
 
     Nothing is scanned until a report runs an action; every accessor returns a
     fresh lazy DataFrame so Catalyst prunes columns and pushes filters per use.
+    Each table's file schema is compared with its declaration once per session.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, check: bool = True):
         self.spark = spark
         self.folder = folder
         self._check = check
-        self._checked: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
-        check = self._check and name not in self._checked
+        key = (id(self.spark), table_path(self.folder, name))
+        check = self._check and key not in _CHECKED
         df = read_table(self.spark, self.folder, name, check=check)
-        self._checked.add(name)
+        _CHECKED.add(key)
         return df
 
     @property
