@@ -39,16 +39,19 @@ def _publish(spark: SparkSession, df: DataFrame, name: str, as_of, out: str | No
 # Funnel -------------------------------------------------------------------
 
 def evaluation_appointments(spark: SparkSession, folder: str) -> DataFrame:
+    """Every appointment classified: quoted evaluation or not, its product, attended or missed."""
     return FN.evaluation_appointments(Lake(spark, folder).appointments)
 
 
 def deal_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Each converted deal with the products of its customer's evaluations that day."""
     lake = Lake(spark, folder)
     return FN.deal_products(lake.deals, lake.appointments)
 
 
 def daily_funnel_frame(spark: SparkSession, folder: str, as_of=D0,
                        lookback_days: int = config.FUNNEL_LOOKBACK_DAYS) -> DataFrame:
+    """Daily evaluation-to-sale funnel per tenant and product over [D - lookback, D]."""
     lake = Lake(spark, folder)
     return FN.daily_funnel(lake.appointments, lake.deals, as_of, lookback_days)
 
@@ -68,46 +71,54 @@ def _funnel_exact(spark, folder, as_of):
 
 def funnel_kpis(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
                 product: str = "all") -> DataFrame:
+    """Headline funnel totals and rates per tenant for a range (default D-90..D) and product."""
     s, e = FN._default_range(as_of, start, end)
     return FN.funnel_kpis(_funnel_exact(spark, folder, as_of), s, e, product)
 
 
 def product_summary(spark: SparkSession, folder: str, as_of=D0, start=None,
                     end=None) -> DataFrame:
+    """Funnel totals of the four named products per tenant, zero-filled."""
     s, e = FN._default_range(as_of, start, end)
     return FN.product_summary(_funnel_exact(spark, folder, as_of), s, e)
 
 
 def funnel_rollup(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
                   product: str = "all") -> DataFrame:
+    """Funnel detail with day, week-of-month and whole-range subtotals per tenant."""
     s, e = FN._default_range(as_of, start, end)
     return FN.funnel_rollup(_funnel_exact(spark, folder, as_of), s, e, product)
 
 
 def revenue_by_product(spark: SparkSession, folder: str, as_of=D0, start=None,
                        end=None) -> DataFrame:
+    """Daily revenue per tenant with one whole-unit column per product, for a chart."""
     s, e = FN._default_range(as_of, start, end)
     return FN.revenue_by_product(_funnel_exact(spark, folder, as_of), s, e)
 
 
 def funnel_stages(spark: SparkSession, folder: str, as_of=D0, start=None,
                   end=None) -> DataFrame:
+    """Evaluations, attendances and closings per tenant as shares of evaluations (no 'Outros')."""
     s, e = FN._default_range(as_of, start, end)
     return FN.funnel_stages(_funnel_exact(spark, folder, as_of), s, e)
 
 
 def funnel_period_totals(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Funnel totals per tenant for every named calendar period around D, in one pass."""
     lake = Lake(spark, folder)
     return FN.funnel_period_totals(lake.appointments, lake.deals, as_of)
 
 
 def funnel_date_bounds(spark: SparkSession, folder: str, as_of=D0, start=None,
                        end=None) -> DataFrame:
+    """First and last funnel day per tenant and a requested range clamped to them."""
     s, e = FN._default_range(as_of, start, end)
     return FN.funnel_date_bounds(_funnel_exact(spark, folder, as_of), s, e)
 
 
 def service_name_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every service name per tenant with how the evaluation and product rules read it."""
     return FN.service_name_audit(Lake(spark, folder).appointments)
 
 
@@ -121,6 +132,7 @@ def funnel_as_of(spark: SparkSession, folder: str,
 # Coverage -----------------------------------------------------------------
 
 def coverage_daily_frame(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Leads, tracked leads and coverage per tenant and creation day over [D-30, D]."""
     return CV.coverage_daily(Lake(spark, folder).deals, as_of)
 
 
@@ -133,19 +145,23 @@ def coverage_daily(spark: SparkSession, folder: str, as_of=D0,
 
 def coverage_monthly(spark: SparkSession, folder: str, as_of=D0,
                      start=config.COVERAGE_YEAR_START) -> DataFrame:
+    """Monthly tracking coverage per tenant from the start of the year to D."""
     return CV.coverage_monthly(Lake(spark, folder).deals, as_of, start)
 
 
 def loss_causes(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Untracked leads of the last 30 days by likely cause, with each cause's share."""
     return CV.loss_causes(Lake(spark, folder).deals, as_of)
 
 
 def coverage_kpis(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Coverage headline per tenant: recent complete week, whole window, latest month, year."""
     deals = Lake(spark, folder).deals
     return CV.coverage_kpis(CV.coverage_daily(deals, as_of), CV.coverage_monthly(deals, as_of))
 
 
 def coverage_regression(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Coverage of the last eight days against the week before, with a drop alert."""
     return CV.coverage_regression(Lake(spark, folder).deals, as_of)
 
 
@@ -157,35 +173,42 @@ def coverage_breaks(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
 # Ads ----------------------------------------------------------------------
 
 def ad_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """One descriptive row per ad over its whole history: account, names, spend days."""
     return A.ad_metadata(Lake(spark, folder).ad_spend)
 
 
 def ad_media_daily(spark: SparkSession, folder: str, as_of=D0,
                    retention_days: int = config.AD_RETENTION_DAYS) -> DataFrame:
+    """Spend (whole units) and started conversations per ad and day over the retained days."""
     d = as_date(as_of)
     return A.ad_media_daily(Lake(spark, folder).ad_spend, days_before(d, retention_days), d)
 
 
 def ad_lead_cohorts(spark: SparkSession, folder: str, as_of=D0,
                     retention_days: int = config.AD_RETENTION_DAYS) -> DataFrame:
+    """Leads per ad and creation day with their later bookings, attendances and sales."""
     d = as_date(as_of)
     return A.ad_lead_cohorts(Lake(spark, folder).deals, days_before(d, retention_days), d)
 
 
 def creative_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct ad name mapped to the base creative it shows."""
     return A.creative_keys(Lake(spark, folder).ad_spend)
 
 
 def ad_funnel_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Funnel type (form, message, other) of each ad from its campaign name."""
     return A.ad_funnel_types(Lake(spark, folder).ad_spend)
 
 
 def account_flags(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Per ad account: calibration of the cost limits, number of ads and recent spend."""
     lake = Lake(spark, folder)
     return A.account_flags(lake.ad_accounts, lake.ad_spend, as_of)
 
 
 def ad_daily_frame(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """The ad dataset for D: six daily measures per active ad with metadata and creative."""
     lake = Lake(spark, folder)
     return A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, as_of)
 
@@ -207,6 +230,7 @@ def ad_series_document(spark: SparkSession, folder: str, as_of=D0,
 
 def ad_series_roundtrip(spark: SparkSession, folder: str, as_of=D0,
                         out: str | None = None) -> DataFrame:
+    """The packed ad dataset written as a document and read back into daily rows."""
     from leadlens.plans import documents as DOC
     lake = Lake(spark, folder)
     doc = A.ad_series_document(ad_daily_frame(spark, folder, as_of))
@@ -217,19 +241,23 @@ def ad_series_roundtrip(spark: SparkSession, folder: str, as_of=D0,
 
 
 def ad_revenue(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Revenue of the leads each ad brought in the matured window, against its spend."""
     return A.ad_revenue(ad_daily_frame(spark, folder, as_of), Lake(spark, folder).deals, as_of)
 
 
 def unknown_ad_leads(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Leads whose ad id no ad-spend row of their tenant knows (dropped by the scorecard)."""
     lake = Lake(spark, folder)
     return A.unknown_ad_leads(lake.deals, lake.ad_spend, as_of)
 
 
 def approx_ad_reach(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Leads (exact) and approximate distinct customers per ad over the retained days."""
     return A.approx_ad_reach(Lake(spark, folder).deals, as_of)
 
 
 def funnel_type_monthly(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Monthly spend, leads and costs per tenant and ad funnel type."""
     return A.funnel_type_monthly(ad_daily_frame(spark, folder, as_of))
 
 
@@ -238,6 +266,7 @@ def funnel_type_monthly(spark: SparkSession, folder: str, as_of=D0) -> DataFrame
 def scorecard(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
               account: str | None = None, funnel: str | None = None,
               min_spend: int = 100) -> DataFrame:
+    """Per-ad totals, rates, cost per attendance and verdict over any range (default matured)."""
     return SC.scorecard(ad_daily_frame(spark, folder, as_of), as_of, start, end, account,
                         funnel, min_spend)
 
@@ -245,6 +274,7 @@ def scorecard(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
 def creative_scorecard(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
                        account: str | None = None, funnel: str | None = None,
                        min_spend: int = 100) -> DataFrame:
+    """The scorecard judged per creative, copies across ads and accounts summed first."""
     return SC.creative_scorecard(ad_daily_frame(spark, folder, as_of), as_of, start, end,
                                  account, funnel, min_spend)
 
@@ -252,6 +282,7 @@ def creative_scorecard(spark: SparkSession, folder: str, as_of=D0, start=None, e
 def scorecard_summary(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
                       account: str | None = None, funnel: str | None = None,
                       min_spend: int = 100, colour: str | None = None) -> DataFrame:
+    """Verdict counts per tenant and totals over the ads of an optional colour."""
     card = scorecard(spark, folder, as_of, start, end, account, funnel, min_spend)
     return SC.scorecard_summary(card, colour)
 
@@ -260,6 +291,7 @@ def scorecard_order(spark: SparkSession, folder: str, as_of=D0, start=None, end=
                     account: str | None = None, funnel: str | None = None,
                     min_spend: int = 100, sort_key: str = "spend",
                     direction: str = "desc") -> DataFrame:
+    """Position of each scorecard row under a sort key and direction."""
     card = scorecard(spark, folder, as_of, start, end, account, funnel, min_spend)
     return SC.scorecard_order(card, sort_key, direction)
 
@@ -267,11 +299,13 @@ def scorecard_order(spark: SparkSession, folder: str, as_of=D0, start=None, end=
 def scorecard_labels(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
                      account: str | None = None, funnel: str | None = None,
                      min_spend: int = 100) -> DataFrame:
+    """Display labels of scorecard rows in the clinics' local format."""
     card = scorecard(spark, folder, as_of, start, end, account, funnel, min_spend)
     return SC.scorecard_labels(card)
 
 
 def scorecard_presets(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Scorecard totals and verdict counts per tenant for every preset range, in one pass."""
     return SC.scorecard_presets(ad_daily_frame(spark, folder, as_of), as_of)
 
 
@@ -284,10 +318,12 @@ def _weekly(spark: SparkSession, folder: str, as_ofs: list[dt.date]) -> DataFram
 
 
 def weekly_scorecard(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """The weekly verdict list of calibrated accounts' ads over the matured window."""
     return _weekly(spark, folder, [as_date(as_of)]).drop("as_of")
 
 
 def scorecard_backfill(spark: SparkSession, folder: str, as_of=D0, weeks: int = 13) -> DataFrame:
+    """The weekly verdict list recomputed for the last 13 weekly as-of dates, in one pass."""
     d = as_date(as_of)
     w = _weekly(spark, folder, [days_before(d, 7 * k) for k in range(weeks)])
     return w.select("as_of", "tenant", "account_id", "source_id", "spend", "attended", "cost",
@@ -295,10 +331,12 @@ def scorecard_backfill(spark: SparkSession, folder: str, as_of=D0, weeks: int =
 
 
 def red_week_streaks(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Ads red for consecutive weeks up to D; two or more weeks means pause."""
     return SC.red_week_streaks(scorecard_backfill(spark, folder, as_of), as_of)
 
 
 def report_changes(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Ads added, removed or changed in the weekly scorecard since the week before."""
     d = as_date(as_of)
     both = _weekly(spark, folder, [days_before(d, 7), d])
     old = both.filter(F.col("as_of") == F.lit(days_before(d, 7)))
@@ -307,6 +345,7 @@ def report_changes(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
 
 
 def weekly_summary(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Weekly headline per calibrated account with its tenant's coverage alert."""
     lake = Lake(spark, folder)
     return SC.weekly_summary(lake.ad_accounts, weekly_scorecard(spark, folder, as_of),
                              CV.coverage_regression(lake.deals, as_of), as_of)
@@ -315,20 +354,24 @@ def weekly_summary(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
 # Team ---------------------------------------------------------------------
 
 def valid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that count as sales, with the seller name cleaned."""
     return TM.valid_orders(Lake(spark, folder).crm_orders)
 
 
 def seller_monthly(spark: SparkSession, folder: str, as_of=D0,
                    start=config.TEAM_START) -> DataFrame:
+    """Monthly orders, revenue and customers per seller reaching the revenue floor."""
     return TM.seller_monthly(Lake(spark, folder).crm_orders, as_of, start)
 
 
 def sdr_monthly(spark: SparkSession, folder: str, as_of=D0, start=config.TEAM_START) -> DataFrame:
+    """Monthly leads and outcomes per lead qualifier, by month of lead creation."""
     return TM.sdr_monthly(Lake(spark, folder).deals, as_of, start)
 
 
 def evaluator_monthly(spark: SparkSession, folder: str, as_of=D0,
                       start=config.TEAM_START) -> DataFrame:
+    """Monthly evaluations, attendances, conversions and revenue per evaluator."""
     lake = Lake(spark, folder)
     return TM.evaluator_monthly(lake.appointments, lake.crm_orders, as_of, start)
 
@@ -341,23 +384,27 @@ def _month_range(as_of, start, end):
 
 def seller_leaderboard(spark: SparkSession, folder: str, as_of=D0, start=None,
                        end=None) -> DataFrame:
+    """Ranked sellers per tenant for a range of months, with a total row."""
     s, e = _month_range(as_of, start, end)
     return TM.seller_leaderboard(seller_monthly(spark, folder, as_of), s, e)
 
 
 def sdr_leaderboard(spark: SparkSession, folder: str, as_of=D0, start=None,
                     end=None) -> DataFrame:
+    """Ranked lead qualifiers per tenant for a range of months, with a total row."""
     s, e = _month_range(as_of, start, end)
     return TM.sdr_leaderboard(sdr_monthly(spark, folder, as_of), s, e)
 
 
 def evaluator_leaderboard(spark: SparkSession, folder: str, as_of=D0, start=None,
                           end=None) -> DataFrame:
+    """Ranked evaluators per tenant for a range of months, with a total row."""
     s, e = _month_range(as_of, start, end)
     return TM.evaluator_leaderboard(evaluator_monthly(spark, folder, as_of), s, e)
 
 
 def team_document_frame(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Team report rows: per tenant and role, each kept person's monthly figures."""
     lake = Lake(spark, folder)
     return TM.team_document(TM.seller_monthly(lake.crm_orders, as_of),
                             TM.sdr_monthly(lake.deals, as_of),
@@ -375,17 +422,20 @@ def team_document(spark: SparkSession, folder: str, as_of=D0,
 
 
 def staff_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Staff whose raw names differ only in surrounding white space."""
     lake = Lake(spark, folder)
     return TM.staff_name_variants(lake.deals, lake.appointments, lake.crm_orders)
 
 
 def approx_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers per seller and month over all valid orders."""
     return TM.approx_customers_monthly(Lake(spark, folder).crm_orders)
 
 
 # Change feed --------------------------------------------------------------
 
 def deal_merge_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Deals after applying the change feed: latest version wins, deletes remove."""
     lake = Lake(spark, folder)
     return DL.deal_merge(lake.deals, lake.deal_updates)
 
@@ -398,11 +448,13 @@ def deal_merge(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 
 def deal_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of every deal with validity intervals."""
     lake = Lake(spark, folder)
     return DL.deal_versions(lake.deals, lake.deal_updates)
 
 
 def cohort_restatement(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """How the matured window's ad cohorts change once the change feed is applied."""
     lake = Lake(spark, folder)
     return DL.cohort_restatement(lake.deals, lake.deal_updates, as_of)
 
@@ -411,24 +463,29 @@ def cohort_restatement(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
 
 def tenant_monthly_overview(spark: SparkSession, folder: str, as_of=D0,
                             start=config.TEAM_START) -> DataFrame:
+    """One monthly line per tenant over leads, tracking, evaluations, revenue and spend."""
     lake = Lake(spark, folder)
     return OV.tenant_monthly_overview(lake.deals, lake.appointments, lake.crm_orders,
                                       lake.ad_spend, as_of, start)
 
 
 def lead_maturation(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """How bookings and sales of a lead cohort accrue with lead age (0 to 30 days)."""
     return OV.lead_maturation(Lake(spark, folder).deals, as_of)
 
 
 def lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of days from lead to booked appointment."""
     return OV.lead_time_quantiles(Lake(spark, folder).deals)
 
 
 def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Column profile of the six raw tables: rows, NULLs, blanks, distinct values, repeats."""
     return QA.raw_quality_profile(Lake(spark, folder))
 
 
 def raw_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Validate, de-duplicate and write the six raw tables, quarantining bad rows."""
     return QA.raw_ingest(spark, folder, store.output_root(spark, out) + "/ingest")
 
 
@@ -436,17 +493,20 @@ def raw_ingest(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 def commercial_refresh(spark: SparkSession, folder: str, as_of=D0,
                        out: str | None = None) -> DataFrame:
+    """Daily job: funnel, team and coverage documents for all tenants; counts per document."""
     from leadlens.plans import jobs
     return jobs.commercial_refresh(spark, folder, as_of, out)
 
 
 def weekly_ads_run(spark: SparkSession, folder: str, as_of=D0,
                    out: str | None = None) -> DataFrame:
+    """Weekly job: ad dataset and scorecard documents and the coverage alert; weekly summary."""
     from leadlens.plans import jobs
     return jobs.weekly_ads_run(spark, folder, as_of, out)
 
 
 def funnel_env_refresh(spark: SparkSession, folder: str, environ=None) -> DataFrame:
+    """One tenant's daily funnel with its settings taken from the environment."""
     from leadlens.plans import jobs
     return jobs.funnel_env_refresh(spark, folder, environ)
 
@@ -466,16 +526,19 @@ def report_roundtrip(spark: SparkSession, folder: str, as_of=D0,
 # Streams ------------------------------------------------------------------
 
 def coverage_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Daily coverage over every creation day, kept current by a stream of new leads."""
     from leadlens.streaming import streams
     return streams.coverage_stream(spark, folder, out)
 
 
 def ad_media_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Daily spend and conversations per ad, kept current by the ad-platform sync stream."""
     from leadlens.streaming import streams
     return streams.ad_media_stream(spark, folder, out)
 
 
 def deal_merge_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The deals table kept current by merging the change feed as it arrives."""
     from leadlens.streaming import streams
     return streams.deal_merge_stream(spark, folder, out)
 
