@@ -110,6 +110,27 @@ def loss_cause(origin) -> Column:
     )
 
 
+# Acquisition channel of a lead from its CRM origin (exact, accent-sensitive).
+CHANNELS = (
+    ("Instagram Orgânico", "organic"),
+    ("Whatsapp Orgânico", "organic"),
+    ("Facebook Orgânico", "organic"),
+    ("Indicação", "referral"),
+    ("Google Tráfego Pago", "paid_google"),
+    ("Facebook Tráfego Pago", "paid_facebook"),
+    ("Whatsapp Tráfego Pago", "paid_whatsapp"),
+)
+
+
+def lead_channel(origin) -> Column:
+    """Acquisition channel from the CRM origin; 'unknown' when missing, else 'other'."""
+    o = _col(origin)
+    expr = F.when(o.isNull(), "unknown")
+    for name, channel in CHANNELS:
+        expr = expr.when(o == name, channel)
+    return expr.otherwise("other")
+
+
 def funnel_type(campaign) -> Column:
     """Funnel of an ad from its campaign name: form, message or other."""
     up = F.upper(F.coalesce(_col(campaign), F.lit("")))

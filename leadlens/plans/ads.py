@@ -244,3 +244,13 @@ def funnel_type_monthly(daily: DataFrame) -> DataFrame:
     return g.select("tenant", "funnel", "month", "ads", "spend", "conversations", "leads",
                     "attended", "sales", plain_ratio("spend", "leads").alias("cpl"),
                     plain_ratio("spend", "attended").alias("cost_per_attended"))
+
+
+def ad_account_daily(daily: DataFrame) -> DataFrame:
+    """Daily spend, conversations and lead outcomes per ad account, for pacing charts."""
+    g = daily.groupBy("tenant", "account_id", "day").agg(
+        F.count_distinct(F.when(F.col("spend") > 0, F.col("source_id"))).alias("ads"),
+        *[F.sum(c).cast("long").alias(c) for c in COUNTERS])
+    return g.select("tenant", "account_id", "day", "ads", *COUNTERS,
+                    plain_ratio("spend", "leads").alias("cpl"),
+                    plain_ratio("spend", "attended").alias("cost_per_attended"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlens import config
 from leadlens.functions import classify as C
 from leadlens.functions.dates import as_date, date_between, days_before, month_start, ts_on_days
-from leadlens.functions.numeric import plain_ratio
+from leadlens.functions.numeric import plain_ratio, rate
 from leadlens.operators.dedupe import once_per_key, once_per_row
 from leadlens.plans.funnel import evaluation_appointments
 from leadlens.plans.team import valid_orders
@@ -121,3 +121,32 @@ def lead_time_quantiles(deals: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.count(F.lit(1)).alias("booked"),
         F.percentile_approx("wait", 0.5, accuracy).alias("p50_days"),
         F.percentile_approx("wait", 0.9, accuracy).alias("p90_days"))
+
+
+def channel_funnel_monthly(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
+                           start=config.TEAM_START) -> DataFrame:
+    """Lead outcomes and revenue per acquisition channel, tenant and creation month.
+
+    Compares organic, referral and paid channels on the same funnel: how many
+    leads each brings, how many keep their tracking, book, attend and buy.
+    """
+    d = as_date(as_of)
+    x = once_per_key(deals.filter(ts_on_days("created_at", as_date(start), d)).select(
+        "deal_id", "tenant", F.trunc(F.to_date("created_at"), "month").alias("month"),
+        C.lead_channel("deal_origin_name").alias("channel"),
+        C.is_tracked("facebook_source_id", "facebook_wacl_id").alias("t"),
+        F.col("customer_appointment_date").isNotNull().alias("b"),
+        C.attended("customer_appointment_status_id").alias("a"),
+        F.col("converted_at").isNotNull().alias("c"),
+        F.when(F.col("converted_at").isNotNull(), F.coalesce("total_price", F.lit(0)))
+        .alias("price")), "deal_id")
+    g = x.groupBy("tenant", "month", "channel").agg(
+        F.count(F.lit(1)).alias("leads"), F.count_if("t").alias("tracked"),
+        F.count_if("b").alias("booked"), F.count_if("a").alias("attended"),
+        F.count_if("c").alias("converted"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(28,2)").alias("revenue"))
+    return g.select("tenant", "month", "channel", "leads", "tracked", "booked", "attended",
+                    "converted", F.col("revenue").cast("double").alias("revenue"),
+                    rate("booked", "leads").alias("booked_pct"),
+                    rate("attended", "booked").alias("attended_pct"),
+                    rate("converted", "leads").alias("conversion_pct"))

@@ -256,6 +256,11 @@ def approx_ad_reach(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     return A.approx_ad_reach(Lake(spark, folder).deals, as_of)
 
 
+def ad_account_daily(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Daily spend, conversations and lead outcomes per ad account over the retained days."""
+    return A.ad_account_daily(ad_daily_frame(spark, folder, as_of))
+
+
 def funnel_type_monthly(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Monthly spend, leads and costs per tenant and ad funnel type."""
     return A.funnel_type_monthly(ad_daily_frame(spark, folder, as_of))
@@ -469,6 +474,12 @@ def tenant_monthly_overview(spark: SparkSession, folder: str, as_of=D0,
                                       lake.ad_spend, as_of, start)
 
 
+def channel_funnel_monthly(spark: SparkSession, folder: str, as_of=D0,
+                           start=config.TEAM_START) -> DataFrame:
+    """Lead outcomes and revenue per acquisition channel, tenant and creation month."""
+    return OV.channel_funnel_monthly(Lake(spark, folder).deals, as_of, start)
+
+
 def lead_maturation(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """How bookings and sales of a lead cohort accrue with lead age (0 to 30 days)."""
     return OV.lead_maturation(Lake(spark, folder).deals, as_of)

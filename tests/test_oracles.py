@@ -60,6 +60,8 @@ CASES = {
     "coverage_stream": (R.coverage_stream, {}),
     "ad_media_stream": (R.ad_media_stream, {}),
     "deal_merge_stream": (R.deal_merge_stream, {}),
+    "channel_funnel_monthly": (R.channel_funnel_monthly, {}),
+    "ad_account_daily": (R.ad_account_daily, {}),
 }
 
 # Parameters every statement may use; each takes the ones it names.
@@ -74,7 +76,7 @@ def test_matches_oracle(spark, scale, name):
     df = fn(spark, folder)
     values = {**DEFAULTS, **params}
     if name in ("coverage_monthly", "seller_monthly", "sdr_monthly", "evaluator_monthly",
-                "tenant_monthly_overview", "coverage_kpis"):
+                "tenant_monthly_overview", "coverage_kpis", "channel_funnel_monthly"):
         values["start"] = YEAR
     if name in ("weekly_summary",):
         values.update(start=days_before(D, 21), end=days_before(D, 8))
