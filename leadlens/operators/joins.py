@@ -32,3 +32,17 @@ def left_join_nullable(left: DataFrame, right: DataFrame, keys: list[str],
         "_salt", F.when(F.col("_nokey"), salt).otherwise(F.lit(0).cast("long")))
     r2 = right.withColumn("_nokey", F.lit(False)).withColumn("_salt", F.lit(0).cast("long"))
     return l2.join(r2, [*keys, "_nokey", "_salt"], "left").drop("_nokey", "_salt")
+
+
+# Rows up to which a dimension table is broadcast to every executor.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check counts the rows of a dimension table (a small scan); beyond the
+    limit the table joins by shuffle like any other.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

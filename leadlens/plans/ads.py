@@ -21,6 +21,7 @@ from leadlens.functions.dates import as_date, date_between, days_before, ts_on_d
 from leadlens.functions.numeric import plain_ratio, whole_units
 from leadlens.functions.text import creative_key, strip_unicode
 from leadlens.operators.dedupe import once_per_key, once_per_row
+from leadlens.operators.joins import broadcast_if_small
 
 COUNTERS = ("spend", "conversations", "leads", "booked", "attended", "sales")
 META = ("account_id", "ad_name", "campaign", "first_spend_day", "last_spend_day")
@@ -124,8 +125,9 @@ def ad_series(ad_spend: DataFrame, ad_accounts: DataFrame, deals: DataFrame,
     of ads without metadata in a known account are dropped.
     """
     meta = ad_metadata(ad_spend)
-    # The accounts table has a fixed size (a few hundred rows): safe to broadcast.
-    meta = meta.join(F.broadcast(known_accounts(ad_accounts, calibrated_only)),
+    # The accounts table is a small dimension (a few hundred rows), broadcast
+    # after a size check.
+    meta = meta.join(broadcast_if_small(known_accounts(ad_accounts, calibrated_only)),
                      "account_id", "left_semi")
     zero = F.lit(0).cast("long")
     media = ad_media_daily(ad_spend, start, end).select(

@@ -22,6 +22,7 @@ from leadlens.functions.dates import ad_presets, as_date, date_between, days_bef
 from leadlens.functions.labels import money_label, percent_label, plain_money_label
 from leadlens.functions.numeric import plain_ratio, rate
 from leadlens.operators.changes import changed_rows
+from leadlens.operators.joins import broadcast_if_small
 
 SUMMED = ("spend", "conversations", "leads", "booked", "attended", "sales")
 AD_KEYS = ("tenant", "source_id", "account_id", "ad_name", "campaign", "first_spend_day")
@@ -209,12 +210,13 @@ def weekly_from_daily(daily: DataFrame, ad_accounts: DataFrame, as_of) -> DataFr
     """The weekly verdict list for ``D`` from the ad dataset of ``D``.
 
     The ad dataset already holds the active ads; only calibrated accounts'
-    ads are judged (the accounts table is small and fixed: broadcast).
+    ads are judged (the accounts table is a small dimension, broadcast after a
+    size check).
     """
     d = as_date(as_of)
     cal = ad_accounts.filter(F.coalesce(F.col("is_calibrated"), F.lit(False))).select(
         "account_id").distinct()
-    ads = daily.join(F.broadcast(cal), "account_id", "left_semi")
+    ads = daily.join(broadcast_if_small(cal), "account_id", "left_semi")
     return weekly_scorecards(ads, [d]).drop("as_of")
 
 

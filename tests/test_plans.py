@@ -12,14 +12,23 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("fn", [
-    R.daily_funnel_frame, R.coverage_daily_frame, R.ad_daily_frame, R.scorecard,
-    R.weekly_scorecard, R.scorecard_presets, R.scorecard_backfill, R.seller_leaderboard,
-    R.sdr_leaderboard, R.evaluator_leaderboard, R.team_document_frame, R.deal_versions,
-    R.tenant_monthly_overview, R.funnel_period_totals, R.raw_quality_profile,
-    R.creative_scorecard, R.cohort_restatement, R.lead_maturation,
-])
-def test_no_python_and_no_cartesian(spark, fn):
+# Reports that write documents, streams or models when called are left out.
+WRITERS = {"daily_funnel", "coverage_daily", "ad_daily", "ad_series_document",
+           "ad_series_roundtrip", "team_document", "deal_merge", "raw_ingest",
+           "commercial_refresh", "weekly_ads_run", "funnel_env_refresh", "report_roundtrip",
+           "coverage_stream", "ad_media_stream", "deal_merge_stream", "no_show_risk"}
+READERS = sorted(name for name, fn in vars(R).items()
+                 if callable(fn) and not name.startswith("_") and name not in WRITERS
+                 and getattr(fn, "__module__", "") == R.__name__)
+
+
+def test_readers_cover_most_reports():
+    assert len(READERS) >= 50
+
+
+@pytest.mark.parametrize("name", READERS)
+def test_no_python_and_no_cartesian(spark, name):
+    fn = getattr(R, name)
     text = plan_text(fn(spark, data_dir("sf0.01")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas"):
