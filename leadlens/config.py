@@ -15,6 +15,7 @@ TEAM_START = dt.date(2026, 1, 1)
 COVERAGE_YEAR_START = dt.date(2026, 1, 1)
 
 FUNNEL_LOOKBACK_DAYS = 90
+LEADERBOARD_DAYS = 90
 COVERAGE_LOOKBACK_DAYS = 30
 AD_RETENTION_DAYS = 130
 

@@ -9,7 +9,7 @@ WITH a AS (
       ON o.order_id = a.order_id AND o.tenant = a.tenant
      AND o.status IS NOT NULL AND o.status NOT IN ('CANCELED', 'ABANDONMENT')
     WHERE a.service_budget IS TRUE AND a.employee_name IS NOT NULL
-      AND CAST(a.start_date AS DATE) BETWEEN DATE '{start}' AND DATE '{as_of}'
+      AND CAST(a.start_date AS DATE) BETWEEN DATE '{team_start}' AND DATE '{as_of}'
 ), g AS (
     SELECT tenant, name, month, count(*) AS evaluations,
            count(*) FILTER (WHERE att) AS attended,

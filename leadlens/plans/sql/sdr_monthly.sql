@@ -1,7 +1,7 @@
 -- Monthly leads and outcomes per lead qualifier with at least five leads in total.
 WITH d AS (
     SELECT DISTINCT * FROM deals
-    WHERE CAST(created_at AS DATE) BETWEEN DATE '{start}' AND DATE '{as_of}'
+    WHERE CAST(created_at AS DATE) BETWEEN DATE '{team_start}' AND DATE '{as_of}'
       AND employee_name IS NOT NULL AND lower(employee_name) NOT LIKE '%administrador%'
 ), g AS (
     SELECT tenant, regexp_replace(employee_name, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g') AS name,

@@ -5,7 +5,7 @@ WITH o AS (
            date_trunc('month', created_at)::DATE AS month
     FROM crm_orders
     WHERE status IS NOT NULL AND status NOT IN ('CANCELED', 'ABANDONMENT') AND total_price > 0
-      AND CAST(created_at AS DATE) BETWEEN DATE '{start}' AND DATE '{as_of}'
+      AND CAST(created_at AS DATE) BETWEEN DATE '{team_start}' AND DATE '{as_of}'
 ), k AS (
     SELECT * FROM o
     WHERE seller IS NOT NULL

@@ -382,8 +382,10 @@ def evaluator_monthly(spark: SparkSession, folder: str, as_of=D0,
 
 
 def _month_range(as_of, start, end):
+    """Default leaderboard range: the 90 days up to ``D``, from the team start at the earliest."""
     d = as_date(as_of)
-    return (as_date(start) if start is not None else config.TEAM_START,
+    default_start = max(days_before(d, config.LEADERBOARD_DAYS - 1), config.TEAM_START)
+    return (as_date(start) if start is not None else default_start,
             as_date(end) if end is not None else d)
 
 

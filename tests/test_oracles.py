@@ -48,9 +48,9 @@ CASES = {
     "lead_maturation": (R.lead_maturation, {}),
     "deal_versions": (R.deal_versions, {}),
     "ad_revenue": (R.ad_revenue, {}),
-    "seller_leaderboard": (R.seller_leaderboard, {"start": YEAR}),
-    "sdr_leaderboard": (R.sdr_leaderboard, {"start": YEAR}),
-    "evaluator_leaderboard": (R.evaluator_leaderboard, {"start": YEAR}),
+    "seller_leaderboard": (R.seller_leaderboard, {"start": days_before(D, 89)}),
+    "sdr_leaderboard": (R.sdr_leaderboard, {"start": days_before(D, 89)}),
+    "evaluator_leaderboard": (R.evaluator_leaderboard, {"start": days_before(D, 89)}),
     "funnel_rollup": (R.funnel_rollup, {}),
     "cohort_restatement": (R.cohort_restatement, {}),
     "funnel_type_monthly": (R.funnel_type_monthly, {}),
@@ -65,7 +65,8 @@ CASES = {
 }
 
 # Parameters every statement may use; each takes the ones it names.
-DEFAULTS = {"funnel_start": days_before(D, 90), "start": days_before(D, 90), "end": D}
+DEFAULTS = {"funnel_start": days_before(D, 90), "start": days_before(D, 90), "end": D,
+            "team_start": YEAR}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
