@@ -216,8 +216,8 @@ def funnel_rollup(funnel: DataFrame, start, end, product: str = "all") -> DataFr
         F.grouping_id().alias("gid"),
     )
     g = g.filter(F.col("gid").isin(*LEVELS))
-    level = F.element_at(F.create_map(*[x for k, v in LEVELS.items() for x in (F.lit(k), F.lit(v))]),
-                         F.col("gid"))
+    names = F.create_map(*[x for k, v in LEVELS.items() for x in (F.lit(k), F.lit(v))])
+    level = F.element_at(names, F.col("gid"))
     return g.select(
         "tenant", level.alias("level"), "month", "week", "day", "product",
         "evaluations", "attended", "closings",

@@ -95,7 +95,8 @@ def judge(sums: DataFrame, profile: ScorecardProfile, as_of: Column,
         cov_ok = cov_ok & (F.col("funnel") == "message")
     s = s.select(
         "*",
-        F.coalesce(F.datediff(as_of, F.col("first_spend_day")), F.lit(0)).cast("int").alias("age_days"),
+        F.coalesce(F.datediff(as_of, F.col("first_spend_day")), F.lit(0)).cast("int")
+        .alias("age_days"),
         rate("booked", "leads", half_even=he).alias("booked_pct"),
         rate("attended", "booked", half_even=he).alias("attended_pct"),
         F.when(cov_ok, rate("leads", "conversations", half_even=he)).alias("coverage"),

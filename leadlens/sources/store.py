@@ -194,7 +194,8 @@ def publish_document(rows: DataFrame, base: str, header: dict, *,
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         sections = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in sections.items()}
         kept = [rows, *sections.values()]
-        h = int(fingerprint(rows), 16) ^ int(hashlib.sha1(head_line.encode("utf-8")).hexdigest()[:16], 16)
+        head_hash = hashlib.sha1(head_line.encode("utf-8")).hexdigest()[:16]
+        h = int(fingerprint(rows), 16) ^ int(head_hash, 16)
         for i, (k, df) in enumerate(sorted(sections.items())):
             h ^= (int(fingerprint(df), 16) * (i + 3)) % (1 << 64)
         fp = f"{h:016x}"

@@ -180,7 +180,8 @@ def test_labels(spark):
 def test_micros_ignore_the_session_zone(spark):
     from leadlens.functions.dates import ntz_micros
     old = spark.conf.get("spark.sql.session.timeZone")
-    df = spark.createDataFrame([("2026-03-08 01:30:00", "2026-03-08 03:30:00")], "a string, b string")
+    df = spark.createDataFrame([("2026-03-08 01:30:00", "2026-03-08 03:30:00")],
+                               "a string, b string")
     df = df.select(F.to_timestamp_ntz("a").alias("a"), F.to_timestamp_ntz("b").alias("b"))
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -109,7 +109,8 @@ def test_seller_floor_and_house_accounts(spark):
     orders = table(spark, "crm_orders", [
         order(1, "Ana", "49999.99"), order(2, " Bia", "30000.00"), order(3, "Bia ", "20000.00"),
         order(4, "Clínica Centro", "90000.00"), order(5, "administrador", "90000.00"),
-        order(6, "Cris", "60000.00", status="CANCELED"), order(7, "Cris", "60000.00", status="paid"),
+        order(6, "Cris", "60000.00", status="CANCELED"),
+        order(7, "Cris", "60000.00", status="paid"),
         order(8, None, "90000.00"), order(9, "Duda", "0.00")])
     rows = {r["seller"]: r for r in TM.seller_monthly(orders, D).collect()}
     assert set(rows) == {"Bia", "Cris"}
