@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
-from dataclasses import dataclass
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,17 @@ def _tenant_counts(spark: SparkSession, path: str, section: str, report: str) ->
         "tenant", F.lit(report).alias("report"), "row_count")
 
 
+def _concurrently(*tasks):
+    """Run independent publications as concurrent Spark jobs; results in order.
+
+    Each publication is a chain of small jobs (hash, compare, write), so
+    submitting them side by side keeps the cluster busy between stages.
+    """
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def commercial_refresh(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS_OF,
                        out: str | None = None) -> DataFrame:
     """Daily refresh: funnel, team and coverage documents for all tenants.
@@ -54,20 +66,20 @@ def commercial_refresh(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS
 
     funnel = FN.daily_funnel(appointments, deals, d)
     fstart = days_before(d, config.FUNNEL_LOOKBACK_DAYS)
-    f = DOC.publish_report(funnel, "funnel", d, fstart, d, root,
-                           order_by=("tenant", "day", "product"))
-
     team = TM.team_document(TM.seller_monthly(orders, d), TM.sdr_monthly(deals, d),
                             TM.evaluator_monthly(appointments, orders, d))
-    t = DOC.publish_report(team, "team", d, config.TEAM_START, d, root,
-                           order_by=("tenant", "role", "rank"))
-
     daily = CV.coverage_daily(deals, d)
     monthly = CV.coverage_monthly(deals, d)
     causes = CV.loss_causes(deals, d)
-    c = DOC.publish_report(daily, "coverage", d, days_before(d, config.COVERAGE_LOOKBACK_DAYS),
-                           d, root, sections={"monthly": monthly, "causes": causes},
-                           order_by=("tenant", "day"))
+    f, t, c = _concurrently(
+        lambda: DOC.publish_report(funnel, "funnel", d, fstart, d, root,
+                                   order_by=("tenant", "day", "product")),
+        lambda: DOC.publish_report(team, "team", d, config.TEAM_START, d, root,
+                                   order_by=("tenant", "role", "rank")),
+        lambda: DOC.publish_report(daily, "coverage", d,
+                                   days_before(d, config.COVERAGE_LOOKBACK_DAYS), d, root,
+                                   sections={"monthly": monthly, "causes": causes},
+                                   order_by=("tenant", "day")))
 
     counts = _tenant_counts(spark, f.path, "rows", "funnel").unionByName(
         _tenant_counts(spark, t.path, "rows", "team"))
@@ -151,14 +163,15 @@ def weekly_ads_run(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS_OF,
     # The ad dataset feeds both documents; keep it for the second use.
     daily = A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, d).persist(
         StorageLevel.MEMORY_AND_DISK)
-    DOC.publish_ad_dataset(A.ad_series_document(daily), lake.ad_accounts, d, root)
     weekly = SC.weekly_from_daily(daily, lake.ad_accounts, d)
     regression = CV.coverage_regression(lake.deals, d)
     summary = SC.weekly_summary(lake.ad_accounts, weekly, regression, d)
     ws = days_before(d, config.MATURED_WINDOW_START_LAG)
     we = days_before(d, config.MATURED_WINDOW_END_LAG)
-    pub = DOC.publish_report(weekly, "scorecard", d, ws, we, root,
-                             sections={"summary": summary, "coverage": regression})
+    _, pub = _concurrently(
+        lambda: DOC.publish_ad_dataset(A.ad_series_document(daily), lake.ad_accounts, d, root),
+        lambda: DOC.publish_report(weekly, "scorecard", d, ws, we, root,
+                                   sections={"summary": summary, "coverage": regression}))
     daily.unpersist()
     # One row per tenant at most: a bounded read of the raised alerts.
     alerts = [r["tenant"] for r in regression.filter("alert").select("tenant").collect()]
