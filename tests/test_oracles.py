@@ -62,6 +62,10 @@ CASES = {
     "deal_merge_stream": (R.deal_merge_stream, {}),
     "channel_funnel_monthly": (R.channel_funnel_monthly, {}),
     "ad_account_daily": (R.ad_account_daily, {}),
+    "creative_scorecard": (R.creative_scorecard, {"start": days_before(D, 21),
+                                                  "end": days_before(D, 8)}),
+    "scorecard_order": (R.scorecard_order, {"start": days_before(D, 21),
+                                            "end": days_before(D, 8)}),
 }
 
 # Parameters every statement may use; each takes the ones it names.
