@@ -62,8 +62,7 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     d = tempfile.mkdtemp(prefix="leadlens-")
     spark.sparkContext.setCheckpointDir(d)
-    spark.conf.set("spark.checkpoint.dir", d)
-    return d
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession, explicit: str | None = None) -> str:

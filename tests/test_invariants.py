@@ -377,3 +377,8 @@ def test_funnel_as_of_hides_later_events(spark, folder):
     known = DL.deals_as_known(lake.deals, lake.deal_updates, moment)
     assert known.filter(F.col("created_at") > F.lit(moment)).count() == 0
     assert known.filter(F.col("converted_at") > F.lit(moment)).count() == 0
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    assert "checkpoints" in store.shared_dir(spark)  # the test session names this folder
+    assert store.output_root(spark, "/x/out/") == "/x/out"
