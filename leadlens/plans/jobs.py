@@ -142,10 +142,8 @@ def funnel_env_refresh(spark: SparkSession, folder: str,
     :class:`SettingsError` and nothing is written.
     """
     s = FunnelSettings.from_env(environ)
-    lake = Lake(spark, folder, check=True)
-    a = lake.appointments.filter(F.col("tenant") == s.tenant)
-    d = lake.deals.filter(F.col("tenant") == s.tenant)
-    rows = FN.daily_funnel(a, d, s.as_of, s.lookback_days)
+    lake = Lake(spark, folder, check=True, tenant=s.tenant)
+    rows = FN.daily_funnel(lake.appointments, lake.deals, s.as_of, s.lookback_days)
     pub = DOC.publish_report(rows, f"funnel_{s.tenant}", s.as_of,
                              days_before(s.as_of, s.lookback_days), s.as_of, s.output)
     return DOC.read_report(spark, pub.path, DOC.FUNNEL_SCHEMA)

@@ -7,6 +7,7 @@ retyped column fails loudly at the source instead of deep inside a report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S, _L, _I = T.StringType(), T.LongType(), T.IntegerType()
@@ -106,11 +107,15 @@ class Lake:
     Nothing is scanned until a report runs an action; every accessor returns a
     fresh lazy DataFrame so Catalyst prunes columns and pushes filters per use.
     Each table's file schema is compared with its declaration once per session.
+    With ``tenant`` every table is limited to that clinic's rows, a filter the
+    Parquet scan applies to its row groups.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, check: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, *, check: bool = True,
+                 tenant: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.tenant = tenant
         self._check = check
 
     def table(self, name: str) -> DataFrame:
@@ -118,6 +123,8 @@ class Lake:
         check = self._check and key not in _CHECKED
         df = read_table(self.spark, self.folder, name, check=check)
         _CHECKED.add(key)
+        if self.tenant is not None:
+            df = df.filter(F.col("tenant") == self.tenant)
         return df
 
     @property

@@ -50,3 +50,12 @@ def test_scan_reads_only_needed_columns(spark):
 def test_accounts_are_the_only_forced_broadcast(spark):
     text = plan_text(R.ad_daily_frame(spark, data_dir("sf0.01")))
     assert "BroadcastExchange" in text
+
+
+def test_tenant_filter_reaches_the_scan(spark):
+    from leadlens.plans import funnel as FN
+    from leadlens.sources.tables import Lake
+    lake = Lake(spark, data_dir("sf0.01"), tenant="odonto_vedesa")
+    df = FN.daily_funnel(lake.appointments, lake.deals)
+    assert "EqualTo(tenant,odonto_vedesa)" in plan_text(df)
+    assert {r["tenant"] for r in df.collect()} == {"odonto_vedesa"}
