@@ -20,7 +20,7 @@ from leadlens.functions.numeric import rate, whole_units
 from leadlens.plans import deals as DL
 from leadlens.sources import store
 from leadlens.sources.tables import SCHEMAS, Lake, table_path
-from leadlens.streaming.epochs import read_current, write_epoch
+from leadlens.streaming.epochs import compact, read_current, write_epoch
 
 
 def _stream_root(spark: SparkSession, name: str, source: str, out: str | None) -> str:
@@ -62,8 +62,9 @@ def coverage_stream(spark: SparkSession, source: str, out: str | None = None) ->
     counts = deals.dropDuplicates(["deal_id"]).groupBy("tenant", "day").agg(
         F.count(F.lit(1)).alias("leads"), F.count_if("is_tracked").alias("tracked"))
     _run(counts, root)
-    cur = read_current(spark, f"{root}/result", ["tenant", "day"],
-                       "tenant string, day date, leads long, tracked long")
+    schema = "tenant string, day date, leads long, tracked long"
+    compact(spark, f"{root}/result", ["tenant", "day"], schema)
+    cur = read_current(spark, f"{root}/result", ["tenant", "day"], schema)
     return cur.withColumn("pct", rate("tracked", "leads", half_even=True))
 
 
@@ -79,9 +80,10 @@ def ad_media_stream(spark: SparkSession, source: str, out: str | None = None) ->
         F.sum(F.coalesce(F.col("started_messages"), F.lit(0))).cast("long")
         .alias("conversations"))
     _run(sums, root)
-    cur = read_current(spark, f"{root}/result", ["tenant", "source_id", "day"],
-                       "tenant string, source_id string, day date, spent decimal(28,2), "
-                       "conversations long")
+    schema = ("tenant string, source_id string, day date, spent decimal(28,2), "
+              "conversations long")
+    compact(spark, f"{root}/result", ["tenant", "source_id", "day"], schema)
+    cur = read_current(spark, f"{root}/result", ["tenant", "source_id", "day"], schema)
     return cur.select("tenant", "source_id", "day", whole_units("spent").alias("spend"),
                       "conversations")
 
@@ -103,6 +105,7 @@ def deal_merge_stream(spark: SparkSession, source: str, out: str | None = None)
         "deal_id", "w.*")
     _run(winners, root)
     schema = winners.schema
+    compact(spark, f"{root}/result", ["deal_id"], schema)
     cur = read_current(spark, f"{root}/result", ["deal_id"], schema)
     snapshot = Lake(spark, source).deals
     fv = cur.select("deal_id", "op", "change_id", "time", F.lit(DL.FEED).alias("rank"),

@@ -99,3 +99,19 @@ def test_deal_merge_stream_equals_batch_any_order(spark, scratch_dir):
     lake = Lake(spark, src)
     want = DL.deal_merge(lake.deals, lake.deal_updates)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
+def test_compaction_keeps_the_current_result(spark, scratch_dir):
+    from leadlens.streaming.epochs import compact, read_current, write_epoch
+    out = os.path.join(scratch_dir, "result")
+    write = write_epoch(out)
+    schema = "k string, v long"
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7)]]
+    for i, rows in enumerate(batches[:3]):
+        write(spark.createDataFrame(rows, schema), i)
+    write(spark.createDataFrame([("a", 99)], schema), 1)  # a replayed batch writes nothing
+    assert compact(spark, out, ["k"], schema, min_batches=2)
+    write(spark.createDataFrame(batches[3], schema), 3)
+    got = sorted(tuple(r) for r in read_current(spark, out, ["k"], schema).collect())
+    assert got == [("a", 2), ("b", 7), ("c", 5)]
+    assert not compact(spark, out, ["k"], schema, min_batches=2)
