@@ -66,7 +66,9 @@ def test_ad_daily_sums_equal_inputs_for_kept_ads(spark, folder):
     assert tuple(a) == (m[0], m[1], c[0], c[1])
 
 
-def test_ad_series_round_trip_is_exact(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ad_series_round_trip_is_exact(spark, scale):
+    folder = data_dir(scale)
     daily = R.ad_daily_frame(spark, folder).select(
         "tenant", "source_id", "ad_name", "day", "spend", "conversations", "leads", "booked",
         "attended", "sales")

@@ -66,6 +66,8 @@ CASES = {
                                                   "end": days_before(D, 8)}),
     "scorecard_order": (R.scorecard_order, {"start": days_before(D, 21),
                                             "end": days_before(D, 8)}),
+    "scorecard_labels": (R.scorecard_labels, {"start": days_before(D, 21),
+                                              "end": days_before(D, 8)}),
 }
 
 # Parameters every statement may use; each takes the ones it names.
