@@ -60,7 +60,7 @@ def commercial_refresh(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS
     Returns one row per tenant and document with the number of rows written.
     """
     d = as_date(as_of)
-    root = store.output_root(spark, out)
+    root = store.output_root(spark, out, folder)
     lake = Lake(spark, folder, check=True)
     appointments, deals, orders = lake.appointments, lake.deals, lake.crm_orders
 
@@ -156,7 +156,7 @@ def weekly_ads_run(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS_OF,
     Returns the weekly summary per calibrated account.
     """
     d = as_date(as_of)
-    root = store.output_root(spark, out)
+    root = store.output_root(spark, out, folder)
     lake = Lake(spark, folder, check=True)
     # The ad dataset feeds both documents; keep it for the second use.
     daily = A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, d).persist(

@@ -30,8 +30,10 @@ from leadlens.sources.tables import Lake
 D0 = config.DEFAULT_AS_OF
 
 
-def _publish(spark: SparkSession, df: DataFrame, name: str, as_of, out: str | None) -> DataFrame:
-    base = f"{store.output_root(spark, out)}/tables/{name}/as_of={as_date(as_of).isoformat()}"
+def _publish(spark: SparkSession, df: DataFrame, name: str, as_of, out: str | None,
+             folder: str) -> DataFrame:
+    root = store.output_root(spark, out, folder)
+    base = f"{root}/tables/{name}/as_of={as_date(as_of).isoformat()}"
     store.publish_table(df, base)
     return store.read_table_version(spark, base)
 
@@ -61,7 +63,7 @@ def daily_funnel(spark: SparkSession, folder: str, as_of=D0,
                  out: str | None = None) -> DataFrame:
     """Daily funnel for ``D``, published as the funnel table of ``D``."""
     df = daily_funnel_frame(spark, folder, as_of, lookback_days)
-    return _publish(spark, df, "daily_funnel", as_of, out)
+    return _publish(spark, df, "daily_funnel", as_of, out, folder)
 
 
 def _funnel_exact(spark, folder, as_of):
@@ -140,7 +142,7 @@ def coverage_daily(spark: SparkSession, folder: str, as_of=D0,
                    out: str | None = None) -> DataFrame:
     """Daily coverage for ``D``, published as the coverage table of ``D``."""
     return _publish(spark, coverage_daily_frame(spark, folder, as_of), "coverage_daily",
-                    as_of, out)
+                    as_of, out, folder)
 
 
 def coverage_monthly(spark: SparkSession, folder: str, as_of=D0,
@@ -215,7 +217,8 @@ def ad_daily_frame(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
 
 def ad_daily(spark: SparkSession, folder: str, as_of=D0, out: str | None = None) -> DataFrame:
     """The ad dataset for ``D``, published as the ad dataset table of ``D``."""
-    return _publish(spark, ad_daily_frame(spark, folder, as_of), "ad_daily", as_of, out)
+    return _publish(spark, ad_daily_frame(spark, folder, as_of), "ad_daily", as_of, out,
+                    folder)
 
 
 def ad_series_document(spark: SparkSession, folder: str, as_of=D0,
@@ -224,7 +227,7 @@ def ad_series_document(spark: SparkSession, folder: str, as_of=D0,
     from leadlens.plans import documents as DOC
     lake = Lake(spark, folder)
     doc = A.ad_series_document(ad_daily_frame(spark, folder, as_of))
-    DOC.publish_ad_dataset(doc, lake.ad_accounts, as_of, store.output_root(spark, out))
+    DOC.publish_ad_dataset(doc, lake.ad_accounts, as_of, store.output_root(spark, out, folder))
     return doc
 
 
@@ -234,7 +237,8 @@ def ad_series_roundtrip(spark: SparkSession, folder: str, as_of=D0,
     from leadlens.plans import documents as DOC
     lake = Lake(spark, folder)
     doc = A.ad_series_document(ad_daily_frame(spark, folder, as_of))
-    pub = DOC.publish_ad_dataset(doc, lake.ad_accounts, as_of, store.output_root(spark, out))
+    root = store.output_root(spark, out, folder)
+    pub = DOC.publish_ad_dataset(doc, lake.ad_accounts, as_of, root)
     back = DOC.read_ad_dataset(spark, pub.path)
     rows = A.unpack_series(back, days_before(as_date(as_of), config.AD_RETENTION_DAYS))
     return rows.select("tenant", "source_id", "ad_name", "day", *A.COUNTERS)
@@ -424,7 +428,7 @@ def team_document(spark: SparkSession, folder: str, as_of=D0,
     from leadlens.plans import documents as DOC
     rows = team_document_frame(spark, folder, as_of)
     DOC.publish_report(rows, "team", as_of, config.TEAM_START, as_of,
-                       store.output_root(spark, out))
+                       store.output_root(spark, out, folder))
     return rows
 
 
@@ -449,7 +453,7 @@ def deal_merge_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def deal_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Merged deals, published as the new version of the deals table."""
-    base = f"{store.output_root(spark, out)}/tables/deals"
+    base = f"{store.output_root(spark, out, folder)}/tables/deals"
     store.publish_table(deal_merge_frame(spark, folder), base)
     return store.read_table_version(spark, base)
 
@@ -499,7 +503,7 @@ def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Validate, de-duplicate and write the six raw tables, quarantining bad rows."""
-    return QA.raw_ingest(spark, folder, store.output_root(spark, out) + "/ingest")
+    return QA.raw_ingest(spark, folder, store.output_root(spark, out, folder) + "/ingest")
 
 
 # Jobs ---------------------------------------------------------------------
@@ -532,7 +536,7 @@ def report_roundtrip(spark: SparkSession, folder: str, as_of=D0,
     rows = daily_funnel_frame(spark, folder, d)
     pub = DOC.publish_report(rows, "funnel_roundtrip", d,
                              days_before(d, config.FUNNEL_LOOKBACK_DAYS), d,
-                             store.output_root(spark, out))
+                             store.output_root(spark, out, folder))
     return DOC.read_report(spark, pub.path, DOC.FUNNEL_SCHEMA)
 
 
@@ -564,7 +568,8 @@ def no_show_risk(spark: SparkSession, folder: str, as_of=D0, out: str | None = N
     from leadlens.plans import risk
     lake = Lake(spark, folder)
     result = risk.train_and_score(lake.appointments, lake.deals, as_of)
-    path = risk.save_model(spark, result, f"{store.output_root(spark, out)}/models/no_show")
+    root = store.output_root(spark, out, folder)
+    path = risk.save_model(spark, result, f"{root}/models/no_show")
     logging.getLogger("leadlens.risk").info(
         "no-show model %s: cutoff %s, AUC on scored rows %s", path, result.cutoff, result.auc)
     return result.scores

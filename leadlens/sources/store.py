@@ -65,15 +65,27 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def output_root(spark: SparkSession, explicit: str | None = None) -> str:
-    """Where reports are published: an explicit folder, the session setting, or
-    a ``leadlens`` folder under the shared checkpoint folder."""
+def source_tag(folder: str) -> str:
+    """A short, stable name for a source folder: its last part and a hash."""
+    clean = folder.rstrip("/")
+    last = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1]) or "root"
+    return f"{last}-{hashlib.sha1(clean.encode('utf-8')).hexdigest()[:10]}"
+
+
+def output_root(spark: SparkSession, explicit: str | None = None,
+                source: str | None = None) -> str:
+    """Where reports are published.
+
+    An explicit folder wins, then the ``spark.leadlens.outputDir`` setting,
+    then a ``leadlens`` folder under the shared checkpoint folder.  Without an
+    explicit folder, outputs of different source folders are kept apart by
+    a sub-folder named after the source.
+    """
     if explicit:
         return explicit.rstrip("/")
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
-    if conf:
-        return conf.rstrip("/")
-    return shared_dir(spark) + "/leadlens"
+    root = conf.rstrip("/") if conf else shared_dir(spark) + "/leadlens"
+    return f"{root}/{source_tag(source)}" if source else root
 
 
 def _has_map(t: T.DataType) -> bool:

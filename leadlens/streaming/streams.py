@@ -10,8 +10,6 @@ catch-up runs and always-on queries.  State lives in the RocksDB state store
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +22,7 @@ from leadlens.streaming.epochs import compact, read_current, write_epoch
 
 
 def _stream_root(spark: SparkSession, name: str, source: str, out: str | None) -> str:
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{store.output_root(spark, out)}/streams/{name}-{tag}"
+    return f"{store.output_root(spark, out)}/streams/{name}-{store.source_tag(source)}"
 
 
 def read_stream(spark: SparkSession, source: str, name: str) -> DataFrame:
