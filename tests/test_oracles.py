@@ -68,6 +68,9 @@ CASES = {
                                             "end": days_before(D, 8)}),
     "scorecard_labels": (R.scorecard_labels, {"start": days_before(D, 21),
                                               "end": days_before(D, 8)}),
+    "scorecard_backfill": (R.scorecard_backfill, {"weeks": 13}),
+    "red_week_streaks": (R.red_week_streaks, {"weeks": 13}),
+    "report_changes": (R.report_changes, {"weeks": 2}),
 }
 
 # Parameters every statement may use; each takes the ones it names.
@@ -108,4 +111,4 @@ def test_deals_profile_matches_oracle(spark, scale):
 
 def test_every_statement_has_a_case():
     from leadlens.plans.sql import names
-    assert set(names()) == set(CASES) | {"scorecard", "raw_quality_profile"}
+    assert set(names()) == set(CASES) | {"scorecard", "raw_quality_profile", "weekly_history"}
