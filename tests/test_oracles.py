@@ -71,6 +71,8 @@ CASES = {
     "scorecard_backfill": (R.scorecard_backfill, {"weeks": 13}),
     "red_week_streaks": (R.red_week_streaks, {"weeks": 13}),
     "report_changes": (R.report_changes, {"weeks": 2}),
+    "scorecard_presets": (R.scorecard_presets, {}),
+    "funnel_period_totals": (R.funnel_period_totals, {"funnel_start": dt.date(2025, 12, 1)}),
 }
 
 # Parameters every statement may use; each takes the ones it names.
