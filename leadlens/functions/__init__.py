@@ -1,0 +1 @@
+"""Column expressions shared by the reports: classifiers, rules, rounding, text, dates, labels."""

@@ -1,0 +1 @@
+"""DataFrame steps reused across reports: removing copies, keyed differences, safe joins."""

@@ -1,0 +1 @@
+"""Structured Streaming versions of the coverage, ad media and deal merge tables."""
