@@ -384,3 +384,65 @@ def test_funnel_as_of_hides_later_events(spark, folder):
 def test_shared_folder_comes_from_the_session(spark):
     assert "checkpoints" in store.shared_dir(spark)  # the test session names this folder
     assert store.output_root(spark, "/x/out/") == "/x/out"
+
+
+def test_team_document_rebuilds_the_monthly_tables(spark, folder):
+    doc = R.team_document_frame(spark, folder).collect()
+    monthly = {"seller": (R.seller_monthly(spark, folder), "seller",
+                          ("orders", "revenue", "customers")),
+               "sdr": (R.sdr_monthly(spark, folder), "name",
+                       ("leads", "booked", "attended", "converted")),
+               "evaluator": (R.evaluator_monthly(spark, folder), "name",
+                             ("evaluations", "attended", "converted", "revenue"))}
+    rank_by = {"seller": "revenue", "sdr": "leads", "evaluator": "converted"}
+    for role, (df, name_col, measures) in monthly.items():
+        want, totals = {}, {}
+        for r in df.collect():
+            key = (r["tenant"], r[name_col])
+            want.setdefault(key, []).append(
+                (r["month"].strftime("%Y-%m"), {m: float(r[m]) for m in measures}))
+            totals[key] = totals.get(key, 0) + float(r[rank_by[role]])
+        got = {(r["tenant"], r["name"]): [(m["month"], dict(m["measures"])) for m in r["months"]]
+               for r in doc if r["role"] == role}
+        assert got == {k: sorted(v, key=lambda x: x[0]) for k, v in want.items()}
+        ranks = {(r["tenant"], r["name"]): r["rank"] for r in doc if r["role"] == role}
+        for tenant in {k[0] for k in want}:
+            people = sorted((k for k in want if k[0] == tenant),
+                            key=lambda k: (-totals[k], k[1]))
+            assert [ranks[k] for k in people] == list(range(1, len(people) + 1))
+
+
+def test_commercial_refresh_counts_equal_the_reports(spark, folder, scratch_dir):
+    got = {(r["tenant"], r["report"]): r["row_count"]
+           for r in R.commercial_refresh(spark, folder, out=scratch_dir).collect()}
+    want = {}
+
+    def add(df, report):
+        for r in df.groupBy("tenant").count().collect():
+            want[(r["tenant"], report)] = want.get((r["tenant"], report), 0) + r["count"]
+
+    add(R.daily_funnel_frame(spark, folder), "funnel")
+    add(R.team_document_frame(spark, folder), "team")
+    add(R.coverage_daily_frame(spark, folder), "coverage")
+    add(R.coverage_monthly(spark, folder), "coverage")
+    add(R.loss_causes(spark, folder), "coverage")
+    assert got == want
+
+
+def test_raw_ingest_counts_match_sql(spark, scratch_dir):
+    from conftest import duck
+    from leadlens.sources.tables import MONEY, RAW_TABLES, REQUIRED
+    folder = data_dir("odd")
+    got = {r["table_name"]: tuple(r)[1:] for r in R.raw_ingest(spark, folder,
+                                                                out=scratch_dir).collect()}
+    con = duck(folder)
+    for t in RAW_TABLES:
+        bad = [f"{c} IS NULL" for c in REQUIRED[t]] + [f"{c} < 0" for c in MONEY.get(t, ())]
+        if t == "deal_updates":
+            bad.append("op NOT IN ('I', 'U', 'D')")
+        cond = " OR ".join(bad)
+        n = con.execute(f"SELECT count(*) FROM {t}").fetchone()[0]
+        q = con.execute(f"SELECT count(*) FROM {t} WHERE {cond}").fetchone()[0]
+        w = con.execute(f"SELECT count(*) FROM (SELECT DISTINCT * FROM {t} "
+                        f"WHERE NOT coalesce({cond}, false))").fetchone()[0]
+        assert got[t] == (n, n - q - w, q, w), t
