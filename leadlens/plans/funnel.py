@@ -83,11 +83,13 @@ def deal_products(deals: DataFrame, appointments: DataFrame,
 
 
 def funnel_counts(appointments: DataFrame, deals: DataFrame, start: dt.date | None,
-                  end: dt.date) -> DataFrame:
+                  end: dt.date, revenue_once_per_deal: bool = False) -> DataFrame:
     """Daily funnel measures with revenue kept as an exact decimal.
 
     Columns: tenant, day, product, evaluations, attended, no_shows, closings,
-    revenue (decimal).  ``start`` None means no lower bound.
+    revenue (decimal).  ``start`` None means no lower bound.  By default a deal
+    matching two evaluations of one product adds its price twice, as the
+    report has always counted it; ``revenue_once_per_deal`` counts it once.
     """
     ev = appointments.filter(ts_on_days("start_date", start, end))
     ev = evaluation_appointments(ev).filter("is_evaluation")
@@ -99,6 +101,8 @@ def funnel_counts(appointments: DataFrame, deals: DataFrame, start: dt.date | No
         F.lit(0).cast("decimal(28,2)").alias("revenue"),
     )
     cl = deal_products(deals, appointments, start, end)
+    if revenue_once_per_deal:
+        cl = cl.select("deal_id", "tenant", "conversion_day", "product", "price").distinct()
     cl = cl.groupBy("tenant", F.col("conversion_day").alias("day"), "product").agg(
         F.lit(0).cast("long").alias("evaluations"),
         F.lit(0).cast("long").alias("attended"),

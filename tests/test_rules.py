@@ -171,3 +171,16 @@ def test_loss_causes_and_shares(spark):
            for r in CV.loss_causes(table(spark, "deals", rows), D).collect()}
     assert got == {"organic": (1, 25.0), "no_crm_origin": (1, 25.0),
                    "form_parameter_lost": (1, 25.0), "no_integration": (1, 25.0)}
+
+
+def test_revenue_once_per_deal_option(spark):
+    day = dt.date(2026, 7, 10)
+    deals = table(spark, "deals", [
+        deal(1, day, converted_at=ts(day, 15), customer_appointment_date=ts(day, 9),
+             total_price=Decimal("100.00"))])
+    appts = table(spark, "appointments", [
+        appt(10, day, customer_id=101), appt(11, day, customer_id=101)])
+    default = FN.funnel_counts(appts, deals, None, D).first()
+    once = FN.funnel_counts(appts, deals, None, D, revenue_once_per_deal=True).first()
+    assert (default["closings"], default["revenue"]) == (1, Decimal("200.00"))
+    assert (once["closings"], once["revenue"]) == (1, Decimal("100.00"))
