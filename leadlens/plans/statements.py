@@ -1,8 +1,9 @@
 """DuckDB statements that state independently what some reports return.
 
-They are used as test oracles: each file computes one report with plain SQL
-over the raw tables registered as views under their own names.  Parameters
-are written ``{as_of}``-style and filled in by :func:`statement`.
+They are used as test oracles: each ``<report>.sql`` file beside the plan
+modules computes one report with plain SQL over the raw tables registered as
+views under their own names.  Parameters are written ``{as_of}``-style and
+filled in by :func:`statement`.
 """
 
 from __future__ import annotations
@@ -11,13 +12,16 @@ import datetime as dt
 from importlib import resources
 
 
+_HERE = "leadlens.plans"
+
+
 def names() -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
+    return sorted(p.name[:-4] for p in resources.files(_HERE).iterdir()
                   if p.name.endswith(".sql"))
 
 
 def _text(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return resources.files(_HERE).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def statement(name: str, **params) -> str:

@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same, data_dir, duck
 from leadlens import config, reports as R
 from leadlens.functions.dates import days_before
-from leadlens.plans.sql import statement
+from leadlens.plans.statements import statement
 
 D = config.DEFAULT_AS_OF
 YEAR = dt.date(2026, 1, 1)
@@ -112,5 +112,5 @@ def test_deals_profile_matches_oracle(spark, scale):
 
 
 def test_every_statement_has_a_case():
-    from leadlens.plans.sql import names
+    from leadlens.plans.statements import names
     assert set(names()) == set(CASES) | {"scorecard", "raw_quality_profile", "weekly_history"}
