@@ -31,29 +31,37 @@ def _coverage(df: DataFrame, key) -> DataFrame:
     return g.withColumn("pct", rate("tracked", "leads", half_even=True))
 
 
+def daily_from_leads(x: DataFrame, as_of, lookback_days: int) -> DataFrame:
+    d = as_date(as_of)
+    x = x.filter(ts_on_days("created_at", days_before(d, lookback_days), d))
+    return _coverage(x, F.to_date("created_at").alias("day")).select(
+        "tenant", "day", "leads", "tracked", "pct")
+
+
+def monthly_from_leads(x: DataFrame, as_of, start) -> DataFrame:
+    x = x.filter(ts_on_days("created_at", as_date(start), as_date(as_of)))
+    return _coverage(x, F.trunc(F.to_date("created_at"), "month").alias("month")).select(
+        "tenant", "month", "leads", "tracked", "pct")
+
+
 def coverage_daily(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
                    lookback_days: int = config.COVERAGE_LOOKBACK_DAYS) -> DataFrame:
     """Leads, tracked leads and coverage per tenant and creation day."""
     d = as_date(as_of)
-    x = leads(deals, days_before(d, lookback_days), d)
-    return _coverage(x, F.to_date("created_at").alias("day")).select(
-        "tenant", "day", "leads", "tracked", "pct")
+    return daily_from_leads(leads(deals, days_before(d, lookback_days), d), d, lookback_days)
 
 
 def coverage_monthly(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
                      start=config.COVERAGE_YEAR_START) -> DataFrame:
     """Coverage per tenant and month of creation from ``start`` to ``D``."""
     d = as_date(as_of)
-    x = leads(deals, as_date(start), d)
-    return _coverage(x, F.trunc(F.to_date("created_at"), "month").alias("month")).select(
-        "tenant", "month", "leads", "tracked", "pct")
+    return monthly_from_leads(leads(deals, as_date(start), d), d, start)
 
 
-def loss_causes(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
-                lookback_days: int = config.COVERAGE_LOOKBACK_DAYS) -> DataFrame:
-    """Untracked leads of the window by likely cause, with each cause's share."""
+def causes_from_leads(x: DataFrame, as_of, lookback_days: int) -> DataFrame:
     d = as_date(as_of)
-    x = leads(deals, days_before(d, lookback_days), d).filter(~F.col("tracked"))
+    x = x.filter(ts_on_days("created_at", days_before(d, lookback_days), d)
+                 & ~F.col("tracked"))
     g = x.groupBy("tenant", C.loss_cause("deal_origin_name").alias("cause")).agg(
         F.count(F.lit(1)).alias("leads"))
     # The window spans one tenant's handful of cause rows: already aggregated.
@@ -61,6 +69,28 @@ def loss_causes(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
     return g.select("tenant", "cause", "leads", rate(F.col("leads"), total).alias("share_pct"))
 
 
+def loss_causes(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
+                lookback_days: int = config.COVERAGE_LOOKBACK_DAYS) -> DataFrame:
+    """Untracked leads of the window by likely cause, with each cause's share."""
+    d = as_date(as_of)
+    return causes_from_leads(leads(deals, days_before(d, lookback_days), d), d, lookback_days)
+
+
+def coverage_set(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
+                 start=config.COVERAGE_YEAR_START,
+                 lookback_days: int = config.COVERAGE_LOOKBACK_DAYS):
+    """Daily coverage, monthly coverage and loss causes from one set of leads.
+
+    Returns (leads, daily, monthly, causes): the caller may persist ``leads``
+    so the deals table is scanned and de-duplicated once for all three.
+    """
+    d = as_date(as_of)
+    first = min(as_date(start), days_before(d, lookback_days))
+    x = leads(deals, first, d)
+    return (x, daily_from_leads(x, d, lookback_days), monthly_from_leads(x, d, start),
+            causes_from_leads(x, d, lookback_days))
+
+
 def coverage_kpis(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Coverage headline per tenant from the daily and monthly coverage rows.
 

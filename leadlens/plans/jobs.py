@@ -68,9 +68,13 @@ def commercial_refresh(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS
     fstart = days_before(d, config.FUNNEL_LOOKBACK_DAYS)
     team = TM.team_document(TM.seller_monthly(orders, d), TM.sdr_monthly(deals, d),
                             TM.evaluator_monthly(appointments, orders, d))
-    daily = CV.coverage_daily(deals, d)
-    monthly = CV.coverage_monthly(deals, d)
-    causes = CV.loss_causes(deals, d)
+    # One scan and one de-duplication of the leads serve all three coverage outputs.
+    leads = CV.leads(deals, min(config.COVERAGE_YEAR_START,
+                                days_before(d, config.COVERAGE_LOOKBACK_DAYS)), d).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    daily = CV.daily_from_leads(leads, d, config.COVERAGE_LOOKBACK_DAYS)
+    monthly = CV.monthly_from_leads(leads, d, config.COVERAGE_YEAR_START)
+    causes = CV.causes_from_leads(leads, d, config.COVERAGE_LOOKBACK_DAYS)
     f, t, c = _concurrently(
         lambda: DOC.publish_report(funnel, "funnel", d, fstart, d, root,
                                    order_by=("tenant", "day", "product")),
@@ -81,6 +85,7 @@ def commercial_refresh(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS
                                    sections={"monthly": monthly, "causes": causes},
                                    order_by=("tenant", "day")))
 
+    leads.unpersist()
     counts = _tenant_counts(spark, f.path, "rows", "funnel").unionByName(
         _tenant_counts(spark, t.path, "rows", "team"))
     cov = _tenant_counts(spark, c.path, "rows", "coverage").unionByName(
