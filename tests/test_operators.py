@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 
 from leadlens.operators.changes import changed_rows
 from leadlens.operators.dedupe import once_per_key
@@ -40,11 +41,8 @@ def test_broadcast_only_below_the_limit(spark):
 def test_once_per_key_needs_the_key_projected(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id long, v string")
     assert once_per_key(df, "id").count() == 2
-    try:
+    with pytest.raises(ValueError):
         once_per_key(df.select("v"), "id")
-        raise AssertionError("expected a missing-key error")
-    except ValueError:
-        pass
 
 
 def test_changed_rows_null_safe(spark):
