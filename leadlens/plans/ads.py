@@ -24,7 +24,6 @@ from leadlens.operators.dedupe import once_per_key, once_per_row
 from leadlens.operators.joins import broadcast_if_small
 
 COUNTERS = ("spend", "conversations", "leads", "booked", "attended", "sales")
-META = ("account_id", "ad_name", "campaign", "first_spend_day", "last_spend_day")
 
 
 def ad_metadata(ad_spend: DataFrame) -> DataFrame:

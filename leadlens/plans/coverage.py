@@ -76,21 +76,6 @@ def loss_causes(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
     return causes_from_leads(leads(deals, days_before(d, lookback_days), d), d, lookback_days)
 
 
-def coverage_set(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
-                 start=config.COVERAGE_YEAR_START,
-                 lookback_days: int = config.COVERAGE_LOOKBACK_DAYS):
-    """Daily coverage, monthly coverage and loss causes from one set of leads.
-
-    Returns (leads, daily, monthly, causes): the caller may persist ``leads``
-    so the deals table is scanned and de-duplicated once for all three.
-    """
-    d = as_date(as_of)
-    first = min(as_date(start), days_before(d, lookback_days))
-    x = leads(deals, first, d)
-    return (x, daily_from_leads(x, d, lookback_days), monthly_from_leads(x, d, start),
-            causes_from_leads(x, d, lookback_days))
-
-
 def coverage_kpis(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Coverage headline per tenant from the daily and monthly coverage rows.
 

@@ -25,7 +25,6 @@ DEAL_COLUMNS = (
     "tenant", "customer_id", "employee_name", "created_at", "converted_at",
     "customer_appointment_date", "customer_appointment_status_id", "total_price",
     "facebook_source_id", "facebook_wacl_id", "deal_origin_name")
-MERGED_COLUMNS = ("deal_id", *DEAL_COLUMNS, "updated_at")
 SNAPSHOT, FEED = 0, 1
 
 

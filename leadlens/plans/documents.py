@@ -8,10 +8,8 @@ with the same inputs produces the same document and is not republished.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadlens import config
@@ -81,10 +79,3 @@ def publish_ad_dataset(document: DataFrame, ad_accounts: DataFrame, as_of, root:
 
 def read_ad_dataset(spark: SparkSession, path: str) -> DataFrame:
     return read_report(spark, path, AD_DATASET_SCHEMA)
-
-
-def header_of(spark: SparkSession, path: str) -> DataFrame:
-    head, _ = store.read_document(spark, path, T.StructType([]))
-    return head
-
-

@@ -9,7 +9,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadlens.plans import coverage as CV
 from leadlens.plans import funnel as FN
