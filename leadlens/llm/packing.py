@@ -32,7 +32,7 @@ SEPARATOR = 0
 GROUP_PIECES = 20_000
 # Sequences that a group hands on to the next round: its emptiest ones.
 HANDED_ON = 16
-# Emptying is given up after so many sequences in a row that could not be emptied.
+# The search is given up when so many of the emptiest sequences cannot be improved.
 PATIENCE = 24
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -96,22 +96,26 @@ class Bins:
         self.fill = np.array(fill, np.int64)
 
     def search(self) -> None:
-        """Empty the emptiest sequences while there are more than the total length needs."""
+        """Exchange pieces while there are more sequences than the total length needs.
+
+        The emptiest sequence that can still give something to a fuller one goes first.
+        Every exchange raises the sum of squared fills, so the search ends.
+        """
         least = math.ceil(int(self.lengths.sum()) / self.size)
-        failed: set[int] = set()
-        while len(failed) < PATIENCE and int((self.fill > 0).sum()) > least:
-            fill = np.where(self.fill > 0, self.fill, self.size + 1)
-            fill[list(failed)] = self.size + 1
+        stuck: set[int] = set()
+        while len(stuck) < PATIENCE and int((self.fill > 0).sum()) > least:
+            fill = np.where(self.fill > 0, self.fill, self.size)
+            fill[list(stuck)] = self.size
             worst = int(fill.argmin())
             if fill[worst] >= self.size:
                 return
-            while self.fill[worst] and self._improve(worst):
-                pass
-            if self.fill[worst]:
-                failed.add(worst)
+            if self._improve(worst):
+                stuck.clear()  # what was given away leaves room for others
+            else:
+                stuck.add(worst)
 
     def _improve(self, a: int) -> bool:
-        """One exchange that makes ``a`` emptier and a fuller sequence fuller, if there is one."""
+        """Make ``a`` emptier and a fuller sequence fuller by one exchange, if there is one."""
         own = np.flatnonzero(self.bin == a)
         others = np.flatnonzero((self.fill[self.bin] < self.size) & (self.bin != a)
                                 & (self.fill[self.bin] >= self.fill[a]))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import decontamination, packing, token_counts
+from leadlens.llm import decontamination, line_dedup, nearest, packing, token_counts
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,14 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that at least ten sites carry."""
+    return line_dedup.remove_spread_lines(table(spark, folder, "documents"), min_sites=10)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches for every fiftieth vector."""
+    vectors = nearest.whole_vectors(table(spark, folder, "embeddings"))
+    return nearest.nearest(vectors, "vec_id % 50 = 0", k=5)
