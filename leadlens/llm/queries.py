@@ -10,7 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.llm import decontamination, line_dedup, nearest, packing, token_counts
+from leadlens.llm import (
+    decontamination,
+    line_dedup,
+    nearest,
+    packing,
+    quality,
+    token_counts,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +53,18 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches for every fiftieth vector."""
     vectors = nearest.whole_vectors(table(spark, folder, "embeddings"))
     return nearest.nearest(vectors, "vec_id % 50 = 0", k=5)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether it is accepted."""
+    trusted = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return quality.rate_quality(table(spark, folder, "documents"), trusted).drop("text_key")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score; a third of the labels is held out for testing."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = table(spark, folder, "labels").where(~held_out)
+    scores = toxicity.toxicity_scores(table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
