@@ -19,6 +19,7 @@ from leadlens.llm import (
     token_counts,
     toxicity,
 )
+from leadlens.llm.near_duplicates import near_duplicate_groups
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +69,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.toxicity_scores(table(spark, folder, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its number of shingles and its group of near duplicates."""
+    return near_duplicate_groups(table(spark, folder, "documents"))
