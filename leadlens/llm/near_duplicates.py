@@ -7,9 +7,11 @@ components.  The join finds every link:
 1. Documents with equal sets form one class, and only classes are compared.
 2. Two similar sets share several of the smallest hashes of each (a prefix filter with
    extended prefixes).  Hashes are exchanged packed, by hash range; sets whose
-   prefixes hold too few shingles of other sets can have no partner and leave.
+   prefixes hold too few shingles of other sets can have no partner and leave; then
+   those that share too little of the whole set with all others together.
 3. For the others, shingles are ordered from rare to frequent, and extended prefixes
-   in that order are indexed: rare shingles one by one, frequent ones as pairs.
+   in that order are indexed: rare shingles one by one, frequent ones as pairs, which
+   far fewer sets have in common.
 4. Candidates are verified on whole sets.  Sets that share an index entry are first
    compared with one of them only; later rounds compare just the members
    of different groups.  So a group of thousands of copies costs no more than its size.
@@ -18,7 +20,7 @@ components.  The join finds every link:
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ from leadlens.llm.words import lower_bytes, mixed, white_space, window_hashes, w
 WORDS = 5
 # A shingle in the prefixes of more sets than this is indexed in pairs.
 FREQUENT = 100
-ROUNDS = 3
+ROUNDS = 1
 # Shingles of one hash range that a task handles.
 RANGE_SHINGLES = 4_000_000
 
@@ -81,8 +83,19 @@ def _small(batch: pa.RecordBatch, rows: int = 10_000) -> Iterator[pa.RecordBatch
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
-def _deal(ranges: int):
-    """The prefixes of all sets, packed by hash range.
+def _prefixes(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+    """The smallest hashes of every different set of texts."""
+    return {set_key(s): s[:len(s) - least_overlap(len(s)) + extension(len(s))]
+            for _, s in shingle_sets(batch["text"]) if len(s)}
+
+
+def _whole(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
+    return {k: s.values.to_numpy().view(np.uint64)
+            for k, s in zip(batch["set_key"].to_pylist(), batch["shingles"])}
+
+
+def _deal(ranges: int, read: Callable[[pa.RecordBatch], dict[int, np.ndarray]]):
+    """The shingles that ``read`` gives for each set, packed by hash range.
 
     A shingle that several sets of a batch hold is known to be shared: it is counted
     here and sent on once, without a set.  Inside a range, half of a hash is enough: two
@@ -90,11 +103,7 @@ def _deal(ranges: int):
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in _small(b)):
-            sets = {}
-            for _, s in shingle_sets(batch["text"]):
-                if len(s):
-                    n = len(s)
-                    sets[set_key(s)] = s[:n - least_overlap(n) + extension(n)]
+            sets = read(batch)
             if not sets:
                 continue
             keys = np.array(list(sets), np.int64)
@@ -163,16 +172,21 @@ def possible_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
     classes = (described.where("set_key is not null").groupBy("set_key")
                .agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id")))
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    ranges = max(8, math.ceil(total * 0.4 / RANGE_SHINGLES))
-    shared = (docs.select("text").mapInArrow(_deal(ranges), "part int, keys binary, known binary, shingles binary, owners binary")
-              .groupBy("part").applyInArrow(_share, "set_key long, shared long")
-              .groupBy("set_key").agg(F.sum("shared").alias("shared")))
+    shared = shared_counts(docs.select("text"), _prefixes, 0.4 * total)
     n = F.col("n")
     smallest = F.ceil(n * SIMILARITY_PERCENT / 100)
     return classes.join(shared, "set_key").where(
         F.col("shared") >= 1 + F.floor(smallest / 8)).select("set_key", "n", "doc_id")
 
 
+def shared_counts(table: DataFrame, read: Callable, total: float) -> DataFrame:
+    """``set_key`` and ``shared``: how many of its shingles, as ``read`` gives them, others hold too."""
+    ranges = max(8, math.ceil(total / RANGE_SHINGLES))
+    return (table.mapInArrow(_deal(ranges, read), "part int, keys binary, known binary, shingles binary, owners binary")
+            .groupBy("part").applyInArrow(_share, "set_key long, shared long")
+            .groupBy("set_key").agg(F.sum("shared").alias("shared")))
+
+
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         wanted = batch["set_key"].to_pylist()
@@ -203,66 +217,77 @@ def whole_sets(docs: DataFrame, possible: DataFrame) -> DataFrame:
         spark.conf.set(size, before)
 
 
-def blocks(shared: int) -> int:
-    """Into how many blocks frequent shingles are split, if a pair shares ``shared`` of them.
+def size_class(n: int) -> int:
+    """Sets whose sizes differ by less than a seventh share a class."""
+    return int(math.log(n) / math.log(1.15) + 1e-9)
 
-    There are fewer blocks than shared shingles, so two of these meet in one block.  0:
-    too few are shared for pairs.
-    """
-    return 0 if shared < 4 else 1 << ((shared // 2).bit_length() - 1)
+
+def smallest_of(size: int) -> int:
+    """The smallest set of a size class."""
+    n = max(1, math.floor(1.15 ** size) - 1)
+    while size_class(n) < size:
+        n += 1
+    return n
 
 
 def index_entries(n: int, shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The entries under which a set of ``n`` shingles is indexed.
 
-    ``shingles`` are those of its prefix that other prefixes hold too, with their
-    ``counts``, from rare to frequent.  A partner may have from ``least_overlap(n)``
-    shingles on; prefixes of a pair share ``extension`` of the smaller size.
+    ``shingles`` are those that other sets hold too, with their ``counts``, from rare to
+    frequent; the others come before them and match nothing.  For each size class of
+    partners, the set is indexed by a prefix of its own: the closer the sizes, the more
+    shingles a similar pair shares and the shorter the prefix.
     """
-    low, high = extension(int(least_overlap(n))), extension(n)
-    alone = n - int(least_overlap(n)) + high - len(shingles)  # come first and match nothing
-    shingles, rare, out = shingles.view(np.uint64), counts <= FREQUENT, []
-    for b in {blocks(low), blocks(high)}:
-        # Of the shared shingles at least b + 1 are among the first ones.
-        shared = max(low, next(s for s in range(low, high + 1) if blocks(s) == b))
-        first = max(0, alone + len(shingles) - shared + (b + 1 if b else 1) - alone)
-        own = shingles[:first]
-        if not b:
-            out.append(mixed(own))
+    alone, own_class, out = n - len(shingles), size_class(n), []
+    shingles = shingles.view(np.uint64)
+    for other in range(size_class(int(least_overlap(n))), size_class(100 * n // SIMILARITY_PERCENT) + 1):
+        smallest = max(smallest_of(other), int(least_overlap(n)))
+        overlap = -(-SIMILARITY_PERCENT * (n + smallest) // (100 + SIMILARITY_PERCENT))
+        low, high = sorted((own_class, other))
+        # Frequent shingles are split into blocks.  The prefix is extended so that a
+        # pair shares more of its shingles than there are blocks: two meet in one block.
+        blocks = max(1, smallest_of(low) // 32)
+        first = n - overlap + 1 + blocks - alone
+        if first <= 0 or overlap <= blocks:
+            first = max(0, n - alone) if overlap <= blocks else 0
+        if not first:
             continue
-        out.append(mixed(own[rare[:first]]))
-        often = own[~rare[:first]]
-        block = (mixed(often + np.uint64(1)) % np.uint64(b)).astype(np.int64)
+        key = np.uint64(low << 32 | high)
+        own, rare = shingles[:first], counts[:first] <= FREQUENT
+        if overlap <= blocks:
+            rare = np.ones(len(own), bool)
+        out.append(mixed(own[rare] + mixed(np.array([key]))))
+        often = own[~rare]
+        block = (mixed(often + np.uint64(1)) % np.uint64(blocks)).astype(np.int64)
         order = np.lexsort((often, block))
         often, block = often[order], block[order]
         for step in range(1, len(often)):
             same = block[step:] == block[:-step]
             if not same.any():
                 break
-            out.append(mixed(often[:-step][same] * np.uint64(3) + mixed(often[step:][same]) + np.uint64(b)))
+            out.append(mixed(often[:-step][same] * np.uint64(3) + mixed(often[step:][same] + key)))
     return np.unique(np.concatenate(out)).view(np.int64) if out else np.zeros(0, np.int64)
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
-            pairs = batch["prefix"][i].values
-            entries = index_entries(batch["n"][i].as_py(), pairs.field(1).to_numpy(), pairs.field(0).to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(entries), pa.array(np.full(len(entries), batch["set_key"][i].as_py())),
-                 pa.array(np.full(len(entries), batch["n"][i].as_py()))], ["entry", "set_key", "n"])
+            n, shared = batch["n"][i].as_py(), batch["shared"][i].values
+            entries = index_entries(n, shared.field(1).to_numpy(), shared.field(0).to_numpy())
+            same = [pa.array(np.full(len(entries), v)) for v in (batch["set_key"][i].as_py(), n, n - len(shared))]
+            yield pa.RecordBatch.from_arrays([pa.array(entries), *same], ["entry", "set_key", "n", "alone"])
 
 
 def index(sets: DataFrame) -> DataFrame:
-    """``entry``, ``set_key`` and ``n``: similar sets have an entry in common."""
-    smallest = F.ceil(F.col("n") * SIMILARITY_PERCENT / 100)
-    length = (F.col("n") - smallest + 1 + F.floor(F.col("n") / 8)).cast("int")
-    # Hashes are sorted as unsigned numbers, so the first ones are the smallest.
-    prefix = sets.select("set_key", "n", F.explode(F.slice("shingles", 1, length)).alias("shingle"))
-    counts = prefix.groupBy("shingle").count().where("count > 1")
-    return (prefix.join(counts, "shingle").groupBy("set_key", "n")
-            .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("prefix"))
-            .mapInArrow(_index, "entry long, set_key long, n long"))
+    """``entry``, ``set_key``, ``n`` and ``alone`` (shingles no other set has).
+
+    Any two similar sets have an entry in common.
+    """
+    each = sets.select("set_key", "n", F.explode("shingles").alias("shingle"))
+    counts = each.groupBy("shingle").count().where("count > 1")
+    return (each.join(counts, "shingle").groupBy("set_key", "n")
+            .agg(F.array_sort(F.collect_list(F.struct("count", "shingle"))).alias("shared"))
+            .mapInArrow(_index, "entry long, set_key long, n long, alone long"))
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -278,6 +303,13 @@ def _close(n, m):
     return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
 
 
+def shared_sets(sets: DataFrame) -> DataFrame:
+    """The sets that could be put together from shingles of others up to the least overlap."""
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    shared = shared_counts(sets.select("set_key", "shingles"), _whole, total)
+    return sets.join(shared, "set_key").where(100 * F.col("shared") >= SIMILARITY_PERCENT * F.col("n")).drop("shared")
+
+
 def similar_groups(sets: DataFrame) -> DataFrame:
     """``set_key`` and ``grp``, the smallest key of its group, for sets with a partner."""
     entries = written(index(sets), "index")
@@ -291,8 +323,9 @@ def similar_groups(sets: DataFrame) -> DataFrame:
             if open_entries.isEmpty():
                 break
         if number < ROUNDS:
-            # Everyone meets one member of the entry, another one in each round.
-            order = F.xxhash64("set_key", F.lit(number))
+            # Everyone meets one member of the entry, another one in each round: first the
+            # one with the fewest shingles of its own, which is closest to most others.
+            order = F.xxhash64("set_key") if number else F.col("alone")
             centre = open_entries.groupBy("entry").agg(
                 F.min(F.struct(order, "set_key", "n")).alias("c"), F.count("*").alias("k")).where("k > 1")
             met = open_entries.join(centre, "entry").where((F.col("c.set_key") != F.col("set_key")) & _close(F.col("c.n"), F.col("n")))
@@ -322,7 +355,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = written(describe(docs), "described")
     possible = written(possible_sets(docs, described), "possible")
-    groups = similar_groups(whole_sets(docs, possible)).withColumnRenamed("set_key", "key")
+    sets = written(shared_sets(whole_sets(docs, possible)), "shared-sets")
+    groups = similar_groups(sets).withColumnRenamed("set_key", "key")
     classes = (described.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("first"))
                .join(groups, F.col("set_key") == F.col("key"), "left").withColumn("grp", F.coalesce("grp", "set_key")))
     named = classes.join(classes.groupBy("grp").agg(F.min("first").alias("component_id")), "grp")
