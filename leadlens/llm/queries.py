@@ -16,6 +16,7 @@ from leadlens.llm import (
     nearest,
     packing,
     quality,
+    repeats,
     token_counts,
     toxicity,
 )
@@ -74,3 +75,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its number of shingles and its group of near duplicates."""
     return near_duplicate_groups(table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 35 words that stand in another place, too."""
+    found = repeats.remove_repeats(table(spark, folder, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
