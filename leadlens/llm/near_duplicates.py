@@ -298,9 +298,10 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * common >= SIMILARITY_PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b"))
 
 
-def _close(n, m):
-    """Whether sets of these sizes can be similar."""
-    return 100 * F.least(n, m) >= SIMILARITY_PERCENT * F.greatest(n, m)
+def _possible(n, alone, m, alone_m):
+    """Whether sets of ``n`` and ``m`` shingles can be similar, if no other set has ``alone``
+    and ``alone_m`` of them."""
+    return (100 + SIMILARITY_PERCENT) * F.least(n - alone, m - alone_m) >= SIMILARITY_PERCENT * (n + m)
 
 
 def shared_sets(sets: DataFrame) -> DataFrame:
@@ -327,17 +328,20 @@ def similar_groups(sets: DataFrame) -> DataFrame:
             # one with the fewest shingles of its own, which is closest to most others.
             order = F.xxhash64("set_key") if number else F.col("alone")
             centre = open_entries.groupBy("entry").agg(
-                F.min(F.struct(order, "set_key", "n")).alias("c"), F.count("*").alias("k")).where("k > 1")
-            met = open_entries.join(centre, "entry").where((F.col("c.set_key") != F.col("set_key")) & _close(F.col("c.n"), F.col("n")))
+                F.min(F.struct(order.alias("rank"), "set_key", "n", "alone")).alias("c"), F.count("*").alias("k")).where("k > 1")
+            met = open_entries.join(centre, "entry").where((F.col("c.set_key") != F.col("set_key"))
+                & _possible(F.col("c.n"), F.col("c.alone"), F.col("n"), F.col("alone")))
             pairs = met.select(F.least("c.set_key", "set_key").alias("a"), F.greatest("c.set_key", "set_key").alias("b"))
         else:
             # What is left: members outside an entry's largest group meet all of other groups.
             sizes = open_entries.groupBy("entry", "grp").count()
             main = sizes.groupBy("entry").agg(F.max(F.struct("count", "grp"))["grp"].alias("main"))
             outside = open_entries.join(main, "entry").where("grp <> main").select(
-                "entry", F.col("set_key").alias("a"), F.col("n").alias("m"), F.col("grp").alias("of"), "main")
+                "entry", F.col("set_key").alias("a"), F.col("n").alias("m"), F.col("alone").alias("alone_m"),
+                F.col("grp").alias("of"), "main")
             met = outside.join(open_entries, "entry").where(
-                (F.col("grp") != F.col("of")) & ((F.col("grp") == F.col("main")) | (F.col("grp") > F.col("of"))) & _close(F.col("n"), F.col("m")))
+                (F.col("grp") != F.col("of")) & ((F.col("grp") == F.col("main")) | (F.col("grp") > F.col("of")))
+                & _possible(F.col("n"), F.col("alone"), F.col("m"), F.col("alone_m")))
             pairs = met.select("a", F.col("set_key").alias("b"))
         found = written(similar(pairs.distinct(), sets), "links")
         links = found if links is None else links.unionByName(found)
