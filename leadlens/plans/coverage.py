@@ -132,15 +132,14 @@ def coverage_regression(deals: DataFrame, as_of=config.DEFAULT_AS_OF) -> DataFra
 
 
 def coverage_breaks(deals: DataFrame, as_of=config.DEFAULT_AS_OF, lookback_days: int = 60,
-                    before_days: int = 28, after_days: int = 7, drop_points: float = 20.0,
-                    min_leads: int = 20) -> DataFrame:
+                    before_days: int = 28, after_days: int = 7, drop_points: float = 20.0) -> DataFrame:
     """The first day a tenant's tracking coverage fell sharply and stayed down.
 
     A day ``d`` of the last ``lookback_days`` (with a full after-window before
     ``D``) is a break when coverage over ``[d, d + after_days)`` and over
     ``[d, D]`` are both more than ``drop_points`` below coverage over the
-    ``before_days`` before ``d``, with at least ``min_leads`` leads on each
-    side.  Range windows run per tenant over its daily counts (a few hundred
+    ``before_days`` before ``d``.  Tenants of any size are reported; the leads on
+    each side tell how much a break rests on.  Range windows run per tenant over its daily counts (a few hundred
     rows at most).
     """
     d = as_date(as_of)
@@ -159,12 +158,12 @@ def coverage_breaks(deals: DataFrame, as_of=config.DEFAULT_AS_OF, lookback_days:
         F.sum("n").over(after).alias("leads_after"), F.sum("t").over(after).alias("ta"),
         F.sum("n").over(since).alias("leads_since"), F.sum("t").over(since).alias("ts"))
     s = s.filter((F.col("day") >= F.lit(days_before(d, lookback_days)))
-                 & (F.col("day") <= F.lit(days_before(d, after_days - 1)))
-                 & (F.col("leads_before") >= min_leads) & (F.col("leads_after") >= min_leads))
+                 & (F.col("day") <= F.lit(days_before(d, after_days - 1))))
     s = s.withColumn("pct_before", rate("tb", "leads_before")).withColumn(
         "pct_after", rate("ta", "leads_after"))
     s = s.withColumn("drop_points", F.round(F.col("pct_before") - F.col("pct_after"), 1))
-    lasting = F.col("pct_before") - rate("ts", "leads_since") > drop_points
+    # Rounded percentages differ by a multiple of 0.1; compare in tenths exactly.
+    lasting = F.round((F.col("pct_before") - rate("ts", "leads_since")) * 10) > drop_points * 10
     hit = s.filter((F.col("drop_points") > drop_points) & lasting)
     row = F.struct("day", "leads_before", "pct_before", "leads_after", "pct_after", "drop_points")
     g = hit.groupBy("tenant").agg(F.min_by(row, "day").alias("b"))

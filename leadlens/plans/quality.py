@@ -85,15 +85,16 @@ def split_raw(df: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
 def raw_ingest(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
     """Read, validate, de-duplicate and write the six raw tables.
 
-    Each source is read with its declared schema and fails on a mismatch.
+    Each source is read with its declared schema; a mismatch in any of them fails
+    the job before anything is written.
     Clean tables and quarantined rows (with their reason) are written as new
     versions under ``out_root``; the returned counts are read back from what
     was written.
     """
     lake = Lake(spark, folder, check=True)
     parts = []
-    for name in RAW_TABLES:
-        src = lake.table(name)
+    sources = {name: lake.table(name) for name in RAW_TABLES}
+    for name, src in sources.items():
         good, bad = split_raw(src, name)
         clean_base = f"{out_root}/clean/{name}"
         bad_base = f"{out_root}/quarantine/{name}"

@@ -101,11 +101,12 @@ def _has_map(t: T.DataType) -> bool:
 def fingerprint(df: DataFrame) -> str:
     """Order-independent content hash of a DataFrame (one distributed aggregate).
 
-    Map values (which cannot be hashed directly) enter as their JSON text.
+    Map values (which cannot be hashed directly) enter as their JSON text.  The hash
+    passes over NULLs, so it also covers which columns are NULL.
     """
     cols = [F.to_json(F.col(f.name)) if _has_map(f.dataType) else F.col(f.name)
             for f in df.schema.fields]
-    h = F.xxhash64(*cols).cast("decimal(38,0)")
+    h = F.xxhash64(*cols, *[F.col(f.name).isNull() for f in df.schema.fields]).cast("decimal(38,0)")
     r = df.select(h.alias("h")).agg(F.sum("h").alias("s"), F.count(F.lit(1)).alias("n")).first()
     s = int(r["s"] or 0)
     n = int(r["n"])

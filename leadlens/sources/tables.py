@@ -96,17 +96,13 @@ def read_table(spark: SparkSession, folder: str, name: str, *, check: bool = Tru
     return spark.read.schema(schema).parquet(path)
 
 
-# Table paths whose file schema was already compared in this process: the
-# comparison lists the table's files, which is worth doing once, not per report.
-_CHECKED: set[tuple[int, str]] = set()
-
-
 class Lake:
     """The raw tables of one folder, read lazily with declared schemas.
 
     Nothing is scanned until a report runs an action; every accessor returns a
     fresh lazy DataFrame so Catalyst prunes columns and pushes filters per use.
-    Each table's file schema is compared with its declaration once per session.
+    Each table's file schema is compared with its declaration once per ``Lake``, and
+    reports make a ``Lake`` for each run, so a changed source never reads as NULLs.
     With ``tenant`` every table is limited to that clinic's rows, a filter the
     Parquet scan applies to its row groups.
     """
@@ -117,12 +113,12 @@ class Lake:
         self.folder = folder
         self.tenant = tenant
         self._check = check
+        self._checked: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
-        key = (id(self.spark), table_path(self.folder, name))
-        check = self._check and key not in _CHECKED
+        check = self._check and name not in self._checked
         df = read_table(self.spark, self.folder, name, check=check)
-        _CHECKED.add(key)
+        self._checked.add(name)
         if self.tenant is not None:
             df = df.filter(F.col("tenant") == self.tenant)
         return df

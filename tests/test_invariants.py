@@ -352,10 +352,10 @@ def test_coverage_breaks_match_brute_force(spark):
             nb, tb = window(days, day - 28 * one, day - one)
             na, ta = window(days, day, day + 6 * one)
             ns, ts = window(days, day, D)
-            if nb < 20 or na < 20:
+            if not nb or not na:
                 continue
             drop = round(pct(tb, nb) - pct(ta, na), 1)
-            if drop > 20 and pct(tb, nb) - pct(ts, ns) > 20:
+            if drop > 20 and round(pct(tb, nb) - pct(ts, ns), 1) > 20:
                 want[tenant] = (day, drop)
                 break
     assert got == want
