@@ -15,6 +15,7 @@ components.  The join finds every link:
 4. Candidates are verified on whole sets.  Sets that share an index entry are first
    compared with one of them only; later rounds compare just the members
    of different groups.  So a group of thousands of copies costs no more than its size.
+   Members that only have a common passage in common are told apart by bitmaps.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ WORDS = 5
 # A shingle in the prefixes of more sets than this is indexed in pairs.
 FREQUENT = 100
 ROUNDS = 1
+# Bitmap words of 64 bits a set.
+BITMAP_WORDS = 8
 # Shingles of one hash range that a task handles.
 RANGE_SHINGLES = 4_000_000
 
@@ -70,6 +73,17 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(np.array([np.bitwise_xor.reduce(mixed(shingles)) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Whether each slot of a small table is taken by an odd number of the shingles.
+
+    A shingle that only one of two sets holds changes one bit, so two sets differ in at
+    least as many shingles as their bitmaps do in bits.
+    """
+    slots = 64 * BITMAP_WORDS
+    taken = np.bincount((mixed(shingles) % np.uint64(slots)).astype(np.int64), minlength=slots)
+    return np.packbits(taken & 1).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(len(s), set_key(s) if len(s) else None) for _, s in shingle_sets(batch["text"])]
@@ -195,11 +209,13 @@ def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, sets = zip(*found[at:at + 500])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(sets, pa.list_(pa.int64()))], ["set_key", "n", "shingles"])
+                 pa.array(sets, pa.list_(pa.int64())),
+                 pa.array([bitmap(s.view(np.uint64)) for s in sets], pa.list_(pa.int64()))],
+                ["set_key", "n", "shingles", "bits"])
 
 
 def whole_sets(docs: DataFrame, possible: DataFrame) -> DataFrame:
-    """``set_key``, ``n`` and ``shingles`` of the possible sets, read from one document each."""
+    """``set_key``, ``n``, ``shingles`` and ``bits`` of the possible sets, read from one document each."""
     spark = docs.sparkSession
     # Lets Spark drop the texts of all other documents before they are shuffled.
     size = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
@@ -212,7 +228,7 @@ def whole_sets(docs: DataFrame, possible: DataFrame) -> DataFrame:
             possible.where("doc_id is null").limit(1).count()) else None
         texts = texts if missing is None else texts.unionByName(missing)
         return written(texts.select("set_key", "text").mapInArrow(
-            _read_sets, "set_key long, n long, shingles array<long>").dropDuplicates(["set_key"]), "sets")
+            _read_sets, "set_key long, n long, shingles array<long>, bits array<long>").dropDuplicates(["set_key"]), "sets")
     finally:
         spark.conf.set(size, before)
 
@@ -304,6 +320,12 @@ def _possible(n, alone, m, alone_m):
     return (100 + SIMILARITY_PERCENT) * F.least(n - alone, m - alone_m) >= SIMILARITY_PERCENT * (n + m)
 
 
+def _close(n, bits, m, bits_m):
+    """Whether the bitmaps of sets of ``n`` and ``m`` shingles allow them to be similar."""
+    differ = sum((F.bit_count(bits[i].bitwiseXOR(bits_m[i])) for i in range(BITMAP_WORDS)), F.lit(0))
+    return (100 + SIMILARITY_PERCENT) * differ <= (100 - SIMILARITY_PERCENT) * (n + m)
+
+
 def shared_sets(sets: DataFrame) -> DataFrame:
     """The sets that could be put together from shingles of others up to the least overlap."""
     total = sets.agg(F.sum("n")).first()[0] or 0
@@ -334,14 +356,16 @@ def similar_groups(sets: DataFrame) -> DataFrame:
             pairs = met.select(F.least("c.set_key", "set_key").alias("a"), F.greatest("c.set_key", "set_key").alias("b"))
         else:
             # What is left: members outside an entry's largest group meet all of other groups.
+            open_entries = open_entries.join(sets.select("set_key", "bits"), "set_key")
             sizes = open_entries.groupBy("entry", "grp").count()
             main = sizes.groupBy("entry").agg(F.max(F.struct("count", "grp"))["grp"].alias("main"))
             outside = open_entries.join(main, "entry").where("grp <> main").select(
                 "entry", F.col("set_key").alias("a"), F.col("n").alias("m"), F.col("alone").alias("alone_m"),
-                F.col("grp").alias("of"), "main")
+                F.col("bits").alias("bits_m"), F.col("grp").alias("of"), "main")
             met = outside.join(open_entries, "entry").where(
                 (F.col("grp") != F.col("of")) & ((F.col("grp") == F.col("main")) | (F.col("grp") > F.col("of")))
-                & _possible(F.col("n"), F.col("alone"), F.col("m"), F.col("alone_m")))
+                & _possible(F.col("n"), F.col("alone"), F.col("m"), F.col("alone_m"))
+                & _close(F.col("n"), F.col("bits"), F.col("m"), F.col("bits_m")))
             pairs = met.select("a", F.col("set_key").alias("b"))
         found = written(similar(pairs.distinct(), sets), "links")
         links = found if links is None else links.unionByName(found)

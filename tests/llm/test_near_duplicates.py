@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from leadlens.llm import near_duplicates
@@ -64,3 +65,13 @@ def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100)], "a long, b long")
     got = {g["set_key"]: g["grp"] for g in components(links).collect()}
     assert got == {i: 0 for i in range(41)} | {90: 90, 100: 90}
+
+
+def test_bitmaps_never_differ_more_than_their_sets():
+    r = np.random.default_rng(3)
+    for n in (1, 20, 400, 5000):
+        base = r.integers(0, 1 << 63, n, np.uint64)
+        for changed in (0, 1, n // 7, n):
+            other = np.concatenate([base[changed:], r.integers(0, 1 << 63, changed, np.uint64)])
+            bits = near_duplicates.bitmap(base) ^ near_duplicates.bitmap(other)
+            assert sum(int(b).bit_count() for b in bits.view(np.uint64)) <= len(np.setxor1d(base, other))
