@@ -38,6 +38,8 @@ FREQUENT = 100
 ROUNDS = 1
 # Bitmap words of 64 bits a set.
 BITMAP_WORDS = 8
+# Smallest entries that a set names, so that a pair is made at one of its common entries only.
+FIRST_ENTRIES = 8
 # Shingles of one hash range that a task handles.
 RANGE_SHINGLES = 4_000_000
 
@@ -356,16 +358,20 @@ def similar_groups(sets: DataFrame) -> DataFrame:
             pairs = met.select(F.least("c.set_key", "set_key").alias("a"), F.greatest("c.set_key", "set_key").alias("b"))
         else:
             # What is left: members outside an entry's largest group meet all of other groups.
-            open_entries = open_entries.join(sets.select("set_key", "bits"), "set_key")
+            firsts = open_entries.groupBy("set_key").agg(
+                F.slice(F.sort_array(F.collect_list("entry")), 1, FIRST_ENTRIES).alias("firsts"))
+            open_entries = open_entries.join(sets.select("set_key", "bits").join(firsts, "set_key"), "set_key")
             sizes = open_entries.groupBy("entry", "grp").count()
             main = sizes.groupBy("entry").agg(F.max(F.struct("count", "grp"))["grp"].alias("main"))
             outside = open_entries.join(main, "entry").where("grp <> main").select(
                 "entry", F.col("set_key").alias("a"), F.col("n").alias("m"), F.col("alone").alias("alone_m"),
-                F.col("bits").alias("bits_m"), F.col("grp").alias("of"), "main")
+                F.col("bits").alias("bits_m"), F.col("firsts").alias("firsts_m"), F.col("grp").alias("of"), "main")
             met = outside.join(open_entries, "entry").where(
                 (F.col("grp") != F.col("of")) & ((F.col("grp") == F.col("main")) | (F.col("grp") > F.col("of")))
                 & _possible(F.col("n"), F.col("alone"), F.col("m"), F.col("alone_m"))
-                & _close(F.col("n"), F.col("bits"), F.col("m"), F.col("bits_m")))
+                & _close(F.col("n"), F.col("bits"), F.col("m"), F.col("bits_m"))
+                # The smallest common entry has no smaller one, so no pair is lost.
+                & (F.coalesce(F.array_min(F.array_intersect("firsts", "firsts_m")), "entry") >= F.col("entry")))
             pairs = met.select("a", F.col("set_key").alias("b"))
         found = written(similar(pairs.distinct(), sets), "links")
         links = found if links is None else links.unionByName(found)
