@@ -1,14 +1,15 @@
 """A quality filter: how well a language model of trusted text predicts a document.
 
-The model is an interpolated, modified Kneser-Ney model of byte trigrams, trained on
-trusted documents.  Byte trigrams know no word boundaries or alphabets, so junk made
-of symbols, shouting, tables or broken markup stands out in any language.
-
-Counts are joined in shards: a document's trigram counts are packed with those of
-its neighbours, split by trigram shard, and joined with the log probabilities of that
-shard.  The sums of all shards give each document's perplexity.  A document is
-accepted up to a limit for its language, which is set by a quantile of the trusted
-documents in that language.
+The model is an interpolated, modified Kneser-Ney model of byte n-grams, trained on
+trusted documents.  Bytes know no word boundaries or alphabets, so junk made of
+symbols, shouting, tables or broken markup stands out in any language.  An n-gram
+reaches from one word into the next, so repeated words stand out, too.
+
+Counts are joined in shards, whose number grows with the model: the n-gram counts of
+neighbouring documents are packed together, split by n-gram, and joined with the log
+probabilities of that shard.  The sums of all shards give each document's perplexity.
+A document is accepted up to a limit for its language, which is set by a quantile of
+the trusted documents in that language.
 """
 
 from __future__ import annotations
@@ -18,53 +19,82 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.llm.common import written
 
-ORDER = 3
+# Bytes of an n-gram; with DOC_BITS for the number of a document, they have to fit into 63 bits.
+ORDER = 5
 # Trusted documents that the model learns from at most (about); a larger set is
 # sampled by a hash of the document id.  All documents are scored.
 MAX_TRUSTED = 100_000
-SHARD_TRIGRAMS = 200_000
-PIECE_BYTES = 2 << 20
-PIECE_DOCS = 1 << 14
+SHARD_NGRAMS = 500_000
+PIECE_BYTES = 4 << 20
+DOC_BITS = 14
+PIECE_DOCS = 1 << DOC_BITS
+# Text whose n-grams one task joins with a shard; smaller tables are still split.
+TASK_BYTES = 32 << 20
+LEAST_TASKS = 16
+# Different n-grams that a task counts before it hands them on.
+COUNTED_NGRAMS = 4_000_000
 
 
-def _pieces(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """For runs of rows: first row, end, and trigram and row number at every byte."""
+def _pieces(texts: pa.Array, order: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For runs of rows: first row, end, and n-gram and row number at every byte."""
     sizes = np.array([len(t.as_py() or b"") for t in texts], np.int64)
-    row = 0
+    row, before = 0, order - 1
     while row < len(sizes):
         fits = int(np.searchsorted(np.cumsum(sizes[row:row + PIECE_DOCS]), PIECE_BYTES, "right"))
         end = row + max(1, fits)
-        # Every text starts after two line breaks.
-        text = np.frombuffer(b"".join(b"\n\n" + (t.as_py() or b"") for t in texts[row:end]), np.uint8)
-        number = np.repeat(np.arange(end - row), sizes[row:end] + 2)
-        text = text.astype(np.uint32)
-        grams = (text[:-2] << np.uint32(16)) | (text[1:-1] << np.uint32(8)) | text[2:]
-        inside = number[:-2] == number[2:]
-        yield row, end, grams[inside], number[2:][inside]
+        # Every text starts after line breaks.
+        text = np.frombuffer(b"".join(b"\n" * before + (t.as_py() or b"") for t in texts[row:end]), np.uint8)
+        number = np.repeat(np.arange(end - row), sizes[row:end] + before)
+        grams = np.zeros(len(text) - before, np.int64)
+        for i in range(order):
+            grams = grams << 8 | text[i:len(grams) + i]
+        inside = number[:len(grams)] == number[before:]
+        yield row, end, grams[inside], number[before:][inside]
         row = end
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen, trusted = np.zeros(1 << 24, bool), np.zeros(1 << 24, np.int64)
-    for batch in batches:
-        good = np.array(batch["trusted"].to_pylist(), bool)
-        for row, end, grams, number in _pieces(batch["text"]):
-            seen[grams] = True
-            if good[row:end].any():
-                np.add.at(trusted, grams[good[row:end][number]], 1)
-    gram = np.flatnonzero(seen)
-    yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(trusted[gram])], ["gram", "n"])
+def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys and the sums of their counts."""
+    key, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(at, np.concatenate(counts), len(key)).astype(np.int64)
+
+
+def _count(order: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = [], []
+
+        def found() -> pa.RecordBatch:
+            key, n = _added(keys, counts)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(key >> 1), pa.array(np.where(key & 1, n, 0))], ["gram", "n"])
+
+        for batch in batches:
+            good = np.array(batch["trusted"].to_pylist(), bool).astype(np.int64)
+            for row, end, grams, number in _pieces(batch["text"], order):
+                key, n = np.unique(grams << 1 | good[row:end][number], return_counts=True)
+                keys.append(key)
+                counts.append(n)
+                if sum(map(len, keys)) > COUNTED_NGRAMS:
+                    key, n = _added(keys, counts)
+                    keys, counts = [key], [n]
+                    if len(key) > COUNTED_NGRAMS // 2:
+                        yield found()
+                        keys, counts = [], []
+        if keys:
+            yield found()
+    return count
 
 
-def trigram_counts(docs: DataFrame) -> DataFrame:
-    """Every trigram of ``docs`` (``text``, ``trusted``) and its count in trusted ones, maybe 0."""
+def ngram_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Every n-gram of ``docs`` (``text``, ``trusted``) and its count in trusted ones, maybe 0."""
     return (docs.select(F.col("text").cast("binary").alias("text"), "trusted")
-            .mapInArrow(_count, "gram long, n long")
+            .mapInArrow(_count(order), "gram long, n long")
             .groupBy("gram").agg(F.sum("n").alias("n")))
 
 
@@ -96,64 +126,102 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
         (F.col("n") - F.col("d") + F.col("rest") * F.col("lower")) / F.col("total")).alias("p"))
 
 
-def _pack(shards: int, salts: int):
-    """Trigram counts of runs of documents, packed by shard; each row spreads over the salts."""
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes: the first bytes of all numbers, then the second ones."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    """Differences of neighbours; a running sum of the same type gives the values back."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
+def _pack(order: int, shards: int, salts: int):
+    """N-gram counts of runs of documents, packed by shard; the runs spread over the salts."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salt = TaskContext.get().partitionId()
         for batch in batches:
-            for row, end, grams, number in _pieces(batch["text"]):
-                key, count = np.unique(grams.astype(np.int64) << 16 | number, return_counts=True)
+            for row, end, grams, number in _pieces(batch["text"], order):
+                key, count = np.unique(grams << DOC_BITS | number, return_counts=True)
                 # Counts are kept in a byte; larger ones take several entries.
                 times = -(-count // 255)
                 last = np.cumsum(times) - 1
                 key, small = np.repeat(key, times), np.full(times.sum(), 255, np.uint8)
                 small[last] = count - 255 * (times - 1)
-                gram = key >> 16
-                ids, texts = batch["doc_id"][row:end], batch["text_key"][row:end]
-                for shard in range(shards):
-                    own = np.flatnonzero(gram % shards == shard) if shards > 1 else slice(None)
-                    different, runs = np.unique(gram[own], return_counts=True)
-                    if not len(different):
-                        continue
-                    salt = int(texts[0].as_py() or 0) % salts
+                shard = (key >> DOC_BITS) % shards
+                by_shard = np.argsort(shard, kind="stable")
+                edges = np.searchsorted(shard[by_shard], np.arange(shards + 1))
+                ids, texts = batch["doc_id"][row:end].to_pylist(), batch["text_key"][row:end].to_pylist()
+                salt += 1
+                for s in np.flatnonzero(np.diff(edges)):
+                    own = by_shard[edges[s]:edges[s + 1]]
+                    different, runs = np.unique(key[own] >> DOC_BITS, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([shard], pa.int32()), pa.array([salt], pa.int32()),
-                         pa.array([ids.to_pylist()], pa.list_(pa.int64())),
-                         pa.array([texts.to_pylist()], pa.list_(pa.int64())),
-                         *(pa.array([x.tobytes()], pa.binary()) for x in (
-                             different.astype(np.uint32), runs.astype(np.uint32),
-                             (key[own] & 0xFFFF).astype(np.uint16), small[own]))],
+                        [pa.array([s], pa.int32()), pa.array([salt % salts], pa.int32()),
+                         pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.int64())),
+                         *(pa.array([_squeezed(x)], pa.binary()) for x in (
+                             _steps(different), runs.astype(np.uint32),
+                             _steps((key[own] & (PIECE_DOCS - 1)).astype(np.uint16)), small[own]))],
                         ["shard", "salt", "doc_ids", "text_keys", "grams", "runs", "docs", "counts"])
     return pack
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = {name: batch[name][i] for name in batch.schema.names}
-            grams, runs, docs, counts = (np.frombuffer(row[k].as_py(), t) for k, t in (
-                ("grams", np.uint32), ("runs", np.uint32), ("docs", np.uint16), ("counts", np.uint8)))
-            model, rated = (row[k].values.to_numpy(zero_copy_only=False) for k in ("model", "log_p"))
-            log_p = np.repeat(rated[np.searchsorted(model, grams)], runs)
-            ids = row["doc_ids"].values
-            sums = [np.bincount(docs, w, minlength=len(ids)) for w in (log_p * counts, counts)]
-            yield pa.RecordBatch.from_arrays(
-                [ids, row["text_keys"].values, pa.array(sums[0]), pa.array(sums[1])],
-                ["doc_id", "text_key", "log_p", "n"])
+def _pack_model(shards: int):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gram, log_p = (batch[k].to_numpy(zero_copy_only=False) for k in ("gram", "log_p"))
+            order = np.lexsort((gram, gram % shards))
+            gram, log_p = gram[order], log_p[order]
+            edges = np.searchsorted(gram % shards, np.arange(shards + 1))
+            for s in np.flatnonzero(np.diff(edges)):
+                own = slice(edges[s], edges[s + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([s], pa.int32()), pa.array([_squeezed(_steps(gram[own]))]),
+                     pa.array([_squeezed(log_p[own].astype(np.float32))])], ["shard", "model", "log_p"])
+    return pack
+
+
+def _add_up(packed: pa.Table, model: pa.Table) -> pa.Table:
+    """Sums of log probabilities and numbers of n-grams of each document in one shard."""
+    known = np.concatenate([np.cumsum(_restored(x.as_py(), np.int64)) for x in model["model"]] or [np.zeros(0, np.int64)])
+    rated = np.concatenate([_restored(x.as_py(), np.float32) for x in model["log_p"]] or [np.zeros(0, np.float32)])
+    order = np.argsort(known)
+    known, rated = known[order], rated[order].astype(np.float64)
+    parts = []
+    for i in range(packed.num_rows):
+        grams, runs, docs, counts = (_restored(packed[k][i].as_py(), t) for k, t in (
+            ("grams", np.int64), ("runs", np.uint32), ("docs", np.uint16), ("counts", np.uint8)))
+        docs = np.cumsum(docs, dtype=np.uint16)
+        log_p = np.repeat(rated[np.searchsorted(known, np.cumsum(grams))], runs)
+        ids = packed["doc_ids"][i].values
+        sums = [np.bincount(docs, w, minlength=len(ids)) for w in (log_p * counts, counts)]
+        parts.append(pa.table([ids, packed["text_keys"][i].values, *map(pa.array, sums)], _SUMS))
+    return pa.concat_tables(parts) if parts else _SUMS.empty_table()
+
+
+_SUMS = pa.schema({"doc_id": pa.int64(), "text_key": pa.int64(), "log_p": pa.float64(), "n": pa.float64()})
 
 
-def perplexities(docs: DataFrame, model: DataFrame, n_docs: int) -> DataFrame:
+def perplexities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
     """``doc_id``, ``text_key`` and ``perplexity`` a byte of every text that is not empty."""
-    shards = max(1, math.ceil(model.count() / SHARD_TRIGRAMS))
-    salts = max(16, math.ceil(n_docs / 4000))
+    shards = max(1, math.ceil(model.count() / SHARD_NGRAMS))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    salts = math.ceil(max(LEAST_TASKS, n_bytes / TASK_BYTES) / shards)
     packed = docs.select("doc_id", "text_key", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _pack(shards, salts), "shard int, salt int, doc_ids array<long>, text_keys array<long>, "
-                              "grams binary, runs binary, docs binary, counts binary")
-    parts = (model.groupBy((F.col("gram") % shards).cast("int").alias("shard"))
-             .agg(F.array_sort(F.collect_list(F.struct("gram", F.log("p").alias("log_p")))).alias("m"))
-             .select("shard", F.col("m.gram").alias("model"), F.col("m.log_p").alias("log_p"),
-                     F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")))
-    return (packed.join(parts, ["shard", "salt"]).drop("shard", "salt")
-            .mapInArrow(_add_up, "doc_id long, text_key long, log_p double, n double")
+        _pack(order, shards, salts), "shard int, salt int, doc_ids array<long>, text_keys array<long>, "
+                                     "grams binary, runs binary, docs binary, counts binary")
+    parts = (model.select("gram", F.log("p").alias("log_p"))
+             .mapInArrow(_pack_model(shards), "shard int, model binary, log_p binary")
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    return (packed.groupBy("shard", "salt").cogroup(parts.groupBy("shard", "salt"))
+            .applyInArrow(_add_up, "doc_id long, text_key long, log_p double, n double")
             .where("n > 0").groupBy("doc_id", "text_key")
             .agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity")))
 
@@ -179,8 +247,8 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, sl
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                         F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
     flagged = texts.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    model = written(kneser_ney(written(trigram_counts(flagged), "trigrams")), "model")
-    rated = written(perplexities(texts, model, docs.count()), "perplexities")
+    model = written(kneser_ney(written(ngram_counts(flagged), "ngrams")), "model")
+    rated = written(perplexities(texts, model), "perplexities")
     all_docs = flagged.drop("text").join(
         rated, flagged["doc_id"].eqNullSafe(rated["doc_id"]) & (flagged["text_key"] == rated["text_key"]),
         "left").select(flagged["doc_id"], flagged["text_key"], "lang", "trusted", "perplexity")

@@ -1,6 +1,6 @@
 """The quality and toxicity models: rules of probability and held-out accuracy.
 
-All texts are made up of invented words.
+All texts are made up of invented words, except for the labelled documents of sf0.1.
 """
 
 import itertools
@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
 from leadlens.llm import quality, toxicity
 
 
@@ -20,30 +21,30 @@ def invented(r, n, syllables="ka lo mi ten ra vo su ne"):
 def test_probabilities_after_a_context_add_up_to_one(spark):
     letters = [ord(c) for c in "abc \n"]
     docs = spark.createDataFrame([("abcabc abacab cab ab", True), ("cc bb", False)], "text string, trusted boolean")
-    counts = {r["gram"]: r["n"] for r in quality.trigram_counts(docs).collect()}
+    counts = {r["gram"]: r["n"] for r in quality.ngram_counts(docs, 3).collect()}
     assert counts[ord("a") << 16 | ord("b") << 8 | ord("c")] == 2 and 0 in counts.values()
     grams = [(a << 16 | b << 8 | c,) for a, b, c in itertools.product(letters, letters, range(256))]
     rated = quality.kneser_ney(spark.createDataFrame(
-        [(g, counts.get(g, 0)) for g, in grams], "gram long, n long"))
+        [(g, counts.get(g, 0)) for g, in grams], "gram long, n long"), 3)
     sums = rated.groupBy((F.col("gram") / 256).cast("long").alias("context")).agg(F.sum("p").alias("p"), F.min("p").alias("least")).collect()
     assert len(sums) == 25
     assert all(abs(s["p"] - 1) < 1e-9 and s["least"] > 0 for s in sums)
 
 
 def test_packed_joins_give_the_plain_sum(spark, monkeypatch):
-    monkeypatch.setattr(quality, "SHARD_TRIGRAMS", 20)
+    monkeypatch.setattr(quality, "SHARD_NGRAMS", 20)
     monkeypatch.setattr(quality, "PIECE_BYTES", 900)
     r = random.Random(4)
     rows = [(i, invented(r, r.randint(1, 50)), i) for i in range(60)] + [(60, "a" * 3000, 60), (61, "é", 61), (61, "é", 61), (62, "", 62), (None, "of", 63)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, text_key long")
-    model = quality.kneser_ney(quality.trigram_counts(docs.withColumn("trusted", F.col("doc_id") < 50)))
+    model = quality.kneser_ney(quality.ngram_counts(docs.withColumn("trusted", F.col("doc_id") < 50)))
     p = {m["gram"]: m["p"] for m in model.collect()}
-    got = {m["doc_id"]: m["perplexity"] for m in quality.perplexities(docs, model, len(rows)).collect()}
+    got = {m["doc_id"]: m["perplexity"] for m in quality.perplexities(docs, model).collect()}
     assert set(got) == {row[0] for row in rows if row[1]}
     for doc_id, text, _ in rows:
         if text:
-            b = b"\n\n" + text.encode()
-            logs = [np.log(p[b[i] << 16 | b[i + 1] << 8 | b[i + 2]]) for i in range(len(b) - 2)]
+            b = b"\n" * (quality.ORDER - 1) + text.encode()
+            logs = [np.log(p[int.from_bytes(b[i:i + quality.ORDER])]) for i in range(len(b) - quality.ORDER + 1)]
             assert got[doc_id] == pytest.approx(np.exp(-np.mean(logs)))
 
 
@@ -62,6 +63,18 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     assert quality.rate_quality(docs.limit(0), trusted).count() == 0
 
 
+def test_repeated_words_are_rejected_on_held_out_labels(spark):
+    docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 1
+    rated = quality.rate_quality(docs, labels.where((F.col("quality") == 1) & ~held_out).select("doc_id"))
+    words = F.split("text", r"\s+")
+    repeated = (F.size(words) >= 5) & (F.size(F.array_distinct(words)) * 10 <= F.size(words))
+    found = (rated.select("doc_id", "accepted").join(labels, "doc_id").join(docs.select("doc_id", repeated.alias("repeated")), "doc_id")
+             .agg(F.avg(F.when((F.col("quality") == 0) & F.col("repeated"), (~F.col("accepted")).cast("int"))).alias("junk"),
+                  F.avg(F.when((F.col("quality") == 1) & held_out, (~F.col("accepted")).cast("int"))).alias("clean"))).first()
+    assert found["junk"] > 1 / 3 and found["clean"] < 0.02
+
+
 def test_voters_that_repeat_each_other_count_less():
     r = np.random.default_rng(1)
     toxic = r.random(20_000) < 0.2
