@@ -27,9 +27,6 @@ from leadlens.llm.common import written
 
 # Bytes of an n-gram; with DOC_BITS for the number of a document, they have to fit into 63 bits.
 ORDER = 5
-# Trusted documents that the model learns from at most (about); a larger set is
-# sampled by a hash of the document id.  All documents are scored.
-MAX_TRUSTED = 100_000
 SHARD_NGRAMS = 500_000
 PIECE_BYTES = 4 << 20
 DOC_BITS = 14
@@ -226,24 +223,17 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataF
             .agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity")))
 
 
-def _sampled(ids: DataFrame, most: int) -> DataFrame:
-    share = min(1.0, most / max(1, ids.count()))
-    return ids if share == 1 else ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-
-
-def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25,
-                 max_trusted: int = MAX_TRUSTED) -> DataFrame:
+def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> DataFrame:
     """``doc_id``, ``text_key``, ``lang``, ``perplexity``, ``limit`` and ``accepted`` of each document.
 
-    ``trusted`` holds the ids of trusted documents.  A language's limit is ``slack``
+    ``trusted`` holds the ids of trusted documents; the model and the limits use all of them.  A language's limit is ``slack``
     times that quantile of its trusted documents' perplexities; a language without
     trusted documents gets the highest limit of all.  ``text_key`` is the hash of the
     text.  Null and empty texts have no perplexity and are not accepted.  If no trusted
     document has text, nothing can be rated and every text is accepted.
     """
-    known = _sampled(trusted.select(F.col("doc_id").cast("long").alias("doc_id"))
-                     .where("doc_id is not null").distinct(), max_trusted)
-    known = F.broadcast(known.withColumn("trusted", F.lit(True)))
+    known = (trusted.select(F.col("doc_id").cast("long").alias("doc_id"))
+             .where("doc_id is not null").distinct().withColumn("trusted", F.lit(True)))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                         F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
     flagged = texts.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))

@@ -63,6 +63,18 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     assert quality.rate_quality(docs.limit(0), trusted).count() == 0
 
 
+def test_a_rare_language_keeps_its_limit_among_many_trusted_texts(spark):
+    many = spark.range(120_000).select(
+        F.col("id").alias("doc_id"), F.concat(F.lit("kalo miten "), F.col("id") % 1000).alias("text"), F.lit("xx").alias("lang"))
+    few = spark.createDataFrame([(200_000 + i, "ravo sune", f"rare{i}") for i in range(40)]
+                                + [(300_000 + i, f"{i * 7919 % 10_007}#%!" * 3, "odd") for i in range(200)], many.schema)
+    docs = many.unionByName(few)
+    limits = quality.rate_quality(docs, docs.select("doc_id")).groupBy("lang").agg(F.max("limit").alias("limit")).collect()
+    limits = {x["lang"]: x["limit"] for x in limits}
+    # Without its only text, a language would get the highest limit of all.
+    assert len(limits) == 42 and all(limits[f"rare{i}"] < limits["odd"] for i in range(40))
+
+
 def test_repeated_words_are_rejected_on_held_out_labels(spark):
     docs, labels = (spark.read.parquet(f"{data_dir('sf0.1')}/{name}.parquet") for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 1
