@@ -10,6 +10,10 @@ neighbouring documents are packed together, split by n-gram, and joined with the
 probabilities of that shard.  The sums of all shards give each document's perplexity.
 A document is accepted up to a limit for its language, which is set by a quantile of
 the trusted documents in that language.
+
+A model predicts the texts it learned from better than others.  So there are two, one
+from each half of the trusted texts, and every text is rated by the one that learned
+from the other half.  Limits then hold for new texts, and all trusted texts count.
 """
 
 from __future__ import annotations
@@ -28,14 +32,14 @@ from leadlens.llm.common import written
 # Bytes of an n-gram; with DOC_BITS for the number of a document, they have to fit into 63 bits.
 ORDER = 5
 SHARD_NGRAMS = 500_000
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 DOC_BITS = 14
 PIECE_DOCS = 1 << DOC_BITS
 # Text whose n-grams one task joins with a shard; smaller tables are still split.
 TASK_BYTES = 32 << 20
 LEAST_TASKS = 16
 # Different n-grams that a task counts before it hands them on.
-COUNTED_NGRAMS = 4_000_000
+COUNTED_NGRAMS = 2_000_000
 
 
 def _pieces(texts: pa.Array, order: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -69,12 +73,13 @@ def _count(order: int):
         def found() -> pa.RecordBatch:
             key, n = _added(keys, counts)
             return pa.RecordBatch.from_arrays(
-                [pa.array(key >> 1), pa.array(np.where(key & 1, n, 0))], ["gram", "n"])
+                [pa.array(key >> 2), pa.array(np.where(key & 2, n, 0)), pa.array(np.where(key & 3 == 3, n, 0))],
+                ["gram", "n", "n_odd"])
 
         for batch in batches:
-            good = np.array(batch["trusted"].to_pylist(), bool).astype(np.int64)
+            good = np.array(batch["trusted"].to_pylist(), bool) * 2 + (batch["text_key"].to_numpy() & 1)
             for row, end, grams, number in _pieces(batch["text"], order):
-                key, n = np.unique(grams << 1 | good[row:end][number], return_counts=True)
+                key, n = np.unique(grams << 2 | good[row:end][number], return_counts=True)
                 keys.append(key)
                 counts.append(n)
                 if sum(map(len, keys)) > COUNTED_NGRAMS:
@@ -89,10 +94,20 @@ def _count(order: int):
 
 
 def ngram_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """Every n-gram of ``docs`` (``text``, ``trusted``) and its count in trusted ones, maybe 0."""
-    return (docs.select(F.col("text").cast("binary").alias("text"), "trusted")
-            .mapInArrow(_count(order), "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")))
+    """Every n-gram of ``docs`` (``text``, ``trusted``) and its count in trusted ones, maybe 0.
+
+    ``n_odd`` is the part of the count from texts with an odd hash.
+    """
+    return (docs.select(F.col("text").cast("binary").alias("text"), "trusted", F.xxhash64("text").alias("text_key"))
+            .mapInArrow(_count(order), "gram long, n long, n_odd long")
+            .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_odd").alias("n_odd")))
+
+
+def halves(counts: DataFrame) -> DataFrame:
+    """``gram``, ``p`` for texts with an even hash and ``p_odd`` for the others, each from the other half."""
+    even = kneser_ney(counts.select("gram", F.col("n_odd").alias("n")))
+    odd = kneser_ney(counts.select("gram", (F.col("n") - F.col("n_odd")).alias("n")))
+    return even.join(odd.withColumnRenamed("p", "p_odd"), "gram")
 
 
 def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -173,33 +188,36 @@ def _pack(order: int, shards: int, salts: int):
 def _pack_model(shards: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gram, log_p = (batch[k].to_numpy(zero_copy_only=False) for k in ("gram", "log_p"))
+            gram, even, odd = (batch[k].to_numpy() for k in ("gram", "even", "odd"))
             order = np.lexsort((gram, gram % shards))
-            gram, log_p = gram[order], log_p[order]
+            gram, rated = gram[order], np.array([even, odd], np.float32)[:, order]
             edges = np.searchsorted(gram % shards, np.arange(shards + 1))
             for s in np.flatnonzero(np.diff(edges)):
                 own = slice(edges[s], edges[s + 1])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([s], pa.int32()), pa.array([_squeezed(_steps(gram[own]))]),
-                     pa.array([_squeezed(log_p[own].astype(np.float32))])], ["shard", "model", "log_p"])
+                     *(pa.array([_squeezed(np.ascontiguousarray(x[own]))]) for x in rated)],
+                    ["shard", "model", "even", "odd"])
     return pack
 
 
 def _add_up(packed: pa.Table, model: pa.Table) -> pa.Table:
     """Sums of log probabilities and numbers of n-grams of each document in one shard."""
     known = np.concatenate([np.cumsum(_restored(x.as_py(), np.int64)) for x in model["model"]] or [np.zeros(0, np.int64)])
-    rated = np.concatenate([_restored(x.as_py(), np.float32) for x in model["log_p"]] or [np.zeros(0, np.float32)])
+    rated = np.array([np.concatenate([_restored(x.as_py(), np.float32) for x in model[k]] or [np.zeros(0, np.float32)])
+                      for k in ("even", "odd")], np.float64)
     order = np.argsort(known)
-    known, rated = known[order], rated[order].astype(np.float64)
+    known, rated = known[order], rated[:, order]
     parts = []
     for i in range(packed.num_rows):
         grams, runs, docs, counts = (_restored(packed[k][i].as_py(), t) for k, t in (
             ("grams", np.int64), ("runs", np.uint32), ("docs", np.uint16), ("counts", np.uint8)))
         docs = np.cumsum(docs, dtype=np.uint16)
-        log_p = np.repeat(rated[np.searchsorted(known, np.cumsum(grams))], runs)
-        ids = packed["doc_ids"][i].values
+        ids, texts = packed["doc_ids"][i].values, packed["text_keys"][i].values
+        half = (texts.to_numpy() & 1)[docs]
+        log_p = rated[half, np.repeat(np.searchsorted(known, np.cumsum(grams)), runs)]
         sums = [np.bincount(docs, w, minlength=len(ids)) for w in (log_p * counts, counts)]
-        parts.append(pa.table([ids, packed["text_keys"][i].values, *map(pa.array, sums)], _SUMS))
+        parts.append(pa.table([ids, texts, *map(pa.array, sums)], _SUMS))
     return pa.concat_tables(parts) if parts else _SUMS.empty_table()
 
 
@@ -207,15 +225,18 @@ _SUMS = pa.schema({"doc_id": pa.int64(), "text_key": pa.int64(), "log_p": pa.flo
 
 
 def perplexities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``perplexity`` a byte of every text that is not empty."""
+    """``doc_id``, ``text_key`` and ``perplexity`` a byte of every text that is not empty.
+
+    ``p`` of the model counts for texts with an even ``text_key``, ``p_odd`` for the others.
+    """
     shards = max(1, math.ceil(model.count() / SHARD_NGRAMS))
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     salts = math.ceil(max(LEAST_TASKS, n_bytes / TASK_BYTES) / shards)
     packed = docs.select("doc_id", "text_key", F.col("text").cast("binary").alias("text")).mapInArrow(
         _pack(order, shards, salts), "shard int, salt int, doc_ids array<long>, text_keys array<long>, "
                                      "grams binary, runs binary, docs binary, counts binary")
-    parts = (model.select("gram", F.log("p").alias("log_p"))
-             .mapInArrow(_pack_model(shards), "shard int, model binary, log_p binary")
+    parts = (model.select("gram", F.log("p").alias("even"), F.log("p_odd").alias("odd"))
+             .mapInArrow(_pack_model(shards), "shard int, model binary, even binary, odd binary")
              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
     return (packed.groupBy("shard", "salt").cogroup(parts.groupBy("shard", "salt"))
             .applyInArrow(_add_up, "doc_id long, text_key long, log_p double, n double")
@@ -223,27 +244,28 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataF
             .agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity")))
 
 
-def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99, slack: float = 1.25) -> DataFrame:
+def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
     """``doc_id``, ``text_key``, ``lang``, ``perplexity``, ``limit`` and ``accepted`` of each document.
 
-    ``trusted`` holds the ids of trusted documents; the model and the limits use all of them.  A language's limit is ``slack``
-    times that quantile of its trusted documents' perplexities; a language without
-    trusted documents gets the highest limit of all.  ``text_key`` is the hash of the
-    text.  Null and empty texts have no perplexity and are not accepted.  If no trusted
+    ``trusted`` holds the ids of trusted documents; the models and the limits use all of
+    them.  A language's limit is that quantile of its trusted documents' perplexities; a
+    language without trusted documents gets the highest limit of all.  ``text_key`` is the
+    hash of the text.  Null and empty texts have no perplexity and are not accepted.  If no trusted
     document has text, nothing can be rated and every text is accepted.
     """
-    known = (trusted.select(F.col("doc_id").cast("long").alias("doc_id"))
-             .where("doc_id is not null").distinct().withColumn("trusted", F.lit(True)))
+    # Written first, so that Spark knows their size before it decides to shuffle the texts.
+    known = written(trusted.select(F.col("doc_id").cast("long").alias("doc_id"))
+                    .where("doc_id is not null").distinct(), "trusted").withColumn("trusted", F.lit(True))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                         F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
     flagged = texts.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    model = written(kneser_ney(written(ngram_counts(flagged), "ngrams")), "model")
+    model = written(halves(written(ngram_counts(flagged), "ngrams")), "model")
     rated = written(perplexities(texts, model), "perplexities")
     all_docs = flagged.drop("text").join(
         rated, flagged["doc_id"].eqNullSafe(rated["doc_id"]) & (flagged["text_key"] == rated["text_key"]),
         "left").select(flagged["doc_id"], flagged["text_key"], "lang", "trusted", "perplexity")
     limits = (all_docs.where("trusted and perplexity is not null").groupBy("lang")
-              .agg((F.percentile_approx("perplexity", quantile, 10_000) * slack).alias("limit")))
+              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit")))
     highest = limits.agg(F.max("limit")).first()[0]
     limit: Column = F.coalesce("limit", F.lit(highest if highest is not None else float("inf")))
     return (all_docs.drop("trusted").join(limits.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")

@@ -37,15 +37,15 @@ def test_packed_joins_give_the_plain_sum(spark, monkeypatch):
     r = random.Random(4)
     rows = [(i, invented(r, r.randint(1, 50)), i) for i in range(60)] + [(60, "a" * 3000, 60), (61, "é", 61), (61, "é", 61), (62, "", 62), (None, "of", 63)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, text_key long")
-    model = quality.kneser_ney(quality.ngram_counts(docs.withColumn("trusted", F.col("doc_id") < 50)))
+    model = quality.kneser_ney(quality.ngram_counts(docs.withColumn("trusted", F.col("doc_id") < 50))).withColumn("p_odd", F.col("p") / 2)
     p = {m["gram"]: m["p"] for m in model.collect()}
     got = {m["doc_id"]: m["perplexity"] for m in quality.perplexities(docs, model).collect()}
     assert set(got) == {row[0] for row in rows if row[1]}
-    for doc_id, text, _ in rows:
+    for doc_id, text, key in rows:
         if text:
             b = b"\n" * (quality.ORDER - 1) + text.encode()
             logs = [np.log(p[int.from_bytes(b[i:i + quality.ORDER])]) for i in range(len(b) - quality.ORDER + 1)]
-            assert got[doc_id] == pytest.approx(np.exp(-np.mean(logs)))
+            assert got[doc_id] == pytest.approx(np.exp(-np.mean(logs)) * (1 + key % 2))
 
 
 def test_junk_is_rejected_and_clean_text_kept(spark):
@@ -84,7 +84,7 @@ def test_repeated_words_are_rejected_on_held_out_labels(spark):
     found = (rated.select("doc_id", "accepted").join(labels, "doc_id").join(docs.select("doc_id", repeated.alias("repeated")), "doc_id")
              .agg(F.avg(F.when((F.col("quality") == 0) & F.col("repeated"), (~F.col("accepted")).cast("int"))).alias("junk"),
                   F.avg(F.when((F.col("quality") == 1) & held_out, (~F.col("accepted")).cast("int"))).alias("clean"))).first()
-    assert found["junk"] > 1 / 3 and found["clean"] < 0.02
+    assert found["junk"] > 0.5 and found["clean"] < 0.02
 
 
 def test_voters_that_repeat_each_other_count_less():
