@@ -7,7 +7,7 @@ needs besides: ``labels`` and ``benchmark``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.common import written
@@ -19,16 +19,25 @@ from leadlens.llm.quality import rate_quality
 from leadlens.llm.queries import table
 
 
+def _row(text_key: str | Column) -> Column:
+    """A hash of a row's id and text, as ids may be null or repeat."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_key)
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with the hash of each row as its id."""
+    return docs.withColumn("doc_id", _row(F.xxhash64("text")))
+
+
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``; null ids match each other."""
-    kept = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """The rows of ``docs`` whose hash is in ``kept`` (``row``)."""
+    return docs.join(kept.select("row").distinct(), _row(F.xxhash64("text")) == F.col("row"), "left_semi")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a language model of trusted text accepts."""
     trusted = table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return _only(docs, rate_quality(docs, trusted).where("accepted"))
+    return _only(docs, rate_quality(docs, trusted).where("accepted").select(_row("text_key").alias("row")))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,12 +48,22 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    return _only(docs, near_duplicate_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    rows = docs.select("doc_id", _row(F.xxhash64("text")).alias("row")).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    groups = near_duplicate_groups(_by_row(docs)).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row", "copies")).alias("first")
+    kept = written(rows.join(groups, "row").groupBy("component_id").agg(first).select("first.row", "first.copies"), "kept")
+    repeated = kept.where("copies > 1")
+    if repeated.isEmpty():
+        return _only(docs, kept)
+    once = _only(docs, repeated).withColumn("row", _row(F.xxhash64("text"))).dropDuplicates(["row"]).drop("row")
+    return _only(docs, kept.where("copies = 1")).unionByName(once)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without a passage of ten words from a benchmark item."""
-    return _only(docs, benchmark_passages(docs, table(spark, folder, "benchmark")).where("n_hit = 0"))
+    found = benchmark_passages(_by_row(docs), table(spark, folder, "benchmark"))
+    return _only(docs, found.where("n_hit = 0").select(F.col("doc_id").alias("row")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
