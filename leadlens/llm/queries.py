@@ -15,12 +15,15 @@ from leadlens.llm import (
     line_dedup,
     nearest,
     packing,
+    periodic_runs,
     quality,
     repeats,
     token_counts,
+    token_store,
     toxicity,
 )
 from leadlens.llm.near_duplicates import near_duplicate_groups
+from leadlens.llm.vector_codes import encode_vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +84,32 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages of 35 words that stand in another place, too."""
     found = repeats.remove_repeats(table(spark, folder, "documents"), window=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Every document's longest periodic run, with digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs, least=12).withColumn("longest", F.expr(
+        "array_max(transform(runs, r -> struct(r.length as length, -r.start as start, -r.period as period)))"))
+    length, period = F.col("longest.length"), -F.col("longest.period")
+    listed = F.expr("array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        length.alias("length"), period.alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code of four bytes, its error, and the error of all vectors with its label."""
+    coded = encode_vectors(table(spark, folder, "embeddings"))
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum, read back from a compressed store of token ids."""
+    store = token_store.write_ids(table(spark, folder, "documents"))
+    return token_store.read_ids(spark, store).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
