@@ -11,6 +11,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 DEFAULT_AS_OF = dt.date(2026, 7, 21)
+AD_SYNC_SINCE = dt.datetime(2026, 7, 14)
 TEAM_START = dt.date(2026, 1, 1)
 COVERAGE_YEAR_START = dt.date(2026, 1, 1)
 

@@ -117,13 +117,17 @@ def known_accounts(ad_accounts: DataFrame, calibrated_only: bool = False) -> Dat
 
 
 def ad_series(ad_spend: DataFrame, ad_accounts: DataFrame, deals: DataFrame,
-              start: dt.date, end: dt.date, calibrated_only: bool = False) -> DataFrame:
+              start: dt.date, end: dt.date, calibrated_only: bool = False,
+              metadata: DataFrame | None = None) -> DataFrame:
     """Daily counters of the ads of known accounts over ``[start, end]``, with metadata.
 
+    ``metadata`` is the kept table of all ads, if there is one; otherwise it is built
+    from the whole history of ``ad_spend``.
+
     Media and lead rows are merged on (tenant, ad, day), zero-filled; lead rows
     of ads without metadata in a known account are dropped.
     """
-    meta = ad_metadata(ad_spend)
+    meta = ad_metadata(ad_spend) if metadata is None else metadata
     # The accounts table is a small dimension (a few hundred rows), broadcast
     # after a size check.
     meta = meta.join(broadcast_if_small(known_accounts(ad_accounts, calibrated_only)),
@@ -142,11 +146,11 @@ def ad_series(ad_spend: DataFrame, ad_accounts: DataFrame, deals: DataFrame,
 
 def ad_daily(ad_spend: DataFrame, ad_accounts: DataFrame, deals: DataFrame,
              as_of=config.DEFAULT_AS_OF, retention_days: int = config.AD_RETENTION_DAYS,
-             calibrated_only: bool = False) -> DataFrame:
+             calibrated_only: bool = False, metadata: DataFrame | None = None) -> DataFrame:
     """The ad dataset for ``D``: six daily measures per active ad over the retained days."""
     d = as_date(as_of)
     base = days_before(d, retention_days)
-    s = ad_series(ad_spend, ad_accounts, deals, base, d, calibrated_only)
+    s = ad_series(ad_spend, ad_accounts, deals, base, d, calibrated_only, metadata)
     # At most retention + 1 rows per ad: a bounded window.
     active = F.max((F.col("spend") > 0) | (F.col("leads") > 0)).over(
         Window.partitionBy("tenant", "source_id"))

@@ -76,6 +76,33 @@ def loss_causes(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
     return causes_from_leads(leads(deals, days_before(d, lookback_days), d), d, lookback_days)
 
 
+def coverage_document(deals: DataFrame, as_of=config.DEFAULT_AS_OF,
+                      start=config.COVERAGE_YEAR_START,
+                      lookback_days: int = config.COVERAGE_LOOKBACK_DAYS) -> DataFrame:
+    """One row per tenant with its daily and monthly coverage and its loss causes as lists.
+
+    Days and months ascend, causes go from the most leads to the fewest.  The lists hold
+    aggregated rows, at most one a day, month or cause.
+    """
+    d = as_date(as_of)
+    x = leads(deals, min(as_date(start), days_before(d, lookback_days)), d)
+
+    def section(rows: DataFrame, name: str, order, *columns) -> DataFrame:
+        row = F.struct(order.alias("_order"), F.struct(*columns).alias("row"))
+        listed = F.transform(F.sort_array(F.collect_list(row)), lambda r: r["row"])
+        return rows.groupBy("tenant").agg(listed.alias(name))
+
+    month = F.date_format("month", "yyyy-MM").alias("month")
+    days = section(daily_from_leads(x, d, lookback_days), "days", F.col("day"), "day", "leads", "tracked", "pct")
+    months = section(monthly_from_leads(x, d, start), "months", F.col("month"), month, "leads", "tracked", "pct")
+    causes = section(causes_from_leads(x, d, lookback_days), "causes", F.struct(-F.col("leads"), "cause"),
+                     "cause", "leads", "share_pct")
+    j = days.join(months, "tenant", "full").join(causes, "tenant", "full")
+    return j.select("tenant", F.lit(d).alias("updated_at"),
+                    *[F.coalesce(F.col(c), F.array().cast(j.schema[c].dataType)).alias(c)
+                      for c in ("days", "months", "causes")])
+
+
 def coverage_kpis(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     """Coverage headline per tenant from the daily and monthly coverage rows.
 
@@ -97,7 +124,8 @@ def coverage_kpis(daily: DataFrame, monthly: DataFrame) -> DataFrame:
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
     j = j.select("tenant", *[z(c).alias(c) for c in (
         "recent_leads", "recent_tracked", "window_leads", "window_tracked",
-        "year_leads", "year_tracked")], "latest_month", "month_pct")
+        "year_leads", "year_tracked")], "latest_month",
+        F.coalesce("month_pct", F.lit(0.0)).alias("month_pct"))
     recent_rate = F.col("recent_tracked") * 100.0 / F.col("recent_leads")
     return j.select(
         "tenant", "recent_leads", "recent_tracked",

@@ -26,6 +26,6 @@ SELECT tenant, recent_leads, recent_tracked,
             ELSE 'red' END AS recent_band,
        window_leads, window_tracked,
        coalesce((CASE WHEN window_leads > 0 THEN (2 * 1000 * window_tracked + window_leads) // (2 * window_leads) END) / 10.0, 0.0) AS window_pct,
-       latest_month, month_pct, year_leads,
+       latest_month, coalesce(month_pct, 0) AS month_pct, year_leads,
        coalesce((CASE WHEN year_leads > 0 THEN (2 * 1000 * year_tracked + year_leads) // (2 * year_leads) END) / 10.0, 0.0) AS year_pct
 FROM j

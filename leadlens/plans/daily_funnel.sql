@@ -55,7 +55,7 @@ SELECT tenant, day, product, evaluations, attended, no_shows,
        CASE WHEN evaluations > 0
             THEN ((2000 * attended + evaluations) // (2 * evaluations)) / 10.0 END AS attendance_pct,
        closings,
-       CASE WHEN attended > 0
+       CASE WHEN attended > 0 AND closings > 0
             THEN ((2000 * closings + attended) // (2 * attended)) / 10.0 END AS conversion_pct,
        CAST(revenue AS DOUBLE) AS revenue
 FROM j

@@ -29,15 +29,15 @@ SNAPSHOT, FEED = 0, 1
 
 
 def snapshot_versions(deals: DataFrame) -> DataFrame:
-    """Snapshot rows as versions (op 'S', rank 0), exact repeats once."""
-    return once_per_row(deals).select(
+    """Snapshot rows as versions (op 'S', rank 0)."""
+    return deals.select(
         "deal_id", F.lit("S").alias("op"), F.lit(None).cast("long").alias("change_id"),
         F.col("updated_at").alias("time"), F.lit(SNAPSHOT).alias("rank"), *DEAL_COLUMNS)
 
 
 def feed_versions(deal_updates: DataFrame) -> DataFrame:
-    """Change-feed rows as versions (rank 1), exact repeats once."""
-    return once_per_row(deal_updates).select(
+    """Change-feed rows as versions (rank 1)."""
+    return deal_updates.select(
         "deal_id", "op", "change_id", F.col("changed_at").alias("time"),
         F.lit(FEED).alias("rank"), *DEAL_COLUMNS)
 
@@ -45,7 +45,8 @@ def feed_versions(deal_updates: DataFrame) -> DataFrame:
 def versions(deals: DataFrame, deal_updates: DataFrame) -> DataFrame:
     """All versions of every deal: deal_id, op, change_id, time, rank, deal columns.
 
-    ``rank`` is 0 for the snapshot and 1 for feed rows; exact repeats count once.
+    ``rank`` is 0 for the snapshot and 1 for feed rows.  Delivered copies stay: they
+    cannot change which version is the latest, so only a history removes them.
     """
     return snapshot_versions(deals).unionByName(feed_versions(deal_updates))
 
@@ -71,7 +72,7 @@ def deal_versions(deals: DataFrame, deal_updates: DataFrame) -> DataFrame:
 
     The window runs per deal over that deal's versions only.
     """
-    v = versions(deals, deal_updates)
+    v = once_per_row(versions(deals, deal_updates))
     order = Window.partitionBy("deal_id").orderBy(
         "time", "rank", F.coalesce(F.col("change_id"), F.lit(-1)))
     v = v.withColumn("version", F.row_number().over(order).cast("int")).withColumn(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlens import config
 from leadlens.functions import classify as C
+from leadlens.functions import labels as L
 from leadlens.functions.dates import (as_date, calendar_periods, date_between, days_before,
                                       ts_on_days, week_of_month)
 from leadlens.functions.numeric import plain_ratio, rate
@@ -118,8 +119,9 @@ def funnel_counts(appointments: DataFrame, deals: DataFrame, start: dt.date | No
 
 
 def with_funnel_rates(df: DataFrame) -> DataFrame:
+    """Rates of daily rows; a day without closings has no conversion rate."""
     return df.withColumn("attendance_pct", rate("attended", "evaluations")).withColumn(
-        "conversion_pct", rate("closings", "attended"))
+        "conversion_pct", F.when(F.col("closings") > 0, rate("closings", "attended")))
 
 
 def daily_funnel_exact(appointments: DataFrame, deals: DataFrame, as_of=config.DEFAULT_AS_OF,
@@ -140,6 +142,17 @@ def daily_funnel(appointments: DataFrame, deals: DataFrame, as_of=config.DEFAULT
     )
 
 
+def funnel_labels(funnel: DataFrame) -> DataFrame:
+    """Display labels of the daily funnel's rows in the clinics' local format."""
+    sold = F.when(F.col("revenue") > 0, F.col("revenue"))
+    ticket = F.when(F.col("closings") > 0, sold.cast("decimal(28,2)") / F.col("closings"))
+    return funnel.select(
+        "tenant", "day", "product", L.day_label("day").alias("day_label"),
+        L.rate_label("attendance_pct").alias("attendance_label"),
+        L.rate_label("conversion_pct").alias("conversion_label"),
+        L.short_money_label(ticket).alias("ticket_label"), L.money_label(sold).alias("revenue_label"))
+
+
 def _in_range(funnel: DataFrame, start, end) -> DataFrame:
     return funnel.filter(date_between("day", as_date(start), as_date(end)))
 

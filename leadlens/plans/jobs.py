@@ -28,6 +28,7 @@ from leadlens.plans import documents as DOC
 from leadlens.plans import funnel as FN
 from leadlens.plans import scorecard as SC
 from leadlens.plans import team as TM
+from leadlens.plans.refresh import kept_ad_metadata
 from leadlens.sources import store
 from leadlens.sources.tables import Lake
 
@@ -82,7 +83,8 @@ def commercial_refresh(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS
                                    order_by=("tenant", "role", "rank")),
         lambda: DOC.publish_report(daily, "coverage", d,
                                    days_before(d, config.COVERAGE_LOOKBACK_DAYS), d, root,
-                                   sections={"monthly": monthly, "causes": causes},
+                                   sections={"monthly": monthly.orderBy("tenant", "month"),
+                                             "causes": causes.orderBy("tenant", F.desc("leads"), "cause")},
                                    order_by=("tenant", "day")))
 
     leads.unpersist()
@@ -164,7 +166,8 @@ def weekly_ads_run(spark: SparkSession, folder: str, as_of=config.DEFAULT_AS_OF,
     root = store.output_root(spark, out, folder)
     lake = Lake(spark, folder, check=True)
     # The ad dataset feeds both documents; keep it for the second use.
-    daily = A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, d).persist(
+    daily = A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, d,
+                       metadata=kept_ad_metadata(spark, lake)).persist(
         StorageLevel.MEMORY_AND_DISK)
     weekly = SC.weekly_from_daily(daily, lake.ad_accounts, d)
     regression = CV.coverage_regression(lake.deals, d)

@@ -57,31 +57,26 @@ def range_sums(daily: DataFrame, ranges: list[tuple[str, dt.date, dt.date]],
         *[F.sum(c).cast("long").alias(c) for c in (*SUMMED, "recent_spend")])
 
 
-def as_of_sums(series: DataFrame, as_ofs: list[dt.date],
-               retention_days: int = config.AD_RETENTION_DAYS) -> DataFrame:
+def as_of_sums(series: DataFrame, as_ofs: list[dt.date]) -> DataFrame:
     """Per as-of date and ad: matured-window sums and recent spend.
 
-    ``series`` holds daily ad rows covering every as-of date's retained days.
-    An ad counts for an as-of date only when one of its retained days had
-    spend or leads (the ad dataset of that date keeps it).
+    ``series`` holds daily ad rows from the start of the earliest matured window on.  A day
+    enters the sums of the as-of dates at most three weeks after it.
     """
-    active_day = (F.col("spend") > 0) | (F.col("leads") > 0)
     entries = []
     for a in as_ofs:
-        retained = date_between("day", days_before(a, retention_days), a)
+        needed = date_between("day", days_before(a, config.MATURED_WINDOW_START_LAG), a)
         window = date_between("day", days_before(a, config.MATURED_WINDOW_START_LAG),
                               days_before(a, config.MATURED_WINDOW_END_LAG))
         recent = date_between("day", *_recent(a))
-        entries.append(F.when(retained, F.struct(
-            F.lit(a).alias("as_of"), active_day.alias("active"),
+        entries.append(F.when(needed, F.struct(
+            F.lit(a).alias("as_of"),
             *[F.when(window, F.col(c)).otherwise(0).alias(c) for c in SUMMED],
             F.when(recent, F.col("spend")).otherwise(0).alias("recent_spend"))))
     x = series.select(*AD_KEYS, F.explode(F.filter(F.array(*entries), lambda v: v.isNotNull()))
                       .alias("r")).select(*AD_KEYS, "r.*")
-    g = x.groupBy("as_of", *AD_KEYS).agg(
-        F.max("active").alias("active"),
+    return x.groupBy("as_of", *AD_KEYS).agg(
         *[F.sum(c).cast("long").alias(c) for c in (*SUMMED, "recent_spend")])
-    return g.filter("active").drop("active")
 
 
 def judge(sums: DataFrame, profile: ScorecardProfile, as_of: Column,
@@ -198,8 +193,8 @@ WEEKLY_COLUMNS = (
 def weekly_scorecards(series: DataFrame, as_ofs: list[dt.date]) -> DataFrame:
     """Weekly verdict lists for several as-of dates (column ``as_of``).
 
-    ``series`` must hold the daily rows of calibrated accounts' ads covering
-    the retained days of every as-of date.
+    ``series`` must hold the daily rows of calibrated accounts' ads from the start of
+    the earliest matured window on.
     """
     sums = as_of_sums(series, as_ofs)
     sums = sums.filter((F.col("recent_spend") > config.WEEKLY_RECENT_SPEND_ABOVE)

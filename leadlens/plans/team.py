@@ -50,7 +50,7 @@ def seller_monthly(crm_orders: DataFrame, as_of=config.DEFAULT_AS_OF,
     o = o.filter(F.col("seller").isNotNull()
                  & ~F.coalesce(F.lower("seller").rlike(HOUSE_SELLER_PATTERN), F.lit(False)))
     g = o.groupBy("tenant", "seller", "month").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),  # order ids are unique
         F.sum("total_price").cast("decimal(28,2)").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"))
     return keep_by_total(g, ["tenant", "seller"], "revenue", floor).select(
@@ -237,5 +237,5 @@ def approx_customers_monthly(crm_orders: DataFrame, relative_error: float = 0.02
     """Approximate distinct customers per seller and month over all valid orders."""
     o = valid_orders(crm_orders).filter(F.col("seller").isNotNull())
     return o.groupBy("tenant", "seller", "month").agg(
-        F.count_distinct("order_id").alias("orders"),
+        F.count("order_id").alias("orders"),
         F.approx_count_distinct("customer_id", relative_error).alias("customers"))

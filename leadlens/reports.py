@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 
 from leadlens import config
 from leadlens.functions.dates import as_date, days_before
+from leadlens.plans import actions as AC
 from leadlens.plans import ads as A
 from leadlens.plans import coverage as CV
 from leadlens.plans import deals as DL
 from leadlens.plans import funnel as FN
 from leadlens.plans import overview as OV
 from leadlens.plans import quality as QA
+from leadlens.plans import refresh as RF
+from leadlens.plans import revenue as RV
 from leadlens.plans import scorecard as SC
 from leadlens.plans import team as TM
 from leadlens.sources import store
+from leadlens.sources.deliveries import deliver
 from leadlens.sources.tables import Lake
 
 D0 = config.DEFAULT_AS_OF
@@ -42,19 +46,19 @@ def _publish(spark: SparkSession, df: DataFrame, name: str, as_of, out: str | No
 
 def evaluation_appointments(spark: SparkSession, folder: str) -> DataFrame:
     """Every appointment classified: quoted evaluation or not, its product, attended or missed."""
-    return FN.evaluation_appointments(Lake(spark, folder).appointments)
+    return FN.evaluation_appointments(Lake.of(spark, folder).appointments)
 
 
 def deal_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each converted deal with the products of its customer's evaluations that day."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return FN.deal_products(lake.deals, lake.appointments)
 
 
 def daily_funnel_frame(spark: SparkSession, folder: str, as_of=D0,
                        lookback_days: int = config.FUNNEL_LOOKBACK_DAYS) -> DataFrame:
     """Daily evaluation-to-sale funnel per tenant and product over [D - lookback, D]."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return FN.daily_funnel(lake.appointments, lake.deals, as_of, lookback_days)
 
 
@@ -66,8 +70,19 @@ def daily_funnel(spark: SparkSession, folder: str, as_of=D0,
     return _publish(spark, df, "daily_funnel", as_of, out, folder)
 
 
+def funnel_incremental_refresh(spark: SparkSession, folder: str, as_of=D0,
+                               out: str | None = None) -> DataFrame:
+    """The published daily funnel after the deal change feed, redoing only the days it touches."""
+    return RF.funnel_incremental_refresh(spark, folder, as_of, out)
+
+
+def funnel_labels(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Display labels of the daily funnel: weekday and date, rates, ticket and revenue."""
+    return FN.funnel_labels(daily_funnel_frame(spark, folder, as_of))
+
+
 def _funnel_exact(spark, folder, as_of):
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return FN.daily_funnel_exact(lake.appointments, lake.deals, as_of)
 
 
@@ -108,7 +123,7 @@ def funnel_stages(spark: SparkSession, folder: str, as_of=D0, start=None,
 
 def funnel_period_totals(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Funnel totals per tenant for every named calendar period around D, in one pass."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return FN.funnel_period_totals(lake.appointments, lake.deals, as_of)
 
 
@@ -121,13 +136,13 @@ def funnel_date_bounds(spark: SparkSession, folder: str, as_of=D0, start=None,
 
 def service_name_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every service name per tenant with how the evaluation and product rules read it."""
-    return FN.service_name_audit(Lake(spark, folder).appointments)
+    return FN.service_name_audit(Lake.of(spark, folder).appointments)
 
 
 def funnel_as_of(spark: SparkSession, folder: str,
                  moment: dt.datetime = dt.datetime(2026, 6, 30, 23, 59, 59)) -> DataFrame:
     """The daily funnel as known at ``moment`` (default: the end of June 2026)."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return DL.funnel_as_of(lake.appointments, lake.deals, lake.deal_updates, moment)
 
 
@@ -135,7 +150,7 @@ def funnel_as_of(spark: SparkSession, folder: str,
 
 def coverage_daily_frame(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Leads, tracked leads and coverage per tenant and creation day over [D-30, D]."""
-    return CV.coverage_daily(Lake(spark, folder).deals, as_of)
+    return CV.coverage_daily(Lake.of(spark, folder).deals, as_of)
 
 
 def coverage_daily(spark: SparkSession, folder: str, as_of=D0,
@@ -148,71 +163,88 @@ def coverage_daily(spark: SparkSession, folder: str, as_of=D0,
 def coverage_monthly(spark: SparkSession, folder: str, as_of=D0,
                      start=config.COVERAGE_YEAR_START) -> DataFrame:
     """Monthly tracking coverage per tenant from the start of the year to D."""
-    return CV.coverage_monthly(Lake(spark, folder).deals, as_of, start)
+    return CV.coverage_monthly(Lake.of(spark, folder).deals, as_of, start)
 
 
 def loss_causes(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Untracked leads of the last 30 days by likely cause, with each cause's share."""
-    return CV.loss_causes(Lake(spark, folder).deals, as_of)
+    return CV.loss_causes(Lake.of(spark, folder).deals, as_of)
 
 
 def coverage_kpis(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Coverage headline per tenant: recent complete week, whole window, latest month, year."""
-    deals = Lake(spark, folder).deals
+    deals = Lake.of(spark, folder).deals
     return CV.coverage_kpis(CV.coverage_daily(deals, as_of), CV.coverage_monthly(deals, as_of))
 
 
+def coverage_document(spark: SparkSession, folder: str, as_of=D0, out: str | None = None) -> DataFrame:
+    """Per tenant the daily and monthly coverage and the loss causes, published as a document."""
+    from leadlens.plans import documents as DOC
+    rows = CV.coverage_document(Lake.of(spark, folder).deals, as_of)
+    pub = DOC.publish_report(rows, "coverage_by_tenant", as_of, config.COVERAGE_YEAR_START, as_of,
+                             store.output_root(spark, out, folder))
+    return DOC.read_report(spark, pub.path, rows.schema)
+
+
 def coverage_regression(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Coverage of the last eight days against the week before, with a drop alert."""
-    return CV.coverage_regression(Lake(spark, folder).deals, as_of)
+    return CV.coverage_regression(Lake.of(spark, folder).deals, as_of)
 
 
 def coverage_breaks(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """First day of a sharp, lasting coverage drop per tenant (a broken integration)."""
-    return CV.coverage_breaks(Lake(spark, folder).deals, as_of)
+    return CV.coverage_breaks(Lake.of(spark, folder).deals, as_of)
 
 
 # Ads ----------------------------------------------------------------------
 
 def ad_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """One descriptive row per ad over its whole history: account, names, spend days."""
-    return A.ad_metadata(Lake(spark, folder).ad_spend)
+    return A.ad_metadata(Lake.of(spark, folder).ad_spend)
 
 
 def ad_media_daily(spark: SparkSession, folder: str, as_of=D0,
                    retention_days: int = config.AD_RETENTION_DAYS) -> DataFrame:
     """Spend (whole units) and started conversations per ad and day over the retained days."""
     d = as_date(as_of)
-    return A.ad_media_daily(Lake(spark, folder).ad_spend, days_before(d, retention_days), d)
+    return A.ad_media_daily(Lake.of(spark, folder).ad_spend, days_before(d, retention_days), d)
 
 
 def ad_lead_cohorts(spark: SparkSession, folder: str, as_of=D0,
                     retention_days: int = config.AD_RETENTION_DAYS) -> DataFrame:
     """Leads per ad and creation day with their later bookings, attendances and sales."""
     d = as_date(as_of)
-    return A.ad_lead_cohorts(Lake(spark, folder).deals, days_before(d, retention_days), d)
+    return A.ad_lead_cohorts(Lake.of(spark, folder).deals, days_before(d, retention_days), d)
 
 
 def creative_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct ad name mapped to the base creative it shows."""
-    return A.creative_keys(Lake(spark, folder).ad_spend)
+    return A.creative_keys(Lake.of(spark, folder).ad_spend)
 
 
 def ad_funnel_types(spark: SparkSession, folder: str) -> DataFrame:
     """Funnel type (form, message, other) of each ad from its campaign name."""
-    return A.ad_funnel_types(Lake(spark, folder).ad_spend)
+    return A.ad_funnel_types(Lake.of(spark, folder).ad_spend)
 
 
 def account_flags(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Per ad account: calibration of the cost limits, number of ads and recent spend."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return A.account_flags(lake.ad_accounts, lake.ad_spend, as_of)
 
 
-def ad_daily_frame(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+def ad_daily_frame(spark: SparkSession, folder: str, as_of=D0,
+                   retention_days: int = config.AD_RETENTION_DAYS) -> DataFrame:
     """The ad dataset for D: six daily measures per active ad with metadata and creative."""
-    lake = Lake(spark, folder)
-    return A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, as_of)
+    lake = Lake.of(spark, folder)
+    return A.ad_daily(lake.ad_spend, lake.ad_accounts, lake.deals, as_of, retention_days,
+                      metadata=RF.kept_ad_metadata(spark, lake))
+
+
+def ad_metadata_refresh(spark: SparkSession, folder: str, since: dt.datetime = config.AD_SYNC_SINCE,
+                        out: str | None = None) -> DataFrame:
+    """The kept table of all ads brought up to date from the newest sync, with each ad's change."""
+    return RF.ad_metadata_refresh(spark, folder, since, out)
 
 
 def ad_daily(spark: SparkSession, folder: str, as_of=D0, out: str | None = None) -> DataFrame:
@@ -225,7 +257,7 @@ def ad_series_document(spark: SparkSession, folder: str, as_of=D0,
                        out: str | None = None) -> DataFrame:
     """The packed ad dataset, published as a document with its header."""
     from leadlens.plans import documents as DOC
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     doc = A.ad_series_document(ad_daily_frame(spark, folder, as_of))
     DOC.publish_ad_dataset(doc, lake.ad_accounts, as_of, store.output_root(spark, out, folder))
     return doc
@@ -235,7 +267,7 @@ def ad_series_roundtrip(spark: SparkSession, folder: str, as_of=D0,
                         out: str | None = None) -> DataFrame:
     """The packed ad dataset written as a document and read back into daily rows."""
     from leadlens.plans import documents as DOC
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     doc = A.ad_series_document(ad_daily_frame(spark, folder, as_of))
     root = store.output_root(spark, out, folder)
     pub = DOC.publish_ad_dataset(doc, lake.ad_accounts, as_of, root)
@@ -246,18 +278,18 @@ def ad_series_roundtrip(spark: SparkSession, folder: str, as_of=D0,
 
 def ad_revenue(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Revenue of the leads each ad brought in the matured window, against its spend."""
-    return A.ad_revenue(ad_daily_frame(spark, folder, as_of), Lake(spark, folder).deals, as_of)
+    return A.ad_revenue(ad_daily_frame(spark, folder, as_of), Lake.of(spark, folder).deals, as_of)
 
 
 def unknown_ad_leads(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Leads whose ad id no ad-spend row of their tenant knows (dropped by the scorecard)."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return A.unknown_ad_leads(lake.deals, lake.ad_spend, as_of)
 
 
 def approx_ad_reach(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Leads (exact) and approximate distinct customers per ad over the retained days."""
-    return A.approx_ad_reach(Lake(spark, folder).deals, as_of)
+    return A.approx_ad_reach(Lake.of(spark, folder).deals, as_of)
 
 
 def ad_account_daily(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
@@ -272,11 +304,22 @@ def funnel_type_monthly(spark: SparkSession, folder: str, as_of=D0) -> DataFrame
 
 # Scorecards ---------------------------------------------------------------
 
+def _judged_days(spark: SparkSession, folder: str, as_of, start) -> DataFrame:
+    """The ad dataset from the start of the judged range or the recent days on.
+
+    A judged ad spent in its range, so the earlier days can't change which ads count.
+    """
+    d = as_date(as_of)
+    first = as_date(start) if start is not None else days_before(d, config.MATURED_WINDOW_START_LAG)
+    needed = max((d - first).days, config.RECENT_SPEND_DAYS)
+    return ad_daily_frame(spark, folder, d, min(needed, config.AD_RETENTION_DAYS))
+
+
 def scorecard(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
               account: str | None = None, funnel: str | None = None,
               min_spend: int = 100) -> DataFrame:
     """Per-ad totals, rates, cost per attendance and verdict over any range (default matured)."""
-    return SC.scorecard(ad_daily_frame(spark, folder, as_of), as_of, start, end, account,
+    return SC.scorecard(_judged_days(spark, folder, as_of, start), as_of, start, end, account,
                         funnel, min_spend)
 
 
@@ -284,7 +327,7 @@ def creative_scorecard(spark: SparkSession, folder: str, as_of=D0, start=None, e
                        account: str | None = None, funnel: str | None = None,
                        min_spend: int = 100) -> DataFrame:
     """The scorecard judged per creative, copies across ads and accounts summed first."""
-    return SC.creative_scorecard(ad_daily_frame(spark, folder, as_of), as_of, start, end,
+    return SC.creative_scorecard(_judged_days(spark, folder, as_of, start), as_of, start, end,
                                  account, funnel, min_spend)
 
 
@@ -319,10 +362,10 @@ def scorecard_presets(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
 
 
 def _weekly(spark: SparkSession, folder: str, as_ofs: list[dt.date]) -> DataFrame:
-    lake = Lake(spark, folder)
-    first = days_before(min(as_ofs), config.AD_RETENTION_DAYS)
+    lake = Lake.of(spark, folder)
+    first = days_before(min(as_ofs), config.MATURED_WINDOW_START_LAG)
     series = A.ad_series(lake.ad_spend, lake.ad_accounts, lake.deals, first, max(as_ofs),
-                         calibrated_only=True)
+                         calibrated_only=True, metadata=RF.kept_ad_metadata(spark, lake))
     return SC.weekly_scorecards(series, as_ofs)
 
 
@@ -339,6 +382,14 @@ def scorecard_backfill(spark: SparkSession, folder: str, as_of=D0, weeks: int =
                     "colour", "action")
 
 
+def ad_budget_moves(spark: SparkSession, folder: str, as_of=D0, out: str | None = None) -> DataFrame:
+    """The weekly verdicts as budget changes per ad, each added once to the action log."""
+    moves = AC.ad_budget_moves(weekly_scorecard(spark, folder, as_of), red_week_streaks(spark, folder, as_of))
+    log = f"{store.output_root(spark, out, folder)}/deliveries/budget_moves"
+    deliver(moves.withColumn("as_of", F.lit(as_date(as_of))), log, ["as_of", "tenant", "source_id"])
+    return moves
+
+
 def red_week_streaks(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Ads red for consecutive weeks up to D; two or more weeks means pause."""
     return SC.red_week_streaks(scorecard_backfill(spark, folder, as_of), as_of)
@@ -355,33 +406,64 @@ def report_changes(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
 
 def weekly_summary(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Weekly headline per calibrated account with its tenant's coverage alert."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return SC.weekly_summary(lake.ad_accounts, weekly_scorecard(spark, folder, as_of),
                              CV.coverage_regression(lake.deals, as_of), as_of)
 
 
+# Customers and revenue -----------------------------------------------------
+
+def offline_conversions(spark: SparkSession, folder: str, as_of=D0, start=None, end=None,
+                        out: str | None = None) -> DataFrame:
+    """Attendances and sales of tracked leads; those not delivered before go to the ad platform."""
+    d = as_date(as_of)
+    rows = AC.offline_conversions(Lake.of(spark, folder).deals,
+                                  days_before(d, AC.CONVERSION_DAYS) if start is None else start,
+                                  d if end is None else end)
+    deliver(rows, f"{store.output_root(spark, out, folder)}/deliveries/conversions", ["deal_id", "event"])
+    return rows
+
+
+def no_show_recovery(spark: SparkSession, folder: str, as_of=D0, days: int = AC.RECOVERY_DAYS) -> DataFrame:
+    """Customers to call: they missed an evaluation and have neither returned, rebooked nor bought."""
+    lake = Lake.of(spark, folder)
+    return AC.no_show_recovery(lake.appointments, lake.crm_orders, as_of, days)
+
+
+def revenue_reconciliation(spark: SparkSession, folder: str, as_of=D0, start=config.TEAM_START) -> DataFrame:
+    """Every deal and every order of the range, and how it stands in the other ledger."""
+    lake = Lake.of(spark, folder)
+    return RV.revenue_reconciliation(lake.deals, lake.appointments, lake.crm_orders, start, as_of)
+
+
+def acquisition_value(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
+    """Order revenue of new customers by months since their first lead and by its origin."""
+    lake = Lake.of(spark, folder)
+    return RV.acquisition_value(lake.deals, lake.crm_orders, as_of)
+
+
 # Team ---------------------------------------------------------------------
 
 def valid_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that count as sales, with the seller name cleaned."""
-    return TM.valid_orders(Lake(spark, folder).crm_orders)
+    return TM.valid_orders(Lake.of(spark, folder).crm_orders)
 
 
 def seller_monthly(spark: SparkSession, folder: str, as_of=D0,
                    start=config.TEAM_START) -> DataFrame:
     """Monthly orders, revenue and customers per seller reaching the revenue floor."""
-    return TM.seller_monthly(Lake(spark, folder).crm_orders, as_of, start)
+    return TM.seller_monthly(Lake.of(spark, folder).crm_orders, as_of, start)
 
 
 def sdr_monthly(spark: SparkSession, folder: str, as_of=D0, start=config.TEAM_START) -> DataFrame:
     """Monthly leads and outcomes per lead qualifier, by month of lead creation."""
-    return TM.sdr_monthly(Lake(spark, folder).deals, as_of, start)
+    return TM.sdr_monthly(Lake.of(spark, folder).deals, as_of, start)
 
 
 def evaluator_monthly(spark: SparkSession, folder: str, as_of=D0,
                       start=config.TEAM_START) -> DataFrame:
     """Monthly evaluations, attendances, conversions and revenue per evaluator."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return TM.evaluator_monthly(lake.appointments, lake.crm_orders, as_of, start)
 
 
@@ -416,7 +498,7 @@ def evaluator_leaderboard(spark: SparkSession, folder: str, as_of=D0, start=None
 
 def team_document_frame(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """Team report rows: per tenant and role, each kept person's monthly figures."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return TM.team_document(TM.seller_monthly(lake.crm_orders, as_of),
                             TM.sdr_monthly(lake.deals, as_of),
                             TM.evaluator_monthly(lake.appointments, lake.crm_orders, as_of))
@@ -434,39 +516,42 @@ def team_document(spark: SparkSession, folder: str, as_of=D0,
 
 def staff_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Staff whose raw names differ only in surrounding white space."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return TM.staff_name_variants(lake.deals, lake.appointments, lake.crm_orders)
 
 
 def approx_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct customers per seller and month over all valid orders."""
-    return TM.approx_customers_monthly(Lake(spark, folder).crm_orders)
+    return TM.approx_customers_monthly(Lake.of(spark, folder).crm_orders)
 
 
 # Change feed --------------------------------------------------------------
 
 def deal_merge_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Deals after applying the change feed: latest version wins, deletes remove."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return DL.deal_merge(lake.deals, lake.deal_updates)
 
 
 def deal_merge(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Merged deals, published as the new version of the deals table."""
+    """Merged deals, published as the new version of the deals table if they changed.
+
+    Reports read the merged table through ``lake.replacing(deals=...)``.
+    """
     base = f"{store.output_root(spark, out, folder)}/tables/deals"
-    store.publish_table(deal_merge_frame(spark, folder), base)
+    store.publish_table(deal_merge_frame(spark, folder), base, only_if_changed=True)
     return store.read_table_version(spark, base)
 
 
 def deal_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Version history of every deal with validity intervals."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return DL.deal_versions(lake.deals, lake.deal_updates)
 
 
 def cohort_restatement(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """How the matured window's ad cohorts change once the change feed is applied."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return DL.cohort_restatement(lake.deals, lake.deal_updates, as_of)
 
 
@@ -475,7 +560,7 @@ def cohort_restatement(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
 def tenant_monthly_overview(spark: SparkSession, folder: str, as_of=D0,
                             start=config.TEAM_START) -> DataFrame:
     """One monthly line per tenant over leads, tracking, evaluations, revenue and spend."""
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     return OV.tenant_monthly_overview(lake.deals, lake.appointments, lake.crm_orders,
                                       lake.ad_spend, as_of, start)
 
@@ -483,22 +568,22 @@ def tenant_monthly_overview(spark: SparkSession, folder: str, as_of=D0,
 def channel_funnel_monthly(spark: SparkSession, folder: str, as_of=D0,
                            start=config.TEAM_START) -> DataFrame:
     """Lead outcomes and revenue per acquisition channel, tenant and creation month."""
-    return OV.channel_funnel_monthly(Lake(spark, folder).deals, as_of, start)
+    return OV.channel_funnel_monthly(Lake.of(spark, folder).deals, as_of, start)
 
 
 def lead_maturation(spark: SparkSession, folder: str, as_of=D0) -> DataFrame:
     """How bookings and sales of a lead cohort accrue with lead age (0 to 30 days)."""
-    return OV.lead_maturation(Lake(spark, folder).deals, as_of)
+    return OV.lead_maturation(Lake.of(spark, folder).deals, as_of)
 
 
 def lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of days from lead to booked appointment."""
-    return OV.lead_time_quantiles(Lake(spark, folder).deals)
+    return OV.lead_time_quantiles(Lake.of(spark, folder).deals)
 
 
 def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile of the six raw tables: rows, NULLs, blanks, distinct values, repeats."""
-    return QA.raw_quality_profile(Lake(spark, folder))
+    return QA.raw_quality_profile(Lake.of(spark, folder))
 
 
 def raw_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -566,7 +651,7 @@ def no_show_risk(spark: SparkSession, folder: str, as_of=D0, out: str | None = N
     """Scores of the last 30 days' evaluations; the model is kept with its cutoff and AUC."""
     import logging
     from leadlens.plans import risk
-    lake = Lake(spark, folder)
+    lake = Lake.of(spark, folder)
     result = risk.train_and_score(lake.appointments, lake.deals, as_of)
     root = store.output_root(spark, out, folder)
     path = risk.save_model(spark, result, f"{root}/models/no_show")

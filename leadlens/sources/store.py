@@ -65,9 +65,9 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
-def source_tag(folder: str) -> str:
+def source_tag(folder) -> str:
     """A short, stable name for a source folder: its last part and a hash."""
-    clean = folder.rstrip("/")
+    clean = str(folder).rstrip("/")
     last = re.sub(r"[^A-Za-z0-9_.-]", "_", clean.rsplit("/", 1)[-1]) or "root"
     return f"{last}-{hashlib.sha1(clean.encode('utf-8')).hexdigest()[:10]}"
 
@@ -88,24 +88,30 @@ def output_root(spark: SparkSession, explicit: str | None = None,
     return f"{root}/{source_tag(source)}" if source else root
 
 
-def _has_map(t: T.DataType) -> bool:
-    if isinstance(t, T.MapType):
-        return True
-    if isinstance(t, T.ArrayType):
-        return _has_map(t.elementType)
-    if isinstance(t, T.StructType):
-        return any(_has_map(f.dataType) for f in t.fields)
-    return False
+def source_state(spark: SparkSession, path: str) -> str:
+    """Changes whenever files of ``path`` are added, removed or replaced."""
+    fs, p = _hadoop_fs(spark, path)
+    s = fs.getContentSummary(p)
+    return f"{s.getFileCount()}-{s.getLength()}-{fs.getFileStatus(p).getModificationTime()}"
+
+
+def source_identity(spark: SparkSession, path: str) -> str:
+    """Names a table that grows: a folder stays the same one, a replaced file does not."""
+    fs, p = _hadoop_fs(spark, path)
+    return source_state(spark, path) if fs.getFileStatus(p).isFile() else "folder"
+
+
 
 
 def fingerprint(df: DataFrame) -> str:
     """Order-independent content hash of a DataFrame (one distributed aggregate).
 
-    Map values (which cannot be hashed directly) enter as their JSON text.  The hash
-    passes over NULLs, so it also covers which columns are NULL.
+    The hash passes over NULLs, so it also covers which columns are NULL.  Lists, maps
+    and structs enter as their JSON text, which has their order and their NULLs.
     """
-    cols = [F.to_json(F.col(f.name)) if _has_map(f.dataType) else F.col(f.name)
-            for f in df.schema.fields]
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    cols = [F.to_json(F.col(f.name), {"ignoreNullFields": "false"}) if isinstance(f.dataType, nested)
+            else F.col(f.name) for f in df.schema.fields]
     h = F.xxhash64(*cols, *[F.col(f.name).isNull() for f in df.schema.fields]).cast("decimal(38,0)")
     r = df.select(h.alias("h")).agg(F.sum("h").alias("s"), F.count(F.lit(1)).alias("n")).first()
     s = int(r["s"] or 0)
@@ -155,6 +161,16 @@ def _mark_complete(spark: SparkSession, path: str) -> None:
     _write_small_file(spark, f"{path}/_COMPLETE", "complete\n")
 
 
+def note(spark: SparkSession, base: str, text: str) -> None:
+    """Leave an empty file named ``text`` beside the versions of a table."""
+    if not noted(spark, base, text):
+        _write_small_file(spark, f"{base}/_notes/{text}", "")
+
+
+def noted(spark: SparkSession, base: str, text: str) -> bool:
+    return _exists(spark, f"{base}/_notes/{text}")
+
+
 def publish_table(df: DataFrame, base: str, *, only_if_changed: bool = False,
                   partition_by: tuple[str, ...] = ()) -> Published:
     """Write ``df`` as the newest Parquet version of the table at ``base``."""

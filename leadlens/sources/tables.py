@@ -6,6 +6,8 @@ retyped column fails loudly at the source instead of deep inside a report.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "ad_accounts": _schema(
         ("account_id", _S), ("tenant", _S), ("account_name", _S), ("product_hint", _S),
         ("currency", _S), ("is_calibrated", _B), ("created_at", _TS)),
+    "appointment_changes": _schema(
+        ("change_id", _L), ("appointment_id", _L), ("tenant", _S), ("status_id", _I),
+        ("status_changed_at", _TS)),
 }
 
 # Columns each table promises never to be NULL.
@@ -64,7 +69,8 @@ MONEY = {
     "ad_spend": ("total_spent",),
 }
 
-RAW_TABLES = tuple(SCHEMAS)
+# The tables of every lake; the status history of appointments is an addition.
+RAW_TABLES = tuple(name for name in SCHEMAS if name != "appointment_changes")
 
 
 class SchemaMismatch(ValueError):
@@ -105,20 +111,42 @@ class Lake:
     reports make a ``Lake`` for each run, so a changed source never reads as NULLs.
     With ``tenant`` every table is limited to that clinic's rows, a filter the
     Parquet scan applies to its row groups.
+
+    ``reader`` gives a table by name and replaces the Parquet files, for example by those
+    of a warehouse; ``folder`` then only names the source.  Every report takes a ``Lake``
+    in place of a folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, check: bool = True,
-                 tenant: str | None = None):
+                 tenant: str | None = None,
+                 reader: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.folder = folder
         self.tenant = tenant
+        self.reader = reader
         self._check = check
         self._checked: set[str] = set()
 
+    @classmethod
+    def of(cls, spark: SparkSession, source: str | Lake) -> Lake:
+        """``source`` itself if it is a lake, else the lake of that folder."""
+        return source if isinstance(source, Lake) else cls(spark, source)
+
+    def replacing(self, **tables: DataFrame) -> Lake:
+        """This lake with some tables replaced, for example ``deals`` by its merged version."""
+        return Lake(self.spark, self.folder, tenant=self.tenant,
+                    reader=lambda name: tables[name] if name in tables else self.table(name))
+
+    def __str__(self) -> str:
+        return self.folder
+
     def table(self, name: str) -> DataFrame:
-        check = self._check and name not in self._checked
-        df = read_table(self.spark, self.folder, name, check=check)
-        self._checked.add(name)
+        if self.reader is not None:
+            df = self.reader(name)
+        else:
+            check = self._check and name not in self._checked
+            df = read_table(self.spark, self.folder, name, check=check)
+            self._checked.add(name)
         if self.tenant is not None:
             df = df.filter(F.col("tenant") == self.tenant)
         return df
@@ -146,3 +174,7 @@ class Lake:
     @property
     def ad_accounts(self) -> DataFrame:
         return self.table("ad_accounts")
+
+    @property
+    def appointment_changes(self) -> DataFrame:
+        return self.table("appointment_changes")

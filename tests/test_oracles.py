@@ -72,6 +72,14 @@ CASES = {
     "red_week_streaks": (R.red_week_streaks, {"weeks": 13}),
     "report_changes": (R.report_changes, {"weeks": 2}),
     "scorecard_presets": (R.scorecard_presets, {}),
+    "funnel_incremental_refresh": (R.funnel_incremental_refresh, {}),
+    "funnel_labels": (R.funnel_labels, {}),
+    "ad_metadata_refresh": (R.ad_metadata_refresh, {"since": config.AD_SYNC_SINCE}),
+    "ad_budget_moves": (R.ad_budget_moves, {"weeks": 13}),
+    "offline_conversions": (R.offline_conversions, {"start": days_before(D, 6)}),
+    "no_show_recovery": (R.no_show_recovery, {}),
+    "revenue_reconciliation": (R.revenue_reconciliation, {"start": YEAR}),
+    "acquisition_value": (R.acquisition_value, {}),
     "funnel_period_totals": (R.funnel_period_totals, {"funnel_start": dt.date(2025, 12, 1)}),
 }
 

@@ -16,7 +16,9 @@ def plan_text(df) -> str:
 WRITERS = {"daily_funnel", "coverage_daily", "ad_daily", "ad_series_document",
            "ad_series_roundtrip", "team_document", "deal_merge", "raw_ingest",
            "commercial_refresh", "weekly_ads_run", "funnel_env_refresh", "report_roundtrip",
-           "coverage_stream", "ad_media_stream", "deal_merge_stream", "no_show_risk"}
+           "coverage_stream", "ad_media_stream", "deal_merge_stream", "no_show_risk",
+           "funnel_incremental_refresh", "ad_metadata_refresh", "offline_conversions",
+           "ad_budget_moves", "coverage_document"}
 READERS = sorted(name for name, fn in vars(R).items()
                  if callable(fn) and not name.startswith("_") and name not in WRITERS
                  and getattr(fn, "__module__", "") == R.__name__)

@@ -74,7 +74,7 @@ def test_unmatched_deal_goes_to_outros_with_null_rates(spark):
     o = rows["Outros"]
     assert (o["closings"], o["revenue"], o["attendance_pct"], o["conversion_pct"]) == (
         2, 50.0, None, None)
-    assert rows["Lentes"]["conversion_pct"] == 0.0
+    assert rows["Lentes"]["attended"] == 1 and rows["Lentes"]["conversion_pct"] is None
 
 
 def test_null_product_evaluations_form_their_own_group(spark):
