@@ -40,6 +40,10 @@ TASK_BYTES = 32 << 20
 LEAST_TASKS = 16
 # Different n-grams that a task counts before it hands them on.
 COUNTED_NGRAMS = 2_000_000
+# Numbers of 64 bits in the bitmap of trusted ids.
+FILTER_WORDS = 1 << 18
+# A language's limit counts as much as that of all texts when it has so many different ones.
+LIMIT_TEXTS = 10
 
 
 def _pieces(texts: pa.Array, order: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -93,6 +97,12 @@ def _count(order: int):
     return count
 
 
+def _tasks(docs: DataFrame) -> int:
+    """How many tasks read the texts: few where they are small, as every task sends its n-grams."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return math.ceil(max(LEAST_TASKS, size / TASK_BYTES))
+
+
 def ngram_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Every n-gram of ``docs`` (``text``, ``trusted``) and its count in trusted ones, maybe 0.
 
@@ -103,39 +113,56 @@ def ngram_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
             .groupBy("gram").agg(F.sum("n").alias("n"), F.sum("n_odd").alias("n_odd")))
 
 
-def halves(counts: DataFrame) -> DataFrame:
-    """``gram``, ``p`` for texts with an even hash and ``p_odd`` for the others, each from the other half."""
-    even = kneser_ney(counts.select("gram", F.col("n_odd").alias("n")))
-    odd = kneser_ney(counts.select("gram", (F.col("n") - F.col("n_odd")).alias("n")))
-    return even.join(odd.withColumnRenamed("p", "p_odd"), "gram")
+def trusted_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is in ``known``; few others are shuffled.
+
+    A bitmap of hashes, whose size is fixed, is broadcast and stops most other texts.
+    """
+    key = F.xxhash64("doc_id")
+    word, bit = F.pmod(F.shiftright(key, 6), F.lit(FILTER_WORDS)), F.pmod(key, F.lit(64)).cast("int")
+    bits = (known.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("one"))
+            .groupBy("word").agg(F.bit_or("one").alias("bits")))
+    likely = texts.join(F.broadcast(bits), word == F.col("word")).where(F.getbit("bits", bit) == 1)
+    return likely.select(*texts.columns).join(known, "doc_id", "left_semi")
 
 
-def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
+def kneser_ney(counts: DataFrame, order: int = ORDER, columns: dict[str, str] | None = None) -> DataFrame:
     """``gram`` and ``p``, the probability of its last byte after those before it.
 
     ``counts`` has one row for each n-gram to be rated, with its count ``n`` (0 if it
     was never seen in training).  Lower orders count the different bytes before an n-gram.
+    Several models over the same n-grams are made together: ``columns`` names the count of
+    each and what its probability is called.
     """
+    columns = columns or {"n": "p"}
     if order == 0:
-        return counts.select("gram", F.lit(1 / 256).alias("p"))
+        return counts.select("gram", *[F.lit(1 / 256).alias(p) for p in columns.values()])
     lower = kneser_ney(counts.groupBy((F.col("gram") % 256 ** (order - 1)).alias("gram"))
-                       .agg(F.count_if(F.col("n") > 0).alias("n")), order - 1)
-    few = counts.agg(*[F.count_if(F.col("n") == i).alias(f"n{i}") for i in (1, 2, 3, 4)]).first()
-    n1, n2, n3, n4 = (max(1, x) for x in few)
-    share = n1 / (n1 + 2 * n2)
-    # Discounts for n-grams seen once, twice and more often; never more than the count.
-    discounts = [min(i, max(0.0, i - (i + 1) * share * after / before))
-                 for i, before, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    n = F.col("n")
-    discount = (F.when(n == 0, 0.0).when(n == 1, discounts[0]).when(n == 2, discounts[1])
-                .otherwise(discounts[2]))
+                       .agg(*[F.count_if(F.col(n) > 0).alias(n) for n in columns]), order - 1, columns)
+    few = counts.agg(*[F.count_if(F.col(n) == i).alias(f"{n}_{i}") for n in columns for i in (1, 2, 3, 4)]).first()
     same = Window.partitionBy(F.floor(F.col("gram") / 256))
-    rated = (counts.withColumn("d", discount)
-             .withColumn("total", F.sum("n").over(same)).withColumn("rest", F.sum("d").over(same))
-             .withColumn("suffix", F.col("gram") % 256 ** (order - 1)))
-    below = lower.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
-    return rated.join(below, "suffix").select("gram", F.when(F.col("total") == 0, F.col("lower")).otherwise(
-        (F.col("n") - F.col("d") + F.col("rest") * F.col("lower")) / F.col("total")).alias("p"))
+    rated, result = counts.withColumn("suffix", F.col("gram") % 256 ** (order - 1)), []
+    for name, p in columns.items():
+        n1, n2, n3, n4 = (max(1, few[f"{name}_{i}"]) for i in (1, 2, 3, 4))
+        share = n1 / (n1 + 2 * n2)
+        # Discounts for n-grams seen once, twice and more often; never more than the count.
+        discounts = [min(i, max(0.0, i - (i + 1) * share * after / before))
+                     for i, before, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        n = F.col(name)
+        discount = (F.when(n == 0, 0.0).when(n == 1, discounts[0]).when(n == 2, discounts[1])
+                    .otherwise(discounts[2]))
+        total, rest, below = F.col(f"{name}_total"), F.col(f"{name}_rest"), F.col(f"{p}_lower")
+        rated = rated.withColumn(f"{name}_total", F.sum(n).over(same)).withColumn(
+            f"{name}_rest", F.sum(discount).over(same))
+        result.append(F.when(total == 0, below).otherwise((n - discount + rest * below) / total).alias(p))
+    lower = lower.select(F.col("gram").alias("suffix"), *[F.col(p).alias(f"{p}_lower") for p in columns.values()])
+    return rated.join(lower, "suffix").select("gram", *result)
+
+
+def halves(counts: DataFrame) -> DataFrame:
+    """``gram``, ``p`` for texts with an even hash and ``p_odd`` for the others, each from the other half."""
+    return kneser_ney(counts.select("gram", "n_odd", (F.col("n") - F.col("n_odd")).alias("n_even")),
+                      columns={"n_odd": "p", "n_even": "p_odd"})
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -156,11 +183,20 @@ def _steps(values: np.ndarray) -> np.ndarray:
 
 
 def _pack(order: int, shards: int, salts: int):
-    """N-gram counts of runs of documents, packed by shard; the runs spread over the salts."""
+    """N-gram counts of runs of documents, packed by shard; the runs spread over the salts.
+
+    The ids of a run are sent once, in a row of their own without n-grams.
+    """
+    columns = ["shard", "salt", "piece", "n_even", "doc_ids", "text_keys", "grams", "runs", "docs", "counts"]
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = TaskContext.get().partitionId()
+        task, done = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for row, end, grams, number in _pieces(batch["text"], order):
+            keys = batch["text_key"].to_numpy()
+            # Texts with an even hash first, so one number tells which model rates which text.
+            by_half = np.argsort(keys & 1, kind="stable")
+            ids, keys, texts = batch["doc_id"].take(pa.array(by_half)), keys[by_half], batch["text"].take(pa.array(by_half))
+            for row, end, grams, number in _pieces(texts, order):
                 key, count = np.unique(grams << DOC_BITS | number, return_counts=True)
                 # Counts are kept in a byte; larger ones take several entries.
                 times = -(-count // 255)
@@ -170,18 +206,22 @@ def _pack(order: int, shards: int, salts: int):
                 shard = (key >> DOC_BITS) % shards
                 by_shard = np.argsort(shard, kind="stable")
                 edges = np.searchsorted(shard[by_shard], np.arange(shards + 1))
-                ids, texts = batch["doc_id"][row:end].to_pylist(), batch["text_key"][row:end].to_pylist()
-                salt += 1
+                piece, done = task << 32 | done, done + 1
+                about = [pa.array([(task + done) % salts], pa.int32()), pa.array([piece], pa.int64()),
+                         pa.array([int((keys[row:end] & 1 == 0).sum())], pa.int32())]
+                none = pa.nulls(1, pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([done % shards], pa.int32()), *about, pa.array([ids[row:end].to_pylist()], pa.list_(pa.int64())),
+                     pa.array([keys[row:end]], pa.list_(pa.int64())), none, none, none, none], columns)
+                unsent = pa.nulls(1, pa.list_(pa.int64()))
                 for s in np.flatnonzero(np.diff(edges)):
                     own = by_shard[edges[s]:edges[s + 1]]
                     different, runs = np.unique(key[own] >> DOC_BITS, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([s], pa.int32()), pa.array([salt % salts], pa.int32()),
-                         pa.array([ids], pa.list_(pa.int64())), pa.array([texts], pa.list_(pa.int64())),
+                        [pa.array([s], pa.int32()), *about, unsent, unsent,
                          *(pa.array([_squeezed(x)], pa.binary()) for x in (
                              _steps(different), runs.astype(np.uint32),
-                             _steps((key[own] & (PIECE_DOCS - 1)).astype(np.uint16)), small[own]))],
-                        ["shard", "salt", "doc_ids", "text_keys", "grams", "runs", "docs", "counts"])
+                             _steps((key[own] & (PIECE_DOCS - 1)).astype(np.uint16)), small[own]))], columns)
     return pack
 
 
@@ -210,18 +250,26 @@ def _add_up(packed: pa.Table, model: pa.Table) -> pa.Table:
     known, rated = known[order], rated[:, order]
     parts = []
     for i in range(packed.num_rows):
-        grams, runs, docs, counts = (_restored(packed[k][i].as_py(), t) for k, t in (
-            ("grams", np.int64), ("runs", np.uint32), ("docs", np.uint16), ("counts", np.uint8)))
-        docs = np.cumsum(docs, dtype=np.uint16)
-        ids, texts = packed["doc_ids"][i].values, packed["text_keys"][i].values
-        half = (texts.to_numpy() & 1)[docs]
-        log_p = rated[half, np.repeat(np.searchsorted(known, np.cumsum(grams)), runs)]
-        sums = [np.bincount(docs, w, minlength=len(ids)) for w in (log_p * counts, counts)]
-        parts.append(pa.table([ids, texts, *map(pa.array, sums)], _SUMS))
+        piece = packed["piece"][i].as_py()
+        if packed["grams"][i].as_py() is None:
+            ids, keys = packed["doc_ids"][i].values, packed["text_keys"][i].values
+            number, sums = np.arange(len(ids)), [pa.nulls(len(ids), pa.float64())] * 2
+        else:
+            grams, runs, docs, counts = (_restored(packed[k][i].as_py(), t) for k, t in (
+                ("grams", np.int64), ("runs", np.uint32), ("docs", np.uint16), ("counts", np.uint8)))
+            docs = np.cumsum(docs, dtype=np.uint16)
+            half = (docs >= packed["n_even"][i].as_py()).astype(int)
+            log_p = rated[half, np.repeat(np.searchsorted(known, np.cumsum(grams)), runs)]
+            sums = [np.bincount(docs, w) for w in (log_p * counts, counts)]
+            number = np.flatnonzero(sums[1])
+            sums = [pa.array(x[number]) for x in sums]
+            ids = keys = pa.nulls(len(number), pa.int64())
+        parts.append(pa.table([pa.array(np.full(len(number), piece)), pa.array(number), ids, keys, *sums], _SUMS))
     return pa.concat_tables(parts) if parts else _SUMS.empty_table()
 
 
-_SUMS = pa.schema({"doc_id": pa.int64(), "text_key": pa.int64(), "log_p": pa.float64(), "n": pa.float64()})
+_SUMS = pa.schema({"piece": pa.int64(), "number": pa.int64(), "doc_id": pa.int64(), "text_key": pa.int64(),
+                   "log_p": pa.float64(), "n": pa.float64()})
 
 
 def perplexities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
@@ -230,44 +278,50 @@ def perplexities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataF
     ``p`` of the model counts for texts with an even ``text_key``, ``p_odd`` for the others.
     """
     shards = max(1, math.ceil(model.count() / SHARD_NGRAMS))
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    salts = math.ceil(max(LEAST_TASKS, n_bytes / TASK_BYTES) / shards)
-    packed = docs.select("doc_id", "text_key", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _pack(order, shards, salts), "shard int, salt int, doc_ids array<long>, text_keys array<long>, "
-                                     "grams binary, runs binary, docs binary, counts binary")
+    tasks = _tasks(docs)
+    salts = math.ceil(tasks / shards)
+    packed = docs.coalesce(tasks).select("doc_id", "text_key", F.col("text").cast("binary").alias("text")).mapInArrow(
+        _pack(order, shards, salts), "shard int, salt int, piece long, n_even int, doc_ids array<long>, "
+                                     "text_keys array<long>, grams binary, runs binary, docs binary, counts binary")
     parts = (model.select("gram", F.log("p").alias("even"), F.log("p_odd").alias("odd"))
              .mapInArrow(_pack_model(shards), "shard int, model binary, even binary, odd binary")
              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
     return (packed.groupBy("shard", "salt").cogroup(parts.groupBy("shard", "salt"))
-            .applyInArrow(_add_up, "doc_id long, text_key long, log_p double, n double")
-            .where("n > 0").groupBy("doc_id", "text_key")
-            .agg(F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity")))
+            .applyInArrow(_add_up, "piece long, number long, doc_id long, text_key long, log_p double, n double")
+            .groupBy("piece", "number").agg(F.max("doc_id").alias("doc_id"), F.max("text_key").alias("text_key"),
+                                            F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"))
+            .where("perplexity is not null").select("doc_id", "text_key", "perplexity").distinct())
 
 
 def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) -> DataFrame:
     """``doc_id``, ``text_key``, ``lang``, ``perplexity``, ``limit`` and ``accepted`` of each document.
 
     ``trusted`` holds the ids of trusted documents; the models and the limits use all of
-    them.  A language's limit is that quantile of its trusted documents' perplexities; a
-    language without trusted documents gets the highest limit of all.  ``text_key`` is the
-    hash of the text.  Null and empty texts have no perplexity and are not accepted.  If no trusted
+    them.  A language's limit is that quantile of its trusted documents' perplexities, drawn
+    towards the quantile of all trusted documents the fewer different texts it has; without
+    any, it is the latter.  So one strange text can't open the filter for its language, but a
+    rare language loses texts that look like junk to the others.  ``text_key`` is the hash of the text.  Null and empty texts have no perplexity and are not accepted.  If no trusted
     document has text, nothing can be rated and every text is accepted.
     """
-    # Written first, so that Spark knows their size before it decides to shuffle the texts.
-    known = written(trusted.select(F.col("doc_id").cast("long").alias("doc_id"))
-                    .where("doc_id is not null").distinct(), "trusted").withColumn("trusted", F.lit(True))
+    known = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                         F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("text_key"))
-    flagged = texts.join(known, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
-    model = written(halves(written(ngram_counts(flagged), "ngrams")), "model")
+    # Texts are rated straight from the scan; only trusted ones are shuffled.
+    seen = texts.coalesce(_tasks(texts)).withColumn("trusted", F.lit(False)).unionByName(
+        trusted_texts(texts, known).withColumn("trusted", F.lit(True)))
+    model = written(halves(written(ngram_counts(seen), "ngrams")), "model")
     rated = written(perplexities(texts, model), "perplexities")
-    all_docs = flagged.drop("text").join(
-        rated, flagged["doc_id"].eqNullSafe(rated["doc_id"]) & (flagged["text_key"] == rated["text_key"]),
-        "left").select(flagged["doc_id"], flagged["text_key"], "lang", "trusted", "perplexity")
-    limits = (all_docs.where("trusted and perplexity is not null").groupBy("lang")
-              .agg(F.percentile_approx("perplexity", quantile, 10_000).alias("limit")))
-    highest = limits.agg(F.max("limit")).first()[0]
-    limit: Column = F.coalesce("limit", F.lit(highest if highest is not None else float("inf")))
-    return (all_docs.drop("trusted").join(limits.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
+    keys = texts.drop("text")
+    all_docs = keys.join(
+        rated, keys["doc_id"].eqNullSafe(rated["doc_id"]) & (keys["text_key"] == rated["text_key"]),
+        "left").select(keys["doc_id"], keys["text_key"], "lang", "perplexity")
+    good = written(all_docs.join(known, "doc_id", "left_semi").where("perplexity is not null"), "trusted")
+    bound = F.log(F.percentile_approx("perplexity", quantile, 10_000))
+    overall = good.agg(bound).first()[0]
+    overall = float("inf") if overall is None else overall
+    share = F.count_distinct("text_key") / (F.count_distinct("text_key") + LIMIT_TEXTS)
+    limits = good.groupBy("lang").agg(F.exp(share * bound + (1 - share) * overall).alias("limit"))
+    limit: Column = F.coalesce("limit", F.exp(F.lit(overall)))
+    return (all_docs.join(limits.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
             .select("doc_id", "text_key", "lang", "perplexity", limit.alias("limit"),
                     F.coalesce(F.col("perplexity") <= limit, F.lit(False)).alias("accepted")))
