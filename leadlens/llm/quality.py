@@ -114,7 +114,7 @@ def ngram_counts(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def trusted_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows of ``texts`` whose ``doc_id`` is in ``known``; few others are shuffled.
+    """The rows of ``texts`` whose ``doc_id`` is in ``known`` (once each); few others are shuffled.
 
     A bitmap of hashes, whose size is fixed, is broadcast and stops most other texts.
     """
@@ -123,7 +123,8 @@ def trusted_texts(texts: DataFrame, known: DataFrame) -> DataFrame:
     bits = (known.select(word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("one"))
             .groupBy("word").agg(F.bit_or("one").alias("bits")))
     likely = texts.join(F.broadcast(bits), word == F.col("word")).where(F.getbit("bits", bit) == 1)
-    return likely.select(*texts.columns).join(known, "doc_id", "left_semi")
+    # Spark would move a semi join before the filter; an inner one stays behind it.
+    return likely.select(*texts.columns).join(known, "doc_id")
 
 
 def kneser_ney(counts: DataFrame, order: int = ORDER, columns: dict[str, str] | None = None) -> DataFrame:
@@ -319,7 +320,8 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) ->
     bound = F.log(F.percentile_approx("perplexity", quantile, 10_000))
     overall = good.agg(bound).first()[0]
     overall = float("inf") if overall is None else overall
-    share = F.count_distinct("text_key") / (F.count_distinct("text_key") + LIMIT_TEXTS)
+    different = F.approx_count_distinct("text_key")
+    share = different / (different + LIMIT_TEXTS)
     limits = good.groupBy("lang").agg(F.exp(share * bound + (1 - share) * overall).alias("limit"))
     limit: Column = F.coalesce("limit", F.exp(F.lit(overall)))
     return (all_docs.join(limits.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
