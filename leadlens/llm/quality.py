@@ -8,6 +8,8 @@ reaches from one word into the next, so repeated words stand out, too.
 Counts are joined in shards, whose number grows with the model: the n-gram counts of
 neighbouring documents are packed together, split by n-gram, and joined with the log
 probabilities of that shard.  The sums of all shards give each document's perplexity.
+A fixed number of the most frequent n-grams, which make up most of any text, would only
+crowd the shards; every task has their log probabilities and adds these up itself.
 A document is accepted up to a limit for its language, which is set by a quantile of
 the trusted documents in that language.
 
@@ -40,6 +42,8 @@ TASK_BYTES = 32 << 20
 LEAST_TASKS = 16
 # Different n-grams that a task counts before it hands them on.
 COUNTED_NGRAMS = 2_000_000
+# The most frequent n-grams, rated where the text is read; they take 16 bytes each.
+FREQUENT_NGRAMS = 1 << 19
 # Numbers of 64 bits in the bitmap of trusted ids.
 FILTER_WORDS = 1 << 18
 # A language's limit counts as much as that of all texts when it has so many different ones.
@@ -183,12 +187,14 @@ def _steps(values: np.ndarray) -> np.ndarray:
     return np.diff(values, prepend=values.dtype.type(0))
 
 
-def _pack(order: int, shards: int, salts: int):
+def _pack(order: int, shards: int, salts: int, frequent: tuple[np.ndarray, np.ndarray]):
     """N-gram counts of runs of documents, packed by shard; the runs spread over the salts.
 
-    The ids of a run are sent once, in a row of their own without n-grams.
+    ``frequent`` has n-grams in order and their two log probabilities.  The ids of a run are
+    sent once, in a row of their own with the sums over frequent n-grams.
     """
-    columns = ["shard", "salt", "piece", "n_even", "doc_ids", "text_keys", "grams", "runs", "docs", "counts"]
+    known, rated = frequent
+    columns = ["shard", "salt", "piece", "n_even", "doc_ids", "text_keys", "log_p", "n", "grams", "runs", "docs", "counts"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, done = TaskContext.get().partitionId(), 0
@@ -199,6 +205,13 @@ def _pack(order: int, shards: int, salts: int):
             ids, keys, texts = batch["doc_id"].take(pa.array(by_half)), keys[by_half], batch["text"].take(pa.array(by_half))
             for row, end, grams, number in _pieces(texts, order):
                 key, count = np.unique(grams << DOC_BITS | number, return_counts=True)
+                even = int((keys[row:end] & 1 == 0).sum())
+                place = np.minimum(np.searchsorted(known, key >> DOC_BITS), len(known) - 1)
+                here = known[place] == key >> DOC_BITS
+                docs = key[here] & (PIECE_DOCS - 1)
+                log_p = rated[(docs >= even).astype(int), place[here]] * count[here]
+                sums = [pa.array([np.bincount(docs, w, end - row)], pa.list_(pa.float64())) for w in (log_p, count[here])]
+                key, count = key[~here], count[~here]
                 # Counts are kept in a byte; larger ones take several entries.
                 times = -(-count // 255)
                 last = np.cumsum(times) - 1
@@ -209,17 +222,17 @@ def _pack(order: int, shards: int, salts: int):
                 edges = np.searchsorted(shard[by_shard], np.arange(shards + 1))
                 piece, done = task << 32 | done, done + 1
                 about = [pa.array([(task + done) % salts], pa.int32()), pa.array([piece], pa.int64()),
-                         pa.array([int((keys[row:end] & 1 == 0).sum())], pa.int32())]
+                         pa.array([even], pa.int32())]
                 none = pa.nulls(1, pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([done % shards], pa.int32()), *about, pa.array([ids[row:end].to_pylist()], pa.list_(pa.int64())),
-                     pa.array([keys[row:end]], pa.list_(pa.int64())), none, none, none, none], columns)
-                unsent = pa.nulls(1, pa.list_(pa.int64()))
+                     pa.array([keys[row:end]], pa.list_(pa.int64())), *sums, none, none, none, none], columns)
+                unsent = [pa.nulls(1, pa.list_(kind)) for kind in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
                 for s in np.flatnonzero(np.diff(edges)):
                     own = by_shard[edges[s]:edges[s + 1]]
                     different, runs = np.unique(key[own] >> DOC_BITS, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([s], pa.int32()), *about, unsent, unsent,
+                        [pa.array([s], pa.int32()), *about, *unsent,
                          *(pa.array([_squeezed(x)], pa.binary()) for x in (
                              _steps(different), runs.astype(np.uint32),
                              _steps((key[own] & (PIECE_DOCS - 1)).astype(np.uint16)), small[own]))], columns)
@@ -254,7 +267,7 @@ def _add_up(packed: pa.Table, model: pa.Table) -> pa.Table:
         piece = packed["piece"][i].as_py()
         if packed["grams"][i].as_py() is None:
             ids, keys = packed["doc_ids"][i].values, packed["text_keys"][i].values
-            number, sums = np.arange(len(ids)), [pa.nulls(len(ids), pa.float64())] * 2
+            number, sums = np.arange(len(ids)), [packed[k][i].values for k in ("log_p", "n")]
         else:
             grams, runs, docs, counts = (_restored(packed[k][i].as_py(), t) for k, t in (
                 ("grams", np.int64), ("runs", np.uint32), ("docs", np.uint16), ("counts", np.uint8)))
@@ -273,24 +286,34 @@ _SUMS = pa.schema({"piece": pa.int64(), "number": pa.int64(), "doc_id": pa.int64
                    "log_p": pa.float64(), "n": pa.float64()})
 
 
-def perplexities(docs: DataFrame, model: DataFrame, order: int = ORDER) -> DataFrame:
+def perplexities(docs: DataFrame, model: DataFrame, order: int = ORDER,
+                 frequent: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``text_key`` and ``perplexity`` a byte of every text that is not empty.
 
     ``p`` of the model counts for texts with an even ``text_key``, ``p_odd`` for the others.
+    ``frequent`` lists at most FREQUENT_NGRAMS of its n-grams (``gram``) for all tasks.
     """
+    known, rated = np.full(1, -1), np.zeros((2, 1), np.float32)
+    if frequent is not None:
+        rows = (model.join(frequent.select("gram").limit(FREQUENT_NGRAMS), "gram")
+                .select("gram", F.log("p").cast("float").alias("even"), F.log("p_odd").cast("float").alias("odd"))).toArrow()
+        if len(rows):
+            by_gram = np.argsort(rows["gram"].to_numpy())
+            known = rows["gram"].to_numpy()[by_gram]
+            rated = np.array([rows["even"].to_numpy(), rows["odd"].to_numpy()])[:, by_gram]
     shards = max(1, math.ceil(model.count() / SHARD_NGRAMS))
     tasks = _tasks(docs)
     salts = math.ceil(tasks / shards)
     packed = docs.coalesce(tasks).select("doc_id", "text_key", F.col("text").cast("binary").alias("text")).mapInArrow(
-        _pack(order, shards, salts), "shard int, salt int, piece long, n_even int, doc_ids array<long>, "
-                                     "text_keys array<long>, grams binary, runs binary, docs binary, counts binary")
+        _pack(order, shards, salts, (known, rated)), "shard int, salt int, piece long, n_even int, doc_ids array<long>, "
+                                     "text_keys array<long>, log_p array<double>, n array<double>, grams binary, runs binary, docs binary, counts binary")
     parts = (model.select("gram", F.log("p").alias("even"), F.log("p_odd").alias("odd"))
              .mapInArrow(_pack_model(shards), "shard int, model binary, even binary, odd binary")
              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
     return (packed.groupBy("shard", "salt").cogroup(parts.groupBy("shard", "salt"))
             .applyInArrow(_add_up, "piece long, number long, doc_id long, text_key long, log_p double, n double")
             .groupBy("piece", "number").agg(F.max("doc_id").alias("doc_id"), F.max("text_key").alias("text_key"),
-                                            F.exp(-F.sum("log_p") / F.sum("n")).alias("perplexity"))
+                                            F.exp(-F.sum("log_p") / F.nullif(F.sum("n"), F.lit(0.0))).alias("perplexity"))
             .where("perplexity is not null").select("doc_id", "text_key", "perplexity").distinct())
 
 
@@ -310,8 +333,10 @@ def rate_quality(docs: DataFrame, trusted: DataFrame, quantile: float = 0.99) ->
     # Texts are rated straight from the scan; only trusted ones are shuffled.
     seen = texts.coalesce(_tasks(texts)).withColumn("trusted", F.lit(False)).unionByName(
         trusted_texts(texts, known).withColumn("trusted", F.lit(True)))
-    model = written(halves(written(ngram_counts(seen), "ngrams")), "model")
-    rated = written(perplexities(texts, model), "perplexities")
+    counts = written(ngram_counts(seen), "ngrams")
+    model = written(halves(counts), "model")
+    frequent = counts.orderBy(F.desc("n"), "gram").limit(FREQUENT_NGRAMS)
+    rated = written(perplexities(texts, model, frequent=frequent), "perplexities")
     keys = texts.drop("text")
     all_docs = keys.join(
         rated, keys["doc_id"].eqNullSafe(rated["doc_id"]) & (keys["text_key"] == rated["text_key"]),

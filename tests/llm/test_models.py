@@ -41,6 +41,10 @@ def test_packed_joins_give_the_plain_sum(spark, monkeypatch):
     p = {m["gram"]: m["p"] for m in model.collect()}
     got = {m["doc_id"]: m["perplexity"] for m in quality.perplexities(docs, model).collect()}
     assert set(got) == {row[0] for row in rows if row[1]}
+    # Where n-grams are rated makes no difference.
+    for some in (model.where("gram % 3 = 0"), model):
+        again = {m["doc_id"]: m["perplexity"] for m in quality.perplexities(docs, model, frequent=some).collect()}
+        assert again == pytest.approx(got, rel=1e-5)
     for doc_id, text, key in rows:
         if text:
             b = b"\n" * (quality.ORDER - 1) + text.encode()
