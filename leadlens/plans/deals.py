@@ -20,6 +20,7 @@ from leadlens.functions.dates import as_date, days_before, ntz_micros, ts_moment
 from leadlens.operators.dedupe import once_per_row
 from leadlens.plans import ads as A
 from leadlens.plans import funnel as FN
+from leadlens.sources.tables import SCHEMAS
 
 DEAL_COLUMNS = (
     "tenant", "customer_id", "employee_name", "created_at", "converted_at",
@@ -113,8 +114,8 @@ def deals_as_known(deals: DataFrame, deal_updates: DataFrame, moment: dt.datetim
     """Each deal as it was known at ``moment``.
 
     The latest version recorded by then; a deal created by then whose first
-    recorded version is later falls back to that first version.  Events after
-    the moment (a sale, a booked appointment) are hidden.
+    recorded version is later falls back to that first version, even if that is a
+    deletion.  A sale after the moment is hidden.
     """
     m = ts_moment(moment)
     v = versions(deals, deal_updates).filter(F.col("created_at") <= m)
@@ -124,25 +125,40 @@ def deals_as_known(deals: DataFrame, deal_updates: DataFrame, moment: dt.datetim
     micros = ntz_micros("time")
     order = F.struct(F.col("known"), F.when(F.col("known"), micros).otherwise(-micros),
                      F.col("rank"), F.coalesce(F.col("change_id"), F.lit(-1)))
-    payload = F.struct("op", *DEAL_COLUMNS)
+    payload = F.struct("op", "known", *DEAL_COLUMNS)
     w = v.groupBy("deal_id").agg(F.max_by(payload, order).alias("w")).select("deal_id", "w.*")
-    w = w.filter(F.col("op") != "D")
+    w = w.filter((F.col("op") != "D") | ~F.col("known"))
     return w.select(
         "deal_id", *[c for c in DEAL_COLUMNS if c not in ("converted_at",)],
         F.when(F.col("converted_at") <= m, F.col("converted_at")).alias("converted_at"))
 
 
-def appointments_as_known(appointments: DataFrame, moment: dt.datetime) -> DataFrame:
-    """Appointments booked by ``moment``; outcomes of later starts are not yet known."""
+def appointments_as_known(appointments: DataFrame, changes: DataFrame, moment: dt.datetime) -> DataFrame:
+    """Appointments booked by ``moment`` with the status the CRM showed then.
+
+    That is the latest change recorded by the moment, so an outcome that was entered or
+    corrected later doesn't show.  An appointment without any recorded change keeps its
+    status once it has started.
+    """
     m = ts_moment(moment)
-    a = appointments.filter(F.col("booked_at") <= m)
-    return a.withColumn("status_id", F.when(F.col("start_date") <= m, F.col("status_id")))
+    recorded = F.when(F.col("status_changed_at") <= m, F.struct("status_changed_at", "change_id"))
+    # A struct holds the status, as a cleared one is NULL; later changes have no order and drop out.
+    history = changes.groupBy("appointment_id").agg(
+        F.max_by(F.struct("status_id"), recorded).alias("then"), F.lit(True).alias("has_history"))
+    a = appointments.filter(F.col("booked_at") <= m).join(history, "appointment_id", "left")
+    status = F.when(F.col("has_history"), F.col("then.status_id")).when(F.col("start_date") <= m, F.col("status_id"))
+    return a.select(*[status.alias(c) if c == "status_id" else F.col(c) for c in appointments.columns])
 
 
-def funnel_as_of(appointments: DataFrame, deals: DataFrame, deal_updates: DataFrame,
-                 moment: dt.datetime,
-                 lookback_days: int = config.FUNNEL_LOOKBACK_DAYS) -> DataFrame:
-    """The daily funnel as it could have been computed at ``moment``."""
+def funnel_as_of(appointments: DataFrame, deals: DataFrame, deal_updates: DataFrame, moment: dt.datetime,
+                 lookback_days: int = config.FUNNEL_LOOKBACK_DAYS,
+                 appointment_changes: DataFrame | None = None) -> DataFrame:
+    """The daily funnel as it could have been computed at ``moment``.
+
+    Without ``appointment_changes``, an outcome shows as soon as its appointment has started.
+    """
     d = deals_as_known(deals, deal_updates, moment)
-    a = appointments_as_known(appointments, moment)
+    if appointment_changes is None:
+        appointment_changes = d.sparkSession.createDataFrame([], SCHEMAS["appointment_changes"])
+    a = appointments_as_known(appointments, appointment_changes, moment)
     return FN.daily_funnel(a, d, moment.date(), lookback_days)

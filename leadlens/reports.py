@@ -143,7 +143,8 @@ def funnel_as_of(spark: SparkSession, folder: str,
                  moment: dt.datetime = dt.datetime(2026, 6, 30, 23, 59, 59)) -> DataFrame:
     """The daily funnel as known at ``moment`` (default: the end of June 2026)."""
     lake = Lake.of(spark, folder)
-    return DL.funnel_as_of(lake.appointments, lake.deals, lake.deal_updates, moment)
+    return DL.funnel_as_of(lake.appointments, lake.deals, lake.deal_updates, moment,
+                           appointment_changes=lake.appointment_changes)
 
 
 # Coverage -----------------------------------------------------------------
