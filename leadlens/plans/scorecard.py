@@ -57,15 +57,16 @@ def range_sums(daily: DataFrame, ranges: list[tuple[str, dt.date, dt.date]],
         *[F.sum(c).cast("long").alias(c) for c in (*SUMMED, "recent_spend")])
 
 
-def as_of_sums(series: DataFrame, as_ofs: list[dt.date]) -> DataFrame:
+def as_of_sums(series: DataFrame, as_ofs: list[dt.date],
+               days: int = config.AD_RETENTION_DAYS) -> DataFrame:
     """Per as-of date and ad: matured-window sums and recent spend.
 
-    ``series`` holds daily ad rows from the start of the earliest matured window on.  A day
-    enters the sums of the as-of dates at most three weeks after it.
+    ``series`` holds daily ad rows.  An ad has a row for an as-of date if it has one in the
+    ``days`` up to it; the sums need no more than those of the matured window.
     """
     entries = []
     for a in as_ofs:
-        needed = date_between("day", days_before(a, config.MATURED_WINDOW_START_LAG), a)
+        needed = date_between("day", days_before(a, days), a)
         window = date_between("day", days_before(a, config.MATURED_WINDOW_START_LAG),
                               days_before(a, config.MATURED_WINDOW_END_LAG))
         recent = date_between("day", *_recent(a))
@@ -196,7 +197,8 @@ def weekly_scorecards(series: DataFrame, as_ofs: list[dt.date]) -> DataFrame:
     ``series`` must hold the daily rows of calibrated accounts' ads from the start of
     the earliest matured window on.
     """
-    sums = as_of_sums(series, as_ofs)
+    # Ads without spend in the sums are not judged, so older days are left out.
+    sums = as_of_sums(series, as_ofs, config.MATURED_WINDOW_START_LAG)
     sums = sums.filter((F.col("recent_spend") > config.WEEKLY_RECENT_SPEND_ABOVE)
                        | (F.col("spend") > config.WEEKLY_WINDOW_SPEND_ABOVE))
     return judge(sums, WEEKLY, F.col("as_of")).select("as_of", *WEEKLY_COLUMNS)
