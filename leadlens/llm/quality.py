@@ -34,9 +34,11 @@ from leadlens.llm.common import written
 # Bytes of an n-gram; with DOC_BITS for the number of a document, they have to fit into 63 bits.
 ORDER = 5
 SHARD_NGRAMS = 500_000
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 DOC_BITS = 14
 PIECE_DOCS = 1 << DOC_BITS
+# Rows taken from a batch at once, so that their reordered copy stays small.
+LOT_DOCS = 2048
 # Text whose n-grams one task joins with a shard; smaller tables are still split.
 TASK_BYTES = 32 << 20
 LEAST_TASKS = 16
@@ -90,7 +92,8 @@ def _count(order: int):
                 key, n = np.unique(grams << 2 | good[row:end][number], return_counts=True)
                 keys.append(key)
                 counts.append(n)
-                if sum(map(len, keys)) > COUNTED_NGRAMS:
+                # The first entry holds what was added up before.
+                if sum(map(len, keys[1:])) > COUNTED_NGRAMS // 4:
                     key, n = _added(keys, counts)
                     keys, counts = [key], [n]
                     if len(key) > COUNTED_NGRAMS // 2:
@@ -198,7 +201,7 @@ def _pack(order: int, shards: int, salts: int, frequent: tuple[np.ndarray, np.nd
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, done = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (whole.slice(i, LOT_DOCS) for whole in batches for i in range(0, len(whole), LOT_DOCS)):
             keys = batch["text_key"].to_numpy()
             # Texts with an even hash first, so one number tells which model rates which text.
             by_half = np.argsort(keys & 1, kind="stable")
