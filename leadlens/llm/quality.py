@@ -43,7 +43,7 @@ LOT_DOCS = 2048
 TASK_BYTES = 32 << 20
 LEAST_TASKS = 16
 # Different n-grams that a task counts before it hands them on.
-COUNTED_NGRAMS = 2_000_000
+COUNTED_NGRAMS = 1_000_000
 # The most frequent n-grams, rated where the text is read; they take 16 bytes each.
 FREQUENT_NGRAMS = 1 << 19
 # Numbers of 64 bits in the bitmap of trusted ids.
