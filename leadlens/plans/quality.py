@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,8 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
                           for c in df.columns])
         e = df.select(F.lit(name).alias("table_name"), F.inline(pairs))
         entries = e if entries is None else entries.unionByName(e)
-        r = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).agg(
+        numbered = df.toDF(*[f"column{i}" for i in range(len(df.columns))])
+        r = numbered.groupBy(*numbered.columns).agg(F.count(F.lit(1)).alias("n")).agg(
             (F.sum("n") - F.count(F.lit(1))).alias("repeated")).select(
             F.lit(name).alias("table_name"), "repeated")
         repeats = r if repeats is None else repeats.unionByName(r)
@@ -44,20 +45,14 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.when(F.coalesce(F.col("blank"), F.lit(False)), F.col("n")).otherwise(0))
         .alias("blank_count"),
         F.count("value").alias("distinct_count"))
-    zero = F.lit(None).cast("long")
-    per_col = per_col.select("*", zero.alias("repeated"))
-    rows = repeats.select("table_name", F.lit(None).cast("string").alias("column_name"),
-                          *[zero.alias(c) for c in ("row_count", "null_count", "blank_count",
-                                                    "distinct_count")], "repeated")
-    # One line per column plus one whole-row line per table (a handful of rows):
-    # spread the table's figure over its columns.
-    both = per_col.unionByName(rows).withColumn(
-        "repeated_rows", F.max("repeated").over(Window.partitionBy("table_name")))
-    return both.filter(F.col("column_name").isNotNull()).select(
+    # Every column has a line, also those of empty tables.
+    columns = repeats.sparkSession.createDataFrame(
+        [(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string")
+    return columns.join(per_col, ["table_name", "column_name"], "left").join(repeats, "table_name", "left").select(
         "table_name", "column_name",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-          for c in ("row_count", "null_count", "blank_count", "distinct_count",
-                    "repeated_rows")])
+          for c in ("row_count", "null_count", "blank_count", "distinct_count")],
+        F.coalesce("repeated", F.lit(0)).cast("long").alias("repeated_rows"))
 
 
 def raw_quality_profile(lake: Lake) -> DataFrame:

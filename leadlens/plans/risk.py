@@ -1,12 +1,12 @@
 """No-show risk of booked evaluations, learned from past outcomes with Spark ML.
 
 Every feature is known when the appointment is booked: the lead time and slot
-of the appointment, its product, the tenant's and the evaluator's past
-no-show rates (from training rows only), and the customer's history before
+of the appointment, its product, the no-show rates of the tenant and the
+evaluator up to the day before the booking, and the customer's history before
 the booking moment — earlier appointments and their outcomes, earlier leads
 and their origin.  The history comes from one running window per customer
 over a time-ordered union of events and booking moments, so no appointment is
-ever paired with another.
+ever paired with another.  The rates come from running sums over days.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens import config
@@ -91,40 +91,43 @@ def customer_history(rows: DataFrame, appointments: DataFrame, deals: DataFrame)
     return h.filter("kind = 1").drop("kind")
 
 
-def _smoothed(m, n, prior, own=None):
-    """Smoothed no-show rate from m misses in n rows; ``own`` leaves a row's own label out."""
-    if own is not None:
-        m, n = m - own, n - 1
-    return (m + F.lit(SMOOTHING) * prior) / (n + F.lit(SMOOTHING))
+def earlier_outcomes(rows: DataFrame, outcomes: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Outcomes (``name``_n) and misses (``name``_m) known before each day (``asked``) on which ``rows`` were booked.
 
+    Outcomes are summed by day first, so the running sum of a large tenant is over its days only.
+    """
+    known_on = F.greatest(F.to_date("start_date"), F.to_date("booked_at"))
+    days = (outcomes.select(*keys, known_on.alias("asked"), "label", F.lit(1).alias("one"))
+            .unionByName(rows.select(*keys, F.to_date("booked_at").alias("asked"), F.lit(0.0).alias("label"),
+                                     F.lit(0).alias("one")))
+            .where("asked is not null").groupBy(*keys, "asked").agg(F.sum("label").alias("m"), F.sum("one").alias("n")))
+    before = Window.partitionBy(*keys).orderBy("asked").rowsBetween(Window.unboundedPreceding, -1)
+    return days.select(*keys, "asked", F.sum("m").over(before).alias(f"{name}_m"),
+                       F.sum("n").over(before).alias(f"{name}_n"))
+
+
+def _smoothed(name: str, prior: Column) -> Column:
+    """No-show rate of the outcomes of ``name``, near ``prior`` where there are few."""
+    m, n = (F.coalesce(f"{name}_{x}", F.lit(0)) for x in "mn")
+    return (m + F.lit(SMOOTHING) * prior) / (n + F.lit(SMOOTHING))
 
-def features(rows: DataFrame, appointments: DataFrame, deals: DataFrame,
-             rates: DataFrame, employee_rates: DataFrame, overall: float,
-             leave_one_out: bool = False) -> DataFrame:
-    """Feature columns of ``rows``.
 
-    ``rates`` (tenant, tm, tn) and ``employee_rates`` (tenant, employee, em, en)
-    hold training misses and counts; training rows pass ``leave_one_out`` so
-    their own outcome does not enter their rate.
-    """
+def features(rows: DataFrame, outcomes: DataFrame, appointments: DataFrame, deals: DataFrame) -> DataFrame:
+    """Feature columns of ``rows``; ``outcomes`` are all evaluations whose outcome is known by now."""
     h = customer_history(rows, appointments, deals)
-    x = rows.join(h, "appointment_id", "left")
-    x = x.join(rates, "tenant", "left").join(employee_rates, ["tenant", "employee"], "left")
-    own = F.col("label") if leave_one_out else None
-    prior = F.lit(overall)
-    tenant_rate = F.when(F.col("tn").isNotNull(), _smoothed(F.col("tm"), F.col("tn"), prior, own))
-    x = x.withColumn("tenant_rate", tenant_rate)
-    x = x.withColumn("employee_rate", F.when(
-        F.col("en").isNotNull(),
-        _smoothed(F.col("em"), F.col("en"), F.coalesce(F.col("tenant_rate"), prior), own)))
+    x = rows.join(h, "appointment_id", "left").withColumn("asked", F.to_date("booked_at"))
+    for name, keys in (("overall", []), ("tenant", ["tenant"]), ("employee", ["tenant", "employee"])):
+        x = x.join(earlier_outcomes(rows, outcomes, keys, name), [*keys, "asked"], "left")
+    x = x.withColumn("tenant_rate", _smoothed("tenant", _smoothed("overall", F.lit(0.5))))
+    x = x.withColumn("employee_rate", _smoothed("employee", F.col("tenant_rate")))
     lead_days = F.greatest((_micros("start_date") - _micros("booked_at")) / 86400e6, F.lit(0.0))
     since_lead = (F.col("t") - F.col("last_lead_t")) / 86400e6
     cols = {
         "log_lead_days": F.log1p(lead_days),
         "same_day": (lead_days < 1).cast("double"),
         "hour": F.hour("start_date").cast("double"),
-        "tenant_rate": F.coalesce(F.col("tenant_rate"), F.lit(overall)),
-        "employee_rate": F.coalesce(F.col("employee_rate"), F.col("tenant_rate"), F.lit(overall)),
+        "tenant_rate": F.col("tenant_rate"),
+        "employee_rate": F.col("employee_rate"),
         "prior_appointments": F.log1p(F.col("prior_appointments")),
         "prior_missed": F.col("prior_missed").cast("double"),
         "prior_attended": F.col("prior_attended").cast("double"),
@@ -167,13 +170,8 @@ def train_and_score(appointments: DataFrame, deals: DataFrame,
 
     stats = train_rows.agg(F.avg("label").alias("r")).first()
     overall = float(stats["r"] or 0.0)
-    rates = train_rows.groupBy("tenant").agg(F.sum("label").alias("tm"),
-                                             F.count(F.lit(1)).alias("tn"))
-    emp = train_rows.groupBy("tenant", "employee").agg(F.sum("label").alias("em"),
-                                                       F.count(F.lit(1)).alias("en"))
-
-    train = features(train_rows, appointments, deals, rates, emp, overall, leave_one_out=True)
-    score = features(score_rows, appointments, deals, rates, emp, overall)
+    train = features(train_rows, rows, appointments, deals)
+    score = features(score_rows, rows, appointments, deals)
     names = [c for c in train.columns if c not in FEATURES_EXCLUDED]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import data_dir
 from leadlens import reports as R
+from leadlens.plans.quality import column_profile
 
 
 def plan_text(df) -> str:
@@ -61,3 +62,11 @@ def test_tenant_filter_reaches_the_scan(spark):
     df = FN.daily_funnel(lake.appointments, lake.deals)
     assert "EqualTo(tenant,odonto_vedesa)" in plan_text(df)
     assert {r["tenant"] for r in df.collect()} == {"odonto_vedesa"}
+
+
+def test_column_profile_has_a_line_for_each_column_of_an_empty_table(spark):
+    full = spark.createDataFrame([(1, "a"), (1, "a"), (None, " ")], "n long, s string")
+    got = column_profile({"full": full, "empty": full.where("false")}).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("empty", "n", 0, 0, 0, 0, 0), ("empty", "s", 0, 0, 0, 0, 0),
+        ("full", "n", 3, 1, 0, 1, 1), ("full", "s", 3, 0, 1, 2, 1)]

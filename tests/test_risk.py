@@ -36,22 +36,36 @@ def test_scores_are_probabilities_with_quality(spark, scratch_dir):
     assert len(kept) == 1
 
 
-def test_outcome_of_the_row_is_not_a_feature(spark):
-    folder = data_dir("sf0.01")
-    lake = Lake(spark, folder)
-    rows = risk.labelled_evaluations(lake.appointments).orderBy("appointment_id").limit(200)
-    rates = spark.createDataFrame([], "tenant string, tm double, tn long")
-    emp = spark.createDataFrame([], "tenant string, employee string, em double, en long")
-    a = risk.features(rows, lake.appointments, lake.deals, rates, emp, 0.3)
-    # Flip the outcome of the scored rows in the appointments table itself.
-    ids = [r["appointment_id"] for r in rows.select("appointment_id").collect()]
-    flipped_appts = lake.appointments.withColumn(
-        "status_id", F.when(F.col("appointment_id").isin(ids),
-                            F.when(F.col("status_id") == 5, 6).otherwise(5))
-        .otherwise(F.col("status_id")))
-    b = risk.features(risk.labelled_evaluations(flipped_appts).filter(
-        F.col("appointment_id").isin(ids)), flipped_appts, lake.deals, rates, emp, 0.3)
-    cols = [c for c in a.columns if c != "label"]
-    ra = sorted(tuple(r) for r in a.select(*cols).collect())
-    rb = sorted(tuple(r) for r in b.select(*cols).collect())
-    assert ra == rb
+def test_outcomes_after_the_booking_are_not_features(spark):
+    lake = Lake(spark, data_dir("sf0.01"))
+    every = risk.labelled_evaluations(lake.appointments)
+    middle = every.select(F.expr("percentile_approx(unix_date(to_date(booked_at)), 0.5)").alias("day")).first()["day"]
+    moment = F.date_from_unix_date(F.lit(middle))
+    booked = every.where((F.to_date("booked_at") <= moment) & (F.to_date("start_date") >= moment))
+    ids = [r["appointment_id"] for r in booked.select("appointment_id").collect()]
+    assert len(ids) >= 20
+    # Turn around every outcome from that day on, those of the rows themselves, too.
+    turned = lake.appointments.withColumn("status_id", F.when(
+        (F.to_date("start_date") >= moment) & F.col("status_id").isin(5, 6, 8),
+        F.when(F.col("status_id") == 5, 6).otherwise(5)).otherwise(F.col("status_id")))
+
+    def features(appointments, of=F.col("appointment_id").isin(ids)):
+        outcomes = risk.labelled_evaluations(appointments)
+        found = risk.features(outcomes.where(of), outcomes, appointments, lake.deals).drop("label")
+        return sorted(tuple(r) for r in found.collect())
+
+    assert features(lake.appointments) == features(turned)
+    later = F.to_date("booked_at") > F.date_add(moment, 5)
+    assert features(lake.appointments, later) != features(turned, later)
+
+
+def test_rates_count_the_days_before_a_booking(spark):
+    rows = spark.createDataFrame(
+        [("a", "2024-01-01", "2024-01-02", 1.0), ("a", "2024-01-02", "2024-01-05", 0.0), ("b", "2024-01-03", "2024-01-03", 1.0),
+         ("a", "2024-01-03", "2024-01-04", 1.0), ("a", "2024-01-06", "2024-01-07", 0.0), ("a", None, "2024-01-01", 0.0)],
+        "tenant string, booked_at string, start_date string, label double")
+    got = risk.earlier_outcomes(rows, rows, ["tenant"], "t").collect()
+    got = {(r["tenant"], str(r["asked"])): (r["t_m"] or 0, r["t_n"] or 0) for r in got}
+    assert got["a", "2024-01-01"] == (0, 0) and got["a", "2024-01-02"] == (0, 1)
+    assert got["a", "2024-01-03"] == (1, 2) and got["a", "2024-01-06"] == (2, 4)
+    assert got["b", "2024-01-03"] == (0, 0)
