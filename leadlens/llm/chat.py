@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "<s>", "</s>"
 ANSWERS = "assistant"
+# Characters of the blocks in which long transcripts are read.
+BLOCK = 1024
 
 
 def escape(text: Column) -> Column:
@@ -95,19 +97,32 @@ def transcripts(events: DataFrame) -> DataFrame:
     ).select("conv_id", F.array_join("turns.text", "").alias("formatted"), "loss")
 
 
+def _under_mask(blocks: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` of a text in blocks; only blocks that hold some are read."""
+    first = F.floor(start / BLOCK)
+    around = F.array_join(F.slice(blocks, (first + 1).cast("int"), (F.floor(end / BLOCK) - first + 1).cast("int")), "")
+    return F.substr(around, (start - first * BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+
 def read_back(formatted: DataFrame) -> DataFrame:
-    """``turns`` (role, text) and ``trained`` (the texts under the loss mask) of each transcript."""
+    """``turns`` (role, text) and ``trained`` (the texts under the loss mask) of each transcript.
+
+    The texts under the mask are cut out of ``formatted`` by their offsets.
+    """
     parts = F.split("formatted", CLOSE)
     turns = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda t: F.struct(
         _plain_role(F.substring_index(F.substr(t, F.lit(len(OPEN) + 1)), "\n", 1)).alias("role"),
         unescape(F.substr(t, F.instr(t, "\n") + 1)).alias("text")))
-    return formatted.withColumn("turns", turns).withColumn(
-        "trained", F.transform("loss", lambda s: F.element_at("turns", s["turn"] + 1)["text"]))
+    blocks = F.regexp_extract_all("formatted", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    # Spans and blocks meet as values of one struct, so the text is cut into blocks once.
+    return formatted.withColumn("turns", turns).withColumn("trained", F.get(F.transform(
+        F.array(F.struct(blocks.alias("blocks"), "loss")), lambda whole: F.transform(
+            whole["loss"], lambda s: unescape(_under_mask(whole["blocks"], s["start"], s["end"])))), F.lit(0)))
 
 
-def transcript_digests(events: DataFrame) -> DataFrame:
-    """Checksums of what a reader of the transcripts gets, one row a conversation."""
-    read = read_back(transcripts(events))
+def transcript_digests(formatted: DataFrame) -> DataFrame:
+    """Checksums of what a reader of ``transcripts`` gets, one row a conversation."""
+    read = read_back(formatted)
     told = F.array_join(F.transform("turns", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     trained = F.array_join("trained", "")

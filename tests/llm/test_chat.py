@@ -2,6 +2,8 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from leadlens.llm import chat
 
 EVENTS = "conv_id long, message long, seq long, kind string, role string, text string, turns string"
@@ -34,7 +36,7 @@ def test_control_strings_come_back_unchanged(spark):
         spans = [r["formatted"][s["start"]:s["end"]] for s in r["loss"]]
         assert [s.replace("&lt;", "<").replace("&amp;", "&") for s in spans] == r["trained"]
         assert r["formatted"].count("</s>") == len(own)
-    for r in chat.transcript_digests(events).collect():
+    for r in chat.transcript_digests(chat.transcripts(events)).collect():
         own = [x for x in rows if x[0] == r["conv_id"]]
         told = "".join(f"{x[4]}\n{x[5]}\n" for x in own)
         trained = "".join(x[5] for x in own if x[4] == "assistant")
@@ -44,4 +46,14 @@ def test_control_strings_come_back_unchanged(spark):
 
 
 def test_empty_log(spark):
-    assert chat.transcript_digests(frame(spark, [])).count() == 0
+    assert chat.transcript_digests(chat.transcripts(frame(spark, []))).count() == 0
+
+
+def test_trained_texts_are_cut_out_by_the_offsets_of_the_mask(spark):
+    texts = ["a&b" * 700, "", "é🙂<" * 1024, "x" * 1024, "short"]
+    formatted = chat.transcripts(frame(spark, [(1, i, i, "delta", "assistant", t) for i, t in enumerate(texts)]))
+    assert chat.read_back(formatted).first()["trained"] == texts
+    shifted = formatted.withColumn("loss", F.transform("loss", lambda s: F.struct(
+        s["turn"].alias("turn"), (s["start"] - 1).alias("start"), (s["end"] - 1).alias("end"))))
+    digests = [chat.transcript_digests(x).first() for x in (formatted, shifted)]
+    assert digests[0]["turns_sha256"] == digests[1]["turns_sha256"] and digests[0]["loss_sha256"] != digests[1]["loss_sha256"]
