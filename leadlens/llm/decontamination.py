@@ -127,8 +127,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                         F.lit(None).cast("array<string>").alias("items"))
     for b in range(blocks):
         own = [(r["item_id"], r["text"].encode()) for r in items.where(block == b).collect()]
-        state = state.mapInArrow(_scan(own, window), _STATE)
+        scan = _scan(own, window)
         if b < blocks - 1:
-            state = written(state, "scanned")
-    return state.mapInArrow(_spans, "doc_id long, n_words long, n_hit long, items array<string>, "
-                                    "spans array<struct<start: long, end: long>>")
+            state = written(state.mapInArrow(scan, _STATE), "scanned")
+    # The last scan and the spans share one Python worker; two maps would keep two for each task.
+    return state.mapInArrow(lambda batches: _spans(scan(batches)),
+                            "doc_id long, n_words long, n_hit long, items array<string>, "
+                            "spans array<struct<start: long, end: long>>")
