@@ -41,7 +41,9 @@ BITMAP_WORDS = 8
 # Smallest entries that a set names, so that a pair is made at one of its common entries only.
 FIRST_ENTRIES = 8
 # Shingles of one hash range that a task handles.
-RANGE_SHINGLES = 4_000_000
+RANGE_SHINGLES = 1_000_000
+# Lots in which the shingles of a range are compared.
+SHARE_STEPS = 16
 
 
 def least_overlap(n):
@@ -101,7 +103,7 @@ def _small(batch: pa.RecordBatch, rows: int = 10_000) -> Iterator[pa.RecordBatch
 
 def _prefixes(batch: pa.RecordBatch) -> dict[int, np.ndarray]:
     """The smallest hashes of every different set of texts."""
-    return {set_key(s): s[:len(s) - least_overlap(len(s)) + extension(len(s))]
+    return {set_key(s): s[:len(s) - least_overlap(len(s)) + extension(len(s))].copy()
             for _, s in shingle_sets(batch["text"]) if len(s)}
 
 
@@ -152,30 +154,34 @@ def _deal(ranges: int, read: Callable[[pa.RecordBatch], dict[int, np.ndarray]]):
 
 
 def _share(table: pa.Table) -> pa.Table:
-    """For every set, how many of its shingles in this range another set holds as well."""
-    keys, counts, shingles, owners = [], [], [], []
-    for k, known, s, o in zip(*(table[c].to_pylist() for c in ("keys", "known", "shingles", "owners"))):
-        k = np.frombuffer(k, np.int64)
-        if known:
-            keys.append(k)
-            counts.append(np.frombuffer(known, np.int64))
-        else:
-            shingles.append(np.frombuffer(s, np.uint32))
-            owners.append(k[np.frombuffer(o, np.uint16)])
-    if shingles:
-        s, o = np.concatenate(shingles), np.concatenate(owners)
+    """For every set, how many of its shingles in this range another set holds as well.
+
+    The shingles are compared in SHARE_STEPS lots, so that beside the packed range only
+    a small part of it is held unpacked.
+    """
+    names, known, shingles, owners = (
+        [np.frombuffer(v.as_buffer(), kind) if v.as_buffer().size else np.zeros(0, kind) for v in table[c]]
+        for c, kind in (("keys", np.int64), ("known", np.int64), ("shingles", np.uint32), ("owners", np.uint16)))
+    keys = np.unique(np.concatenate(names)) if names else np.zeros(0, np.int64)
+    places = [np.searchsorted(keys, k).astype(np.int32) for k in names]
+    total = np.zeros(len(keys), np.int64)
+    for at, n in zip(places, known):
+        if len(n):
+            total[at] += n
+    for lot in range(SHARE_STEPS):
+        chosen = [np.flatnonzero(s % SHARE_STEPS == lot) for s in shingles]
+        s = np.concatenate([x[c] for x, c in zip(shingles, chosen)]) if chosen else np.zeros(0, np.uint32)
+        if not len(s):
+            continue
+        o = np.concatenate([at[x[c]] for at, x, c in zip(places, owners, chosen)])
         order = np.argsort(s, kind="stable")
         s, o = s[order], o[order]
-        starts = np.flatnonzero(np.r_[True, s[1:] != s[:-1]]) if len(s) else np.zeros(0, np.int64)
-        if len(starts):
-            # A shingle is shared if it came from a batch with several of its sets (key 0) or from two sets.
-            least, most = np.minimum.reduceat(o, starts), np.maximum.reduceat(o, starts)
-            shared = np.repeat((least != most), np.diff(np.r_[starts, len(s)])) & (o != 0)
-            k, n = np.unique(o[shared], return_counts=True)
-            keys.append(k)
-            counts.append(n)
-    return pa.table({"set_key": np.concatenate(keys) if keys else np.zeros(0, np.int64),
-                     "shared": np.concatenate(counts).astype(np.int64) if keys else np.zeros(0, np.int64)})
+        starts = np.flatnonzero(np.r_[True, s[1:] != s[:-1]])
+        # A shingle is shared if it came from a batch with several of its sets (key 0) or from two sets.
+        several = np.minimum.reduceat(o, starts) != np.maximum.reduceat(o, starts)
+        total += np.bincount(o[np.repeat(several, np.diff(np.r_[starts, len(s)]))], minlength=len(keys))
+    found = (total > 0) & (keys != 0)
+    return pa.table({"set_key": keys[found], "shared": total[found]})
 
 
 def describe(docs: DataFrame) -> DataFrame:

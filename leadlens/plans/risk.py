@@ -7,11 +7,15 @@ the booking moment — earlier appointments and their outcomes, earlier leads
 and their origin.  The history comes from one running window per customer
 over a time-ordered union of events and booking moments, so no appointment is
 ever paired with another.  The rates come from running sums over days.
+
+Features are computed once, for training and scored rows together, and kept in
+the shared folder; training, evaluation and the scores all read them there.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,6 +31,7 @@ from leadlens.functions import classify as C
 from leadlens.functions.dates import as_date, days_before, ntz_micros
 from leadlens.functions.text import strip_unicode
 from leadlens.operators.dedupe import once_per_key
+from leadlens.sources.store import shared_dir
 
 SCORE_DAYS = 30
 # Pseudo-count pulling small groups' no-show rate towards the overall rate.
@@ -112,12 +117,23 @@ def _smoothed(name: str, prior: Column) -> Column:
     return (m + F.lit(SMOOTHING) * prior) / (n + F.lit(SMOOTHING))
 
 
+def known_rates(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``earlier_outcomes`` of each evaluator, their tenant and all tenants, side by side."""
+    named = F.col("tenant").isNotNull() & F.col("employee").isNotNull()
+    each = earlier_outcomes(rows, outcomes, ["tenant", "employee"], "employee")
+    each = each.withColumns({c: F.when(named, F.col(c)) for c in ("employee_m", "employee_n")})
+    return (each.join(earlier_outcomes(rows, outcomes, ["tenant"], "tenant"), ["tenant", "asked"], "left")
+            .join(earlier_outcomes(rows, outcomes, [], "overall"), "asked", "left"))
+
+
 def features(rows: DataFrame, outcomes: DataFrame, appointments: DataFrame, deals: DataFrame) -> DataFrame:
     """Feature columns of ``rows``; ``outcomes`` are all evaluations whose outcome is known by now."""
     h = customer_history(rows, appointments, deals)
-    x = rows.join(h, "appointment_id", "left").withColumn("asked", F.to_date("booked_at"))
-    for name, keys in (("overall", []), ("tenant", ["tenant"]), ("employee", ["tenant", "employee"])):
-        x = x.join(earlier_outcomes(rows, outcomes, keys, name), [*keys, "asked"], "left")
+    x = rows.join(h, "appointment_id", "left")
+    # Rows are many and wide, so they meet all rates in one join.
+    rates = known_rates(rows, outcomes).withColumnsRenamed({"tenant": "of_tenant", "employee": "of_employee"})
+    x = x.join(rates, (F.to_date("booked_at") == F.col("asked")) & F.col("tenant").eqNullSafe(F.col("of_tenant"))
+               & F.col("employee").eqNullSafe(F.col("of_employee")), "left")
     x = x.withColumn("tenant_rate", _smoothed("tenant", _smoothed("overall", F.lit(0.5))))
     x = x.withColumn("employee_rate", _smoothed("employee", F.col("tenant_rate")))
     lead_days = F.greatest((_micros("start_date") - _micros("booked_at")) / 86400e6, F.lit(0.0))
@@ -150,6 +166,13 @@ def features(rows: DataFrame, outcomes: DataFrame, appointments: DataFrame, deal
 FEATURES_EXCLUDED = ("appointment_id", "tenant", "day", "label")
 
 
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder in the shared folder and read back."""
+    path = f"{shared_dir(df.sparkSession)}/leadlens-risk/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class RiskResult:
     scores: DataFrame
@@ -165,13 +188,12 @@ def train_and_score(appointments: DataFrame, deals: DataFrame,
     d = as_date(as_of)
     cutoff = days_before(d, SCORE_DAYS)
     rows = labelled_evaluations(appointments)
-    train_rows = rows.filter(F.col("day") < F.lit(cutoff))
-    score_rows = rows.filter((F.col("day") >= F.lit(cutoff)) & (F.col("day") < F.lit(d)))
+    known = _kept(features(rows.filter(F.col("day") < F.lit(d)), rows, appointments, deals))
+    train = known.filter(F.col("day") < F.lit(cutoff))
+    score = known.filter(F.col("day") >= F.lit(cutoff))
 
-    stats = train_rows.agg(F.avg("label").alias("r")).first()
+    stats = train.agg(F.avg("label").alias("r")).first()
     overall = float(stats["r"] or 0.0)
-    train = features(train_rows, rows, appointments, deals)
-    score = features(score_rows, rows, appointments, deals)
     names = [c for c in train.columns if c not in FEATURES_EXCLUDED]
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=names, outputCol="features"),
