@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,11 @@ FIRST_ENTRIES = 8
 RANGE_SHINGLES = 1_000_000
 # Lots in which the shingles of a range are compared.
 SHARE_STEPS = 16
+# Stands for the number of a set where several sets of a batch hold a shingle.
+SEVERAL = 65535
+# What batches of sets ask the hash ranges, and what these answer.
+ANSWERS = "batch long, keys binary, known binary, numbers binary"
+QUESTIONS = f"part int, {ANSWERS}, shingles binary, owners binary"
 
 
 def least_overlap(n):
@@ -133,41 +139,47 @@ def _deal(ranges: int, read: Callable[[pa.RecordBatch], dict[int, np.ndarray]]):
             many = np.diff(np.r_[np.flatnonzero(first), len(shingles)]) > 1
             common = np.repeat(many, np.diff(np.r_[np.flatnonzero(first), len(shingles)]))
             known = np.bincount(owner[common], minlength=len(keys))
-            shingles, owner = shingles[first], np.where(many, -1, owner[first])
+            shingles, owner = shingles[first], np.where(many, SEVERAL, owner[first])
             part = (shingles >> np.uint64(32)).astype(np.int64) * ranges >> 32
             edges = np.searchsorted(part, np.arange(ranges + 1))
-            names = ["part", "keys", "known", "shingles", "owners"]
+            # Equal batches have equal names.
+            name = set_key(mixed(keys.view(np.uint64)) + np.arange(len(keys), dtype=np.uint64))
+
+            def row(p: int, *columns: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays(
+                    [pa.array([p], pa.int32()), pa.array([name], pa.int64()), *(pa.array([c.tobytes()]) for c in columns)],
+                    ["part", "batch", "keys", "known", "numbers", "shingles", "owners"])
+
+            none = np.zeros(0, np.int64)
             for p in range(ranges):
                 a, b = edges[p], edges[p + 1]
                 # Only the sets that occur in this range are named there.
                 used, at = np.unique(owner[a:b], return_inverse=True)
-                named = np.where(used < 0, 0, keys[used])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p], pa.int32()), pa.array([named.tobytes()]), pa.array([b""]),
-                     pa.array([shingles[a:b].astype(np.uint32).tobytes()]),
-                     pa.array([at.astype(np.uint16).tobytes()])], names)
-            if known.any():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(keys[0]) % ranges], pa.int32()), pa.array([keys.tobytes()]),
-                     pa.array([known.astype(np.int64).tobytes()]), pa.array([b""]), pa.array([b""])], names)
+                named = np.where(used == SEVERAL, 0, keys[np.minimum(used, len(keys) - 1)])
+                yield row(p, named, none, used.astype(np.uint16), shingles[a:b].astype(np.uint32), at.astype(np.uint16))
+            yield row(name % ranges, keys, known.astype(np.int64), none, none, none)
     return deal
 
 
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(v.as_buffer(), kind) if v.as_buffer().size else np.zeros(0, kind) for v in column]
+
+
 def _share(table: pa.Table) -> pa.Table:
-    """For every set, how many of its shingles in this range another set holds as well.
+    """Answers each batch which of its shingles in this range another set holds as well.
 
-    The shingles are compared in SHARE_STEPS lots, so that beside the packed range only
+    An answer names the set of each such shingle by its number in the batch, so all
+    answers together grow with the shingles, however many ranges there are.  The
+    shingles are compared in SHARE_STEPS lots, so that beside the packed range only
     a small part of it is held unpacked.
     """
-    names, known, shingles, owners = (
-        [np.frombuffer(v.as_buffer(), kind) if v.as_buffer().size else np.zeros(0, kind) for v in table[c]]
-        for c, kind in (("keys", np.int64), ("known", np.int64), ("shingles", np.uint32), ("owners", np.uint16)))
+    known = pa.compute.greater(pa.compute.binary_length(table["known"]), 0)
+    passed, table = table.filter(known), table.filter(pa.compute.invert(known))
+    names, numbers, shingles, owners = (_unpacked(table[c], kind) for c, kind in (
+        ("keys", np.int64), ("numbers", np.uint16), ("shingles", np.uint32), ("owners", np.uint16)))
     keys = np.unique(np.concatenate(names)) if names else np.zeros(0, np.int64)
     places = [np.searchsorted(keys, k).astype(np.int32) for k in names]
-    total = np.zeros(len(keys), np.int64)
-    for at, n in zip(places, known):
-        if len(n):
-            total[at] += n
+    answers = [[] for _ in names]
     for lot in range(SHARE_STEPS):
         chosen = [np.flatnonzero(s % SHARE_STEPS == lot) for s in shingles]
         s = np.concatenate([x[c] for x, c in zip(shingles, chosen)]) if chosen else np.zeros(0, np.uint32)
@@ -179,9 +191,31 @@ def _share(table: pa.Table) -> pa.Table:
         starts = np.flatnonzero(np.r_[True, s[1:] != s[:-1]])
         # A shingle is shared if it came from a batch with several of its sets (key 0) or from two sets.
         several = np.minimum.reduceat(o, starts) != np.maximum.reduceat(o, starts)
-        total += np.bincount(o[np.repeat(several, np.diff(np.r_[starts, len(s)]))], minlength=len(keys))
-    found = (total > 0) & (keys != 0)
-    return pa.table({"set_key": keys[found], "shared": total[found]})
+        shared = np.zeros(len(s), bool)
+        shared[order] = np.repeat(several, np.diff(np.r_[starts, len(s)]))
+        at = 0
+        for answer, number, x, c in zip(answers, numbers, owners, chosen):
+            found = number[x[c[shared[at:at + len(c)]]]]
+            answer.append(found[found != SEVERAL])
+            at += len(c)
+    packed = [np.concatenate(a).tobytes() if a else b"" for a in answers]
+    nothing = pa.array([b""] * len(packed), pa.binary())
+    return pa.concat_tables([
+        pa.table({"batch": table["batch"], "keys": nothing, "known": nothing, "numbers": pa.array(packed, pa.binary())}),
+        passed.select(["batch", "keys", "known", "numbers"])])
+
+
+def _add_up(ranges: int):
+    """For every set of a batch, how many of its shingles another set holds as well."""
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, known = (_unpacked(table[c], np.int64) for c in ("keys", "known"))
+        own = [(k, n) for k, n in zip(keys, known) if len(k)]
+        if len(table) != (ranges + 1) * len(own):
+            raise ValueError("The texts came in another order when a lost task was repeated; write them to a table first.")
+        # Equal batches get equal answers.
+        total = own[0][1] + np.bincount(np.concatenate(_unpacked(table["numbers"], np.uint16)), minlength=len(own[0][0])) // len(own)
+        return pa.table({"set_key": own[0][0][total > 0], "shared": total[total > 0]})
+    return add_up
 
 
 def describe(docs: DataFrame) -> DataFrame:
@@ -204,9 +238,10 @@ def possible_sets(docs: DataFrame, described: DataFrame) -> DataFrame:
 def shared_counts(table: DataFrame, read: Callable, total: float) -> DataFrame:
     """``set_key`` and ``shared``: how many of its shingles, as ``read`` gives them, others hold too."""
     ranges = max(8, math.ceil(total / RANGE_SHINGLES))
-    return (table.mapInArrow(_deal(ranges, read), "part int, keys binary, known binary, shingles binary, owners binary")
-            .groupBy("part").applyInArrow(_share, "set_key long, shared long")
-            .groupBy("set_key").agg(F.sum("shared").alias("shared")))
+    return (table.mapInArrow(_deal(ranges, read), QUESTIONS)
+            .groupBy("part").applyInArrow(_share, ANSWERS)
+            .groupBy("batch").applyInArrow(_add_up(ranges), "set_key long, shared long")
+            .groupBy("set_key").agg(F.max("shared").alias("shared")))
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

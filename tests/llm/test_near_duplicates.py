@@ -61,6 +61,24 @@ def test_tables_without_links(spark):
     assert near_duplicates.near_duplicate_groups(table.limit(0)).count() == 0
 
 
+def test_answers_about_shared_shingles_do_not_grow_with_the_ranges(spark):
+    r = random.Random(5)
+    passage = " ".join(str(r.random()) for _ in range(40))
+    texts = [" ".join(str(r.random()) for _ in range(20)) + " " + passage * (i % 2) for i in range(12)] * 3
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    every = [shingles(t) for t in set(texts)]
+    expected = sorted(n for s in every if (n := len(s & set().union(*(o for o in every if o is not s)))))
+    whole = lambda batch: {near_duplicates.set_key(s): s for _, s in near_duplicates.shingle_sets(batch["text"])}
+    sizes = set()
+    for ranges in (8, 300):
+        asked = table.mapInArrow(near_duplicates._deal(ranges, whole), near_duplicates.QUESTIONS)
+        answers = asked.groupBy("part").applyInArrow(near_duplicates._share, near_duplicates.ANSWERS)
+        sizes.add(answers.selectExpr("sum(length(numbers))").first()[0])
+        counts = near_duplicates.shared_counts(table, whole, ranges * near_duplicates.RANGE_SHINGLES)
+        assert sorted(c["shared"] for c in counts.collect()) == expected
+    assert len(sizes) == 1 and sizes.pop() > 0
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (90, 100)], "a long, b long")
     got = {g["set_key"]: g["grp"] for g in components(links).collect()}
