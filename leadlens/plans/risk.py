@@ -8,8 +8,9 @@ and their origin.  The history comes from one running window per customer
 over a time-ordered union of events and booking moments, so no appointment is
 ever paired with another.  The rates come from running sums over days.
 
-Features are computed once, for training and scored rows together, and kept in
-the shared folder; training, evaluation and the scores all read them there.
+Evaluations are classified once and features computed once, for training and
+scored rows together.  Both are kept in the shared folder, where all later steps
+read them.
 """
 
 from __future__ import annotations
@@ -83,7 +84,8 @@ def customer_history(rows: DataFrame, appointments: DataFrame, deals: DataFrame)
     u = appt_events.unionByName(deal_events).unionByName(asks)
     # Booking moments sort before events at the same instant: only strictly
     # earlier events count.
-    w = (Window.partitionBy(*key).orderBy(F.col("t").asc(), F.col("kind").desc())
+    # Customers are many and tenants few, so sorting by customer first decides sooner.
+    w = (Window.partitionBy("customer_id", "tenant").orderBy(F.col("t").asc(), F.col("kind").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     h = u.select(
         "appointment_id", "kind", "t",
@@ -96,21 +98,30 @@ def customer_history(rows: DataFrame, appointments: DataFrame, deals: DataFrame)
     return h.filter("kind = 1").drop("kind")
 
 
-def earlier_outcomes(rows: DataFrame, outcomes: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Outcomes (``name``_n) and misses (``name``_m) known before each day (``asked``) on which ``rows`` were booked.
-
-    Outcomes are summed by day first, so the running sum of a large tenant is over its days only.
-    """
+def outcome_days(rows: DataFrame, outcomes: DataFrame, keys: list[str]) -> DataFrame:
+    """Outcomes (n) and misses (m) by the day (``asked``) from which they are known; days on which ``rows`` were booked have a row, too."""
     known_on = F.greatest(F.to_date("start_date"), F.to_date("booked_at"))
-    days = (outcomes.select(*keys, known_on.alias("asked"), "label", F.lit(1).alias("one"))
+    return (outcomes.select(*keys, known_on.alias("asked"), "label", F.lit(1).alias("one"))
             .unionByName(rows.select(*keys, F.to_date("booked_at").alias("asked"), F.lit(0.0).alias("label"),
                                      F.lit(0).alias("one")))
             .where("asked is not null").groupBy(*keys, "asked").agg(F.sum("label").alias("m"), F.sum("one").alias("n")))
+
+
+def _before(days: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Running sums of ``outcome_days`` up to the day before, as ``name``_m and ``name``_n."""
     before = Window.partitionBy(*keys).orderBy("asked").rowsBetween(Window.unboundedPreceding, -1)
     return days.select(*keys, "asked", F.sum("m").over(before).alias(f"{name}_m"),
                        F.sum("n").over(before).alias(f"{name}_n"))
 
 
+def earlier_outcomes(rows: DataFrame, outcomes: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Outcomes (``name``_n) and misses (``name``_m) known before each day (``asked``) on which ``rows`` were booked.
+
+    Outcomes are summed by day first, so the running sum of a large tenant is over its days only.
+    """
+    return _before(outcome_days(rows, outcomes, keys), keys, name)
+
+
 def _smoothed(name: str, prior: Column) -> Column:
     """No-show rate of the outcomes of ``name``, near ``prior`` where there are few."""
     m, n = (F.coalesce(f"{name}_{x}", F.lit(0)) for x in "mn")
@@ -118,12 +129,17 @@ def _smoothed(name: str, prior: Column) -> Column:
 
 
 def known_rates(rows: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """``earlier_outcomes`` of each evaluator, their tenant and all tenants, side by side."""
+    """``earlier_outcomes`` of each evaluator, their tenant and all tenants, side by side.
+
+    Evaluations are read once, for the days of each evaluator; the other days are sums of those.
+    """
+    days = outcome_days(rows, outcomes, ["tenant", "employee"])
+    sums = F.sum("m").alias("m"), F.sum("n").alias("n")
     named = F.col("tenant").isNotNull() & F.col("employee").isNotNull()
-    each = earlier_outcomes(rows, outcomes, ["tenant", "employee"], "employee")
+    each = _before(days, ["tenant", "employee"], "employee")
     each = each.withColumns({c: F.when(named, F.col(c)) for c in ("employee_m", "employee_n")})
-    return (each.join(earlier_outcomes(rows, outcomes, ["tenant"], "tenant"), ["tenant", "asked"], "left")
-            .join(earlier_outcomes(rows, outcomes, [], "overall"), "asked", "left"))
+    return (each.join(_before(days.groupBy("tenant", "asked").agg(*sums), ["tenant"], "tenant"), ["tenant", "asked"], "left")
+            .join(_before(days.groupBy("asked").agg(*sums), [], "overall"), "asked", "left"))
 
 
 def features(rows: DataFrame, outcomes: DataFrame, appointments: DataFrame, deals: DataFrame) -> DataFrame:
@@ -187,7 +203,8 @@ def train_and_score(appointments: DataFrame, deals: DataFrame,
     """Train on evaluations before ``D - 30`` and score those in ``[D - 30, D)``."""
     d = as_date(as_of)
     cutoff = days_before(d, SCORE_DAYS)
-    rows = labelled_evaluations(appointments)
+    # Several steps read the evaluations; their names are classified once.
+    rows = _kept(labelled_evaluations(appointments))
     known = _kept(features(rows.filter(F.col("day") < F.lit(d)), rows, appointments, deals))
     train = known.filter(F.col("day") < F.lit(cutoff))
     score = known.filter(F.col("day") >= F.lit(cutoff))

@@ -69,3 +69,16 @@ def test_rates_count_the_days_before_a_booking(spark):
     assert got["a", "2024-01-01"] == (0, 0) and got["a", "2024-01-02"] == (0, 1)
     assert got["a", "2024-01-03"] == (1, 2) and got["a", "2024-01-06"] == (2, 4)
     assert got["b", "2024-01-03"] == (0, 0)
+
+
+def test_steps_read_evaluations_that_were_classified_once(spark, monkeypatch):
+    lake = Lake(spark, data_dir("sf0.01"))
+    features, read = risk.features, []
+
+    def noted(rows, outcomes, appointments, deals):
+        read.append({*rows.inputFiles(), *outcomes.inputFiles()})
+        return features(rows, outcomes, appointments, deals)
+
+    monkeypatch.setattr(risk, "features", noted)
+    assert risk.train_and_score(lake.appointments, lake.deals).scores.count()
+    assert read[0] and not read[0] & set(lake.appointments.inputFiles())
