@@ -130,18 +130,22 @@ def _deal(ranges: int, read: Callable[[pa.RecordBatch], dict[int, np.ndarray]]):
             sets = read(batch)
             if not sets:
                 continue
+            # A batch has millions of shingles: what is done with is dropped at once, and owners are small numbers.
             keys = np.array(list(sets), np.int64)
-            owner = np.repeat(np.arange(len(keys)), [len(s) for s in sets.values()])
+            owner = np.repeat(np.arange(len(keys), dtype=np.uint16), [len(s) for s in sets.values()])
             shingles = np.concatenate(list(sets.values()))
+            del sets
             order = np.argsort(shingles, kind="stable")
             shingles, owner = shingles[order], owner[order]
+            del order
             first = np.r_[True, shingles[1:] != shingles[:-1]]
-            many = np.diff(np.r_[np.flatnonzero(first), len(shingles)]) > 1
-            common = np.repeat(many, np.diff(np.r_[np.flatnonzero(first), len(shingles)]))
+            # A shingle occurs once if the next one is another.
+            common = ~(first & np.r_[first[1:], True])
             known = np.bincount(owner[common], minlength=len(keys))
-            shingles, owner = shingles[first], np.where(many, SEVERAL, owner[first])
-            part = (shingles >> np.uint64(32)).astype(np.int64) * ranges >> 32
-            edges = np.searchsorted(part, np.arange(ranges + 1))
+            shingles, owner = shingles[first], np.where(common[first], np.uint16(SEVERAL), owner[first])
+            # Range p begins with the first hash whose upper half is at least p / ranges of all.
+            bounds = np.array([-(-(p << 32) // ranges) << 32 for p in range(ranges)], np.uint64)
+            edges = np.r_[np.searchsorted(shingles, bounds), len(shingles)]
             # Equal batches have equal names.
             name = set_key(mixed(keys.view(np.uint64)) + np.arange(len(keys), dtype=np.uint64))
 

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Bytes handled at once; a longer text is a piece of its own.
-PIECE_BYTES = 2 << 20
+# Bytes handled at once, which take about 40 times as much memory; a longer text is a piece of its own.
+PIECE_BYTES = 1 << 18
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _STEP = 0x5851F42D4C957F2D  # odd, and 1 less is divisible by 4 only once

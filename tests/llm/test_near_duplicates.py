@@ -2,8 +2,10 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from leadlens.llm import near_duplicates
@@ -93,3 +95,26 @@ def test_bitmaps_never_differ_more_than_their_sets():
             other = np.concatenate([base[changed:], r.integers(0, 1 << 63, changed, np.uint64)])
             bits = near_duplicates.bitmap(base) ^ near_duplicates.bitmap(other)
             assert sum(int(b).bit_count() for b in bits.view(np.uint64)) <= len(np.setxor1d(base, other))
+
+
+def peak_mb(rows):
+    tracemalloc.start()
+    try:
+        for _ in rows:
+            pass
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_batch_of_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i * j % 9973}" for j in range(400)) for i in range(1, 2001)])
+    assert texts.nbytes > 4e6
+    assert peak_mb(near_duplicates.shingle_sets(texts)) < 30
+
+
+def test_packing_takes_a_few_times_the_memory_of_the_shingles():
+    sets = {k: np.random.default_rng(k).integers(0, 1 << 63, 500).astype(np.uint64) for k in range(2000)}
+    batch = pa.record_batch({"doc_id": pa.array(range(2000))})
+    shingles_mb = sum(s.nbytes for s in sets.values()) / 1e6
+    assert peak_mb(near_duplicates._deal(8, lambda _: dict(sets))(iter([batch]))) < 4.5 * shingles_mb
